@@ -117,7 +117,7 @@ def predict_recommend(reviews: DataFrame, test_fraction: float = 0.2) -> DataFra
     featurized = features.transform(base)
     indexer = StringIndexer(inputCol="recommend", outputCol="_label").fit(train)
     lr = LogisticRegression(
-        featuresCol="_features", labelCol="_label", maxIter=30, regParam=0.01, family="multinomial"
+        featuresCol="_features", labelCol="_label", maxIter=30, regParam=0.1, family="multinomial"
     )
     lr_model = lr.fit(indexer.transform(featurized.filter(in_training)))
     to_code = IndexToString(
