@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from firmlens.functions.dates import iso_date
 from firmlens.functions.ratings import parse_rating
 from firmlens.functions.text import _col, clean_text, strip_white_space
+from firmlens.operators.partitioning import spread
 from firmlens.schema import (
     CANONICAL_COLUMNS,
     LISTING_RENAMES,
@@ -41,7 +42,7 @@ def clean_reviews(df: DataFrame) -> DataFrame:
     stripped; ratings become doubles only for finite ASCII number literals;
     answer codes are copied unchanged. Every row is kept.
     """
-    return df.select(*[clean_column(c) for c in CANONICAL_COLUMNS])
+    return spread(df).select(*[clean_column(c) for c in CANONICAL_COLUMNS])
 
 
 def extract_company(c, strict: bool = True) -> Column:
@@ -92,7 +93,7 @@ def align_listing(df: DataFrame, strict: bool = True) -> DataFrame:
     renamed = [
         F.col(f"`{src}`").alias(dst) for src, dst in LISTING_RENAMES.items() if src in df.columns
     ]
-    projected = df.select(firm, *renamed)
+    projected = spread(df).select(firm, *renamed)
     return clean_reviews(conform_columns(projected))
 
 

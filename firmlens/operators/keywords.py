@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.keywords import LEXICON, hit_count_columns, mentions, unpivot_hits
+from firmlens.operators.partitioning import spread
 
 
 def keyword_hits(
@@ -116,7 +117,8 @@ def term_net_scores(df: DataFrame, positive: str = "pros", negative: str = "cons
         return F.transform(words(c), lambda w: F.struct(w.alias("word"), F.lit(side).alias("side")))
 
     return (
-        df.select(F.inline(F.concat(tagged(positive, 1), tagged(negative, 2))))
+        spread(df.select(positive, negative))
+        .select(F.inline(F.concat(tagged(positive, 1), tagged(negative, 2))))
         .groupBy("word")
         .agg(
             F.count_if(F.col("side") == 1).alias("pros_rows"),

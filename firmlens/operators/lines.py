@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from firmlens.functions.ratings import parse_rating
 from firmlens.functions.scoring import PUBLISHED_MULTIPLIERS, score_terms_from
 from firmlens.functions.text import remove_trailing_cr
+from firmlens.operators.partitioning import spread
 from firmlens.schema import SCORED_COLUMNS
 
 # Field positions of the five scored ratings, and the minimum field count, per layout.
@@ -75,7 +76,7 @@ def parse_scored_lines(
     spec = LAYOUTS[layout]
     m = dict(multipliers or PUBLISHED_MULTIPLIERS)
     fields = split_fields("line")
-    with_fields = lines.select("file_name", "line_no", fields.alias("_f"))
+    with_fields = spread(lines).select("file_name", "line_no", fields.alias("_f"))
     vals = scored_fields(F.col("_f"), spec["positions"])
     ok = F.size("_f") >= spec["min_fields"]
     for v in vals.values():

@@ -1,0 +1,22 @@
+"""Parallelism guard for CPU-heavy per-row work.
+
+A scan yields one task per file split; a few large unsplittable files (one
+row group, compressed text) would leave most cores idle while every row is
+parsed. When a DataFrame has fewer partitions than the cluster has task
+slots, it is spread round-robin over that many partitions; on large inputs
+that already have enough splits this is a no-op and adds no shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        # Micro-batches are partitioned by the stream source; nothing to do here.
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # The review tables are few columns wide; 128 MB splits keep tasks short.
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    # Fused stages that parse many text fields generate large methods; above
+    # 8000 bytes of bytecode the JVM will not JIT-compile them, so fall back to
+    # per-operator code for such stages instead of running them interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
