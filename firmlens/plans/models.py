@@ -172,12 +172,21 @@ def firm_profile_clusters(
     """
     cats = ["overall_rating", *SCORED_COLUMNS, "diversity_inclusion"]
     profiles = firm_rating_profile(reviews).filter(F.col("reviews") >= min_reviews)
+    columns = ["firm", "reviews", "cluster", *[f"avg_{c}" for c in cats]]
+    # One row per qualifying firm: counting them is a small aggregate.
+    firms = profiles.count()
+    if firms < 2:
+        # Zero or one firm: nothing to separate, a lone firm forms cluster 0.
+        return profiles.select(
+            "firm", "reviews", F.lit(0).cast(T.IntegerType()).alias("cluster"),
+            *[f"avg_{c}" for c in cats],
+        )
     imputer = Imputer(inputCols=[f"avg_{c}" for c in cats], outputCols=[f"_i_{c}" for c in cats])
     assembler = VectorAssembler(inputCols=[f"_i_{c}" for c in cats], outputCol="_features")
-    km = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=SEED)
+    km = KMeans(featuresCol="_features", predictionCol="cluster", k=max(2, min(k, firms)), seed=SEED)
     model = Pipeline(stages=[imputer, assembler, km]).fit(profiles)
     return model.transform(profiles).select(
-        "firm", "reviews", F.col("cluster").cast(T.IntegerType()), *[f"avg_{c}" for c in cats]
+        *[F.col(c).cast(T.IntegerType()) if c == "cluster" else F.col(c) for c in columns]
     )
 
 
