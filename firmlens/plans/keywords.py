@@ -21,6 +21,7 @@ from firmlens.operators.keywords import (
     weights_to_multipliers,
 )
 from firmlens.plans.leaderboards import top_weighted
+from firmlens.plans.profiles import employment_status
 from firmlens.schema import CANONICAL_COLUMNS, SCORED_COLUMNS
 from firmlens.sources.tables import listing_reviews, review_export, review_store
 
@@ -36,6 +37,11 @@ def keyword_net_scores_by_year(reviews: DataFrame) -> DataFrame:
     return keyword_net_scores(dated, by=("year",))
 
 
+def keyword_net_scores_by_status(reviews: DataFrame) -> DataFrame:
+    """Net scores per category for current, former and other employees."""
+    return keyword_net_scores(reviews.withColumn("status", employment_status()), by=("status",))
+
+
 def keyword_scores_by_firm(reviews: DataFrame) -> DataFrame:
     """Per firm and category: pros hits, cons hits and net score (zeros included)."""
     return keyword_net_scores(reviews, by=("firm",))
@@ -91,6 +97,10 @@ def run_keyword_net_scores_by_year(spark: SparkSession, data_dir: str) -> DataFr
     return keyword_net_scores_by_year(review_store(spark, data_dir))
 
 
+def run_keyword_net_scores_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyword_net_scores_by_status(review_store(spark, data_dir))
+
+
 def run_keyword_scores_by_firm(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_scores_by_firm(review_store(spark, data_dir))
 
@@ -181,3 +191,14 @@ SELECT word, count(*) FILTER (WHERE side = 1)::BIGINT AS pros_rows,
        (count(*) FILTER (WHERE side = 1) - count(*) FILTER (WHERE side = 2))::BIGINT AS net_score
 FROM w GROUP BY word
 """
+
+_WS = r"[\pZ\t\n\x0B\f\r\x{85}]"
+KEYWORD_NET_SCORES_BY_STATUS_SQL = _net_scores_sql(
+    "pros",
+    "cons",
+    "(SELECT CASE WHEN starts_with(st, 'Current') THEN 'current'"
+    " WHEN starts_with(st, 'Former') THEN 'former' ELSE 'other' END AS status, pros, cons"
+    f" FROM (SELECT regexp_replace(\"current\", '^{_WS}+|{_WS}+$', '', 'g') AS st, pros, cons"
+    " FROM review_store))",
+    ("status",),
+)

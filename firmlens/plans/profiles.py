@@ -187,6 +187,29 @@ def firm_rating_by_status(reviews: DataFrame) -> DataFrame:
     )
 
 
+def firm_rating_trend(reviews: DataFrame) -> DataFrame:
+    """Per firm and review year, the ratings and their change since the firm's previous year.
+
+    The window runs over the per-(firm, year) aggregate, at most one row per
+    year for each firm, so even the largest firm is a handful of rows.
+    """
+    yearly = firm_rating_by_year(reviews)
+    by_firm = Window.partitionBy("firm").orderBy("year")
+    previous = F.lag("weighted_rating").over(by_firm)
+    return yearly.select(
+        "firm",
+        "year",
+        "reviews",
+        "avg_overall_rating",
+        "weighted_rating",
+        F.lag("year").over(by_firm).alias("previous_year"),
+        (F.col("weighted_rating") - previous).alias("weighted_change"),
+        (F.col("avg_overall_rating") - F.lag("avg_overall_rating").over(by_firm)).alias(
+            "overall_change"
+        ),
+    )
+
+
 def run_firm_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return firm_rating_profile(review_store(spark, data_dir))
 
@@ -195,6 +218,10 @@ def run_firm_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return firm_rating_by_year(review_store(spark, data_dir))
 
 
+def run_firm_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return firm_rating_trend(review_store(spark, data_dir))
+
+
 def run_firm_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return firm_rating_histogram(review_store(spark, data_dir))
 
@@ -313,3 +340,12 @@ SELECT firm,
        {_WEIGHTED} AS weighted_rating
 FROM t GROUP BY 1, 2
 """
+
+FIRM_RATING_TREND_SQL = f"""
+WITH y AS ({FIRM_RATING_BY_YEAR_SQL})
+SELECT firm, year, reviews, avg_overall_rating, weighted_rating,
+       lag(year) OVER w AS previous_year,
+       weighted_rating - lag(weighted_rating) OVER w AS weighted_change,
+       avg_overall_rating - lag(avg_overall_rating) OVER w AS overall_change
+FROM y WINDOW w AS (PARTITION BY firm ORDER BY year)
+"""

@@ -2,6 +2,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -48,10 +49,12 @@ def duck_odd():
 
 
 def _cell(v):
-    if v is None:
+    # pandas shows a missing value as None, NaN or NA depending on the column
+    # type and the library that built the frame; all of them read as missing here.
+    if v is None or v is pd.NA:
         return ("null",)
     if isinstance(v, float):
-        return ("nan",) if math.isnan(v) else ("f", v)
+        return ("null",) if math.isnan(v) else ("f", v)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, list):
@@ -60,8 +63,8 @@ def _cell(v):
 
 
 def _key(row):
-    # Floats are rounded only for ordering; comparison below uses a tolerance.
-    return tuple(("f", round(c[1], 6)) if c[0] == "f" else c for c in row)
+    # Numbers are rounded only for ordering; comparison below uses a tolerance.
+    return tuple(("n", round(_number(c), 6)) if _number(c) is not None else c for c in row)
 
 
 def rows_of(pdf):
@@ -69,9 +72,17 @@ def rows_of(pdf):
     return sorted(rows, key=lambda r: repr(_key(r)))
 
 
+def _number(c):
+    if c[0] == "f" or (c[0] == "v" and isinstance(c[1], int) and not isinstance(c[1], bool)):
+        return float(c[1])
+    return None
+
+
 def same_cell(a, b):
-    if a[0] == "f" and b[0] == "f":
-        return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
+    x, y = _number(a), _number(b)
+    if x is not None and y is not None:
+        # An integer column holding nulls arrives as floats from one side only.
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
     return a == b
 
 

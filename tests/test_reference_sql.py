@@ -30,6 +30,9 @@ CASES = [
     ("location_rating_summary", profiles.run_location_rating_summary,
      profiles.LOCATION_RATING_SUMMARY_SQL),
     ("firm_rating_by_status", profiles.run_firm_rating_by_status, profiles.FIRM_RATING_BY_STATUS_SQL),
+    ("firm_rating_trend", profiles.run_firm_rating_trend, profiles.FIRM_RATING_TREND_SQL),
+    ("keyword_net_scores_by_status", keywords.run_keyword_net_scores_by_status,
+     keywords.KEYWORD_NET_SCORES_BY_STATUS_SQL),
     ("keyword_hits", keywords.run_keyword_hits, keywords.KEYWORD_HITS_SQL),
     ("keyword_net_scores", keywords.run_keyword_net_scores, keywords.KEYWORD_NET_SCORES_SQL),
     ("keyword_net_scores_shifted", keywords.run_keyword_net_scores_shifted,
