@@ -8,7 +8,8 @@ Records that span lines are assembled without reading a file in one task: a
 line continues the previous record exactly when an odd number of quote
 characters precede it in the file, which is a running sum (see
 ``operators.sequences``), and the lines of one record are then grouped by
-their record number.
+their record number. Intermediate results that several later steps read are
+checkpointed, so the input is parsed once.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from firmlens.functions.ratings import parse_rating
 from firmlens.functions.text import remove_trailing_cr
 from firmlens.operators.sequences import running_sums
 from firmlens.schema import CANONICAL_COLUMNS, LEGACY_COLUMNS, LEGACY_RATING_COLUMNS, RATING_COLUMNS
+from firmlens.session import cut_lineage
 
 # One field: a quoted run (doubled quotes allowed inside) or an unquoted run without commas.
 FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
@@ -91,7 +93,8 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     base = lines.select("file_name", "line_no", text.alias("_t"), quotes.alias("_q"))
     with_q = running_sums(base, "file_name", "line_no", ["_q"], inclusive=False)
-    starts = with_q.select(
+    # The next running sum reads its input twice: materialise it once.
+    starts = cut_lineage(with_q).select(
         "file_name",
         "line_no",
         "_t",
@@ -120,7 +123,7 @@ def parse_header_records(lines: DataFrame, skip_long: bool = False) -> DataFrame
     ``skip_long`` records with more fields than the header are skipped
     (record numbers still count them).
     """
-    records = (
+    records = cut_lineage(
         assemble_records(lines)
         .filter(F.col("text") != "")
         .select("file_name", "nonblank_seq", raw_fields(F.col("text")).alias("_f"))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlens.session import cut_lineage
+
 
 def leaderboard_order(by: str, key: str | Sequence[str]) -> list[Column]:
     """Metric descending, then key ascending with nulls last (deterministic ties)."""
@@ -56,10 +58,8 @@ def global_position(
     broadcast. The sorted rows are checkpointed first so the sort, its sampling
     and the ids are computed once and stay consistent between the two uses.
     """
-    ordered = (
-        df.orderBy(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    ordered = cut_lineage(
+        df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
     )
     with_part = ordered.withColumn("_part", F.shiftright("_row_id", 33)).withColumn(
         "_local", F.col("_row_id").bitwiseAND(F.lit((1 << 33) - 1))

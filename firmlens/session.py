@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -62,6 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a DataFrame in the shared checkpoint folder and continue from there.
+
+    Used where a plan would otherwise be recomputed by several consumers
+    (running sums read their input twice; a split into two branches reads it
+    twice). The reliable checkpoint survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder path under the checkpoint root (not created yet)."""
     return f"{checkpoint_root(spark)}/firmlens/{name}/{uuid.uuid4().hex}"
