@@ -101,3 +101,41 @@ def test_source_comparison_is_a_full_outer_view(spark):
     assert totals[1] == listing.filter(listing.firm.isNotNull()).count()
     only_one = cmp.filter("reviews_1 = 0 OR reviews_2 = 0").count()
     assert only_one > 0
+
+
+def py_reason(row):
+    firm = py_text(row["firm"])
+    if firm == "":
+        return "empty_firm"
+    for c in RATING_COLUMNS:
+        t = None if row[c] is None else _WS.sub("", row[c])
+        if t not in (None, "", "NULL") and py_rating(row[c]) is None:
+            return "bad_rating"
+    for c in RATING_COLUMNS:
+        v = py_rating(row[c])
+        if v is not None and (v < 1 or v > 5):
+            return "out_of_range"
+    date = py_text(row["date_review"])
+    import datetime
+
+    try:
+        ok = date is not None and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", date) is not None
+        ok = ok and datetime.date.fromisoformat(date) is not None
+    except ValueError:
+        ok = False
+    return None if ok else "bad_date"
+
+
+def test_validate_matches_python_rules(spark):
+    raw = spark.read.parquet(f"{SF}/review_export.parquet")
+    got = validate_reviews(raw).toPandas()
+    exp = []
+    for r in raw.collect():
+        d = r.asDict()
+        reason = py_reason(d)
+        exp.append(py_clean(d) + ("accepted" if reason is None else "rejected", reason))
+    import pandas as pd
+
+    expected = pd.DataFrame(exp, columns=[*CANONICAL_COLUMNS, "status", "reason"])
+    assert rows_of(got) == rows_of(expected)
+    assert set(got["reason"].dropna()) <= {"empty_firm", "bad_rating", "out_of_range", "bad_date"}

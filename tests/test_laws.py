@@ -137,3 +137,13 @@ def test_collated_board_matches_python(spark):
     board.sort(key=lambda x: (-x[2], x[0] is None, x[0] or ""))
     assert [(r.firm_key, r.review_count) for r in got] == [(k, n) for k, n, _ in board[:10]]
     assert all(abs(r.weighted_rating - m) < 1e-9 for r, (_, _, m) in zip(got, board))
+
+
+def test_delimited_split_keeps_empty_fields(spark):
+    from firmlens.operators.lines import scan_delimited_lines
+    from firmlens.schema import LINES_SCHEMA
+
+    ls = spark.createDataFrame(
+        [("f", 1, ""), ("f", 2, 'a,"b,c",\r'), ("f", 3, "x\r\r")], LINES_SCHEMA)
+    got = {r.line_no: r.fields for r in scan_delimited_lines(ls).collect()}
+    assert got == {1: [""], 2: ["a", '"b', 'c"', ""], 3: ["x\r"]}
