@@ -1,9 +1,10 @@
 """Jobs that turn the raw exports into the canonical, typed review table.
 
 Each job reads its source with an explicit schema, applies one projection and
-writes Parquet (overwriting). The job functions return the table as read back
-from the written files, so downstream steps start from stored data rather than
-re-running the cleaning.
+writes Parquet into a fresh folder of its own, in overwrite mode. The job
+functions return the table as read back from the written files, so downstream
+steps start from stored data rather than re-running the cleaning. The
+library-level writers refuse to replace an existing folder unless asked to.
 """
 
 from __future__ import annotations
@@ -27,9 +28,13 @@ def read_raw_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_REVIEW_SCHEMA).parquet(path)
 
 
-def write_reviews(df: DataFrame, path: str) -> DataFrame:
-    """Write a canonical review table as Parquet (overwrite) and read it back typed."""
-    df.select(*CANONICAL_COLUMNS).write.mode("overwrite").parquet(path)
+def write_reviews(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a canonical review table as Parquet and read it back typed.
+
+    By default an existing folder is an error; jobs that own a fresh folder
+    pass ``mode="overwrite"``.
+    """
+    df.select(*CANONICAL_COLUMNS).write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(REVIEW_SCHEMA).parquet(path)
 
 
@@ -38,13 +43,15 @@ def merge_sources(export_raw: DataFrame, listing_raw: DataFrame) -> DataFrame:
     return clean_reviews(export_raw).unionByName(align_listing(listing_raw))
 
 
-def write_validated(validated: DataFrame, path: str) -> tuple[str, str]:
+def write_validated(
+    validated: DataFrame, path: str, mode: str = "errorifexists"
+) -> tuple[str, str]:
     """Write validated rows in one pass, split by status into two tables.
 
     ``<path>/status=accepted`` is the review table and ``<path>/status=rejected``
     the quarantine table with its reasons. Returns both paths.
     """
-    validated.write.mode("overwrite").partitionBy("status").parquet(path)
+    validated.write.mode(mode).partitionBy("status").parquet(path)
     return f"{path}/status=accepted", f"{path}/status=rejected"
 
 
@@ -76,13 +83,14 @@ def rank_from_raw(
     multipliers: Mapping[str, float] | None = None,
     min_count: int = 1000,
     k: int = 10,
+    mode: str = "errorifexists",
 ) -> DataFrame:
     """Whole flow: clean, align, merge, store as Parquet, derive weights unless given, rank.
 
     The category weights of the two sources equal those of their union (net
     scores add up), so they are derived from the stored merged table.
     """
-    merged = write_reviews(merge_sources(export_raw, listing_raw), merged_path)
+    merged = write_reviews(merge_sources(export_raw, listing_raw), merged_path, mode)
     if multipliers is None:
         weights = normalize_weights(keyword_net_scores(merged).select("category", "net_score"))
         multipliers = derived_multipliers(weights)
@@ -94,24 +102,24 @@ def rank_from_raw(
 
 def run_clean_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
-    return write_reviews(clean_reviews(raw), work_dir(spark, "clean_review_export"))
+    return write_reviews(clean_reviews(raw), work_dir(spark, "clean_review_export"), "overwrite")
 
 
 def run_align_listing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = align_listing(listing_reviews(spark, data_dir))
-    return write_reviews(aligned, work_dir(spark, "align_listing_reviews"))
+    return write_reviews(aligned, work_dir(spark, "align_listing_reviews"), "overwrite")
 
 
 def run_merge_review_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
     merged = merge_sources(raw, listing_reviews(spark, data_dir))
-    return write_reviews(merged, work_dir(spark, "merge_review_sources"))
+    return write_reviews(merged, work_dir(spark, "merge_review_sources"), "overwrite")
 
 
 def run_validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
     out = work_dir(spark, "validate_reviews")
-    write_validated(validate_reviews(raw), out)
+    write_validated(validate_reviews(raw), out, "overwrite")
     back = spark.read.parquet(out)
     return back.select(*CANONICAL_COLUMNS, "status", "reason")
 
@@ -123,4 +131,6 @@ def run_firm_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_rank_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
-    return rank_from_raw(raw, listing_reviews(spark, data_dir), work_dir(spark, "rank_from_raw"))
+    return rank_from_raw(
+        raw, listing_reviews(spark, data_dir), work_dir(spark, "rank_from_raw"), mode="overwrite"
+    )

@@ -34,10 +34,10 @@ def raw_export_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(file_kind("raw"))
 
 
-def csv_lines_to_parquet(lines: DataFrame, path: str) -> DataFrame:
-    """Cleaned headerless exports -> typed Parquet table (overwrite, unpartitioned)."""
+def csv_lines_to_parquet(lines: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Cleaned headerless exports -> typed, unpartitioned Parquet table."""
     parsed = parse_typed_lines(clean_export_lines(lines))
-    parsed.select(*TYPED_LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    parsed.select(*TYPED_LINES_SCHEMA.fieldNames()).write.mode(mode).parquet(path)
     return lines.sparkSession.read.schema(TYPED_LINES_SCHEMA).parquet(path)
 
 
@@ -66,9 +66,9 @@ def infer_column_types(records: DataFrame, columns) -> DataFrame:
     return records.select(*keep, *out)
 
 
-def export_roundtrip(reviews: DataFrame, path: str) -> DataFrame:
+def export_roundtrip(reviews: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write reviews as CSV with a header and read the folder back with the typed schema."""
-    write_csv(reviews.select(*CANONICAL_COLUMNS), path, header=True)
+    write_csv(reviews.select(*CANONICAL_COLUMNS), path, header=True, mode=mode)
     spark = reviews.sparkSession
     return (
         spark.read.schema(REVIEW_SCHEMA)
@@ -106,7 +106,9 @@ def people_rows(people: DataFrame) -> DataFrame:
 
 
 def run_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    return csv_lines_to_parquet(export_lines(spark, data_dir), work_dir(spark, "csv_to_parquet"))
+    return csv_lines_to_parquet(
+        export_lines(spark, data_dir), work_dir(spark, "csv_to_parquet"), "overwrite"
+    )
 
 
 def run_scan_csv_legacy_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +129,9 @@ def run_scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_roundtrip(review_store(spark, data_dir), work_dir(spark, "export_reviews_csv"))
+    return export_roundtrip(
+        review_store(spark, data_dir), work_dir(spark, "export_reviews_csv"), "overwrite"
+    )
 
 
 def run_load_people_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,10 +59,19 @@ def scan_csv_typed(
     )
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, null_token: str = NULL_TOKEN) -> None:
-    """Overwrite a CSV folder: minimal quoting, doubled quotes, null token, spaces kept."""
+def write_csv(
+    df: DataFrame,
+    path: str,
+    header: bool = True,
+    null_token: str = NULL_TOKEN,
+    mode: str = "errorifexists",
+) -> None:
+    """Write a CSV folder: minimal quoting, doubled quotes, null token, spaces kept.
+
+    An existing folder is an error unless ``mode="overwrite"`` is passed.
+    """
     (
-        df.write.mode("overwrite")
+        df.write.mode(mode)
         .option("header", str(header).lower())
         .option("sep", ",")
         .option("quote", '"')
@@ -75,8 +84,13 @@ def write_csv(df: DataFrame, path: str, header: bool = True, null_token: str = N
 
 
 def csv_to_parquet(
-    spark: SparkSession, src: str, dst: str, schema: T.StructType, header: bool = False
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    schema: T.StructType,
+    header: bool = False,
+    mode: str = "errorifexists",
 ) -> DataFrame:
-    """Typed CSV -> Parquet (overwrite, unpartitioned); returns the Parquet table."""
-    scan_csv_typed(spark, src, schema, header=header).write.mode("overwrite").parquet(dst)
+    """Typed CSV -> unpartitioned Parquet; returns the Parquet table."""
+    scan_csv_typed(spark, src, schema, header=header).write.mode(mode).parquet(dst)
     return spark.read.parquet(dst)

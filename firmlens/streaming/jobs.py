@@ -5,10 +5,12 @@ explicit schema); progress and aggregation state live in a checkpoint, so a
 stopped job resumes where it left off and counts nothing twice.
 
 Running aggregates use ``update`` output into a change log: each micro-batch
-writes the groups it changed to ``<sink>/batch_id=<n>``, overwriting that
-folder, so a replayed batch replaces its own output instead of adding to it.
-The current table is the latest row per key (``read_latest``). Only the
-changed groups are written per batch, never the whole state.
+appends the groups it changed, with their running totals, to
+``<sink>/batch_id=<n>``. The current table is the latest row per key
+(``read_latest``). A replayed batch appends the same totals again, and the
+reader keeps one row per key, so nothing is counted twice and nothing written
+earlier is removed. Only changed groups are written per batch, never the
+whole state.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ def _run_to_end(writer, checkpoint: str) -> None:
 
 def _change_log_writer(path: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
     return write_batch
 

@@ -52,5 +52,5 @@ def run_stream_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_append_review_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = work_dir(spark, "append_review_exports")
-    return append_new_files(export_lines(spark, data_dir), f"{base}/table", f"{base}/ledger")
+    table = work_dir(spark, "append_review_exports")
+    return append_new_files(export_lines(spark, data_dir), table)

@@ -8,7 +8,7 @@ from firmlens.operators.keywords import keyword_net_scores
 from firmlens.plans import csv_files, lines, leaderboards
 from firmlens.session import work_dir
 from firmlens.streaming import jobs
-from firmlens.streaming.loads import append_new_files
+from firmlens.streaming.loads import append_new_files, commit_run, read_loaded_table, write_run
 
 
 def split_into_arrivals(df, folder, parts=3):
@@ -86,16 +86,23 @@ def test_late_window_drops_only_late_rows(spark):
 
 
 def test_append_new_files_once_per_file(spark):
-    base = work_dir(spark, "append-test")
+    table = work_dir(spark, "append-test")
     ls = spark.read.parquet(f"{SF}/export_lines.parquet")
     clean_files = [r.file_name for r in ls.filter(F.col("file_name").contains("/clean-"))
                    .select("file_name").distinct().orderBy("file_name").collect()]
     first = ls.filter(F.col("file_name").isin(clean_files[: len(clean_files) // 2]))
-    table, ledger = f"{base}/table", f"{base}/ledger"
-    append_new_files(first, table, f"{base}/lost-ledger")  # data written, ledger lost
-    append_new_files(first, table, ledger)                  # re-run repairs, no duplicates
-    append_new_files(ls, table, ledger)
-    got = append_new_files(ls, table, ledger)               # nothing new
-    expected = csv_files.csv_lines_to_parquet(ls, f"{base}/batch")
+    write_run(first, table)                      # a run that stops before its commit
+    assert read_loaded_table(spark, table).count() == 0
+    append_new_files(first, table)               # loads the same files again, once
+    append_new_files(ls, table)                  # the rest
+    got = append_new_files(ls, table)            # nothing new
+    expected = csv_files.csv_lines_to_parquet(ls, f"{table}-batch")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # Two runs committing the same file still yield its rows once.
+    run, files = write_run(ls.filter(F.col("file_name") == clean_files[0]), f"{table}-twice")
+    run2, files2 = write_run(ls.filter(F.col("file_name") == clean_files[0]), f"{table}-twice")
+    commit_run(f"{table}-twice", run, files)
+    commit_run(f"{table}-twice", run2, files2)
+    once = read_loaded_table(spark, f"{table}-twice")
+    assert once.count() == expected.filter(F.col("file_name") == clean_files[0]).count()
