@@ -26,6 +26,12 @@ DEFAULT_CONF = {
     # 8000 bytes of bytecode the JVM will not JIT-compile them, so fall back to
     # per-operator code for such stages instead of running them interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state (per-firm and per-month totals) lives in RocksDB on local
+    # disk with changelog checkpoints, not in executor heap, so it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
