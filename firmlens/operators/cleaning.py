@@ -78,9 +78,15 @@ def conform_columns(df: DataFrame, order: Sequence[str] = CANONICAL_COLUMNS) ->
 
 
 def drop_columns(df: DataFrame, cols: Iterable[str] = ("index", "advice")) -> DataFrame:
-    """Drop columns whose names match exactly; absent names are ignored."""
+    """Drop columns whose names match exactly (case counts); absent names are ignored.
+
+    Columns are picked by position, since name lookup ignores case by default
+    and would treat ``index`` and ``Index`` as the same column.
+    """
     doomed = set(cols)
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in doomed])
+    keep = [i for i, c in enumerate(df.columns) if c not in doomed]
+    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    return positional.select(*[f"_c{i}" for i in keep]).toDF(*[df.columns[i] for i in keep])
 
 
 def align_listing(df: DataFrame, strict: bool = True) -> DataFrame:
@@ -141,3 +147,29 @@ def df_with_reason(raw: DataFrame, reason: Column) -> DataFrame:
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
         "reason",
     )
+
+
+def replace_column(df: DataFrame, target: str = "firm", source: str = "company") -> DataFrame:
+    """Overwrite ``target`` with ``source``; the target becomes null when the source is absent."""
+    value = F.col(f"`{source}`") if source in df.columns else F.lit(None).cast("string")
+    return df.withColumn(target, value)
+
+
+def fill_missing(df: DataFrame, column: str = "location", default: str | None = None) -> DataFrame:
+    """An absent column or an empty value becomes ``default``; white space is not empty."""
+    if column not in df.columns:
+        return df.withColumn(column, F.lit(default).cast("string"))
+    return df.withColumn(column, F.coalesce(F.nullif(F.col(column), F.lit("")), F.lit(default)))
+
+
+def coerce_numeric(df: DataFrame, cols=RATING_COLUMNS) -> DataFrame:
+    """Parse text columns as doubles (finite ASCII literals only); anything else is null."""
+    return df.withColumns({c: parse_rating(c) for c in cols})
+
+
+def union_datasets(*dfs: DataFrame) -> DataFrame:
+    """Union all by column name; duplicates are kept."""
+    out = dfs[0]
+    for other in dfs[1:]:
+        out = out.unionByName(other)
+    return out

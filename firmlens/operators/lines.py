@@ -106,3 +106,8 @@ def classify_lines(lines: DataFrame, layout: str = "canonical") -> DataFrame:
         .otherwise("ok")
     )
     return lines.select("file_name", "line_no", reason.alias("reason"))
+
+
+def project_positions(fields: Column, positions: Mapping[str, int]) -> list[Column]:
+    """Name split fields by 0-based position; positions past the end give null."""
+    return [F.get(fields, p).alias(name) for name, p in positions.items()]

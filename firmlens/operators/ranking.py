@@ -79,3 +79,14 @@ def global_position(
         .withColumn(position, (F.col("_offset") + F.col("_local") + 1).cast("bigint"))
         .drop("_row_id", "_part", "_local", "_offset")
     )
+
+
+def keep_top_groups(df: DataFrame, key: str = "firm", k: int = 10) -> DataFrame:
+    """Rows whose key is among the k most frequent keys (ties by key, nulls last).
+
+    A semi join to the top-k keys: the right side has at most k rows, a proven
+    bound, so it is broadcast. A null key never matches, as in an equi-join.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    top = top_k(counts, "_n", key, k).select(key)
+    return df.join(F.broadcast(top), key, "left_semi")

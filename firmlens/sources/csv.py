@@ -9,6 +9,7 @@ unchanged (apart from text that is exactly the null token).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TOKEN = "NULL"
@@ -94,3 +95,43 @@ def csv_to_parquet(
     """Typed CSV -> unpartitioned Parquet; returns the Parquet table."""
     scan_csv_typed(spark, src, schema, header=header).write.mode(mode).parquet(dst)
     return spark.read.parquet(dst)
+
+
+def scan_csv_skip_bad(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header, all strings; records with more fields than the header are
+    skipped and short records are padded with nulls, as a tolerant reader does.
+
+    The permissive reader flags both long and short records as corrupt, so the
+    raw record (with quoted sections removed) is re-counted: a flagged record
+    is kept when its last column is null and it has no more fields than the header.
+    """
+    names = spark.read.options(**_READ).option("header", "true").csv(path).columns
+    schema = T.StructType(
+        [T.StructField(n, T.StringType()) for n in names]
+        + [T.StructField("_corrupt_record", T.StringType())]
+    )
+    df = (
+        spark.read.options(**_READ)
+        .option("header", "true")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .option("columnPruning", "false")
+        .schema(schema)
+        .csv(path)
+    )
+    corrupt = F.col("_corrupt_record")
+    unquoted = F.regexp_replace(corrupt, r'"(?:[^"]|"")*"', "")
+    fields = F.size(F.split(F.regexp_replace(unquoted, r"[\r\n]+\z", ""), ",", -1))
+    keep = corrupt.isNull() | (F.col(f"`{names[-1]}`").isNull() & (fields <= len(names)))
+    return df.filter(keep).drop("_corrupt_record")
+
+
+def scan_delimited_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Text files split into fields at every separator, quotes ignored: (file_name, fields)."""
+    import re
+
+    lines = spark.read.text(path)
+    return lines.select(
+        F.input_file_name().alias("file_name"),
+        F.split(F.regexp_replace("value", "\r\\z", ""), re.escape(sep), -1).alias("fields"),
+    )
