@@ -108,42 +108,37 @@ def align_listing(df: DataFrame, strict: bool = True) -> DataFrame:
 REJECT_REASONS = ("empty_firm", "bad_rating", "out_of_range", "bad_date")
 
 
-def _bad_rating_text(c: str) -> Column:
-    t = strip_white_space(c)
-    missing = t.isNull() | (t == "") | (t == "NULL")
-    return ~missing & parse_rating(c).isNull()
-
-
 def validate_reviews(raw: DataFrame) -> DataFrame:
     """Clean the raw export and tag each row accepted or rejected with the first failed check.
 
     Checks, in order: empty firm; a rating text that is present but not a
     finite number literal; a parsed rating outside 1..5; a missing or invalid
     YYYY-MM-DD date. Missing ratings ('', NULL, null) are accepted as null.
+
+    The cleaned row and each rating's trimmed text are computed in one
+    projection; the checks then read those columns, so every rating is parsed
+    once.
     """
-    bad_rating = None
-    out_of_range = None
-    for c in RATING_COLUMNS:
-        b = _bad_rating_text(c)
-        v = parse_rating(c)
-        o = F.coalesce((v < 1) | (v > 5), F.lit(False))
-        bad_rating = b if bad_rating is None else bad_rating | b
-        out_of_range = o if out_of_range is None else out_of_range | o
-    cleaned_firm = clean_text("firm")
-    cleaned_date = clean_text("date_review")
+    trimmed = {c: f"_text_{c}" for c in RATING_COLUMNS}
+    staged = spread(raw).select(
+        *[clean_column(c) for c in CANONICAL_COLUMNS],
+        *[strip_white_space(c).alias(t) for c, t in trimmed.items()],
+    )
+    bad_rating = F.lit(False)
+    out_of_range = F.lit(False)
+    for c, t in trimmed.items():
+        text = F.col(t)
+        present_text = text.isNotNull() & (text != "") & (text != "NULL")
+        bad_rating = bad_rating | (present_text & F.col(c).isNull())
+        out_of_range = out_of_range | F.coalesce((F.col(c) < 1) | (F.col(c) > 5), F.lit(False))
     reason = (
-        F.when(cleaned_firm == "", "empty_firm")
+        F.when(F.col("firm") == "", "empty_firm")
         .when(bad_rating, "bad_rating")
         .when(out_of_range, "out_of_range")
-        .when(iso_date(cleaned_date).isNull(), "bad_date")
+        .when(iso_date("date_review").isNull(), "bad_date")
     )
-    return df_with_reason(raw, reason)
-
-
-def df_with_reason(raw: DataFrame, reason: Column) -> DataFrame:
-    tagged = raw.withColumn("reason", reason)
-    return tagged.select(
-        *[clean_column(c) for c in CANONICAL_COLUMNS],
+    return staged.withColumn("reason", reason).select(
+        *CANONICAL_COLUMNS,
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
         "reason",
     )

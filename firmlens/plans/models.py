@@ -33,7 +33,7 @@ from firmlens.plans.profiles import firm_rating_profile
 from firmlens.schema import SCORED_COLUMNS
 from firmlens.sources.tables import review_store
 
-TEXT_FEATURES = 1 << 16
+TEXT_FEATURES = 1 << 14
 SEED = 7
 
 
