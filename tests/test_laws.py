@@ -147,3 +147,29 @@ def test_delimited_split_keeps_empty_fields(spark):
         [("f", 1, ""), ("f", 2, 'a,"b,c",\r'), ("f", 3, "x\r\r")], LINES_SCHEMA)
     got = {r.line_no: r.fields for r in scan_delimited_lines(ls).collect()}
     assert got == {1: [""], 2: ["a", '"b', 'c"', ""], 3: ["x\r"]}
+
+
+def test_one_firm_with_a_third_of_the_rows(spark):
+    """A hot firm (copies of its rows made for the test) must not change exact results."""
+    from collections import Counter
+
+    from firmlens.plans import approximate
+
+    df = reviews(spark)
+    hot = df.filter(F.col("firm") == "Calxan")
+    skewed = df
+    while skewed.filter(F.col("firm") == "Calxan").count() * 3 < skewed.count():
+        skewed = skewed.unionAll(hot)
+    skewed = skewed.repartition(8)
+    counts = Counter(r.firm for r in skewed.select("firm").collect())
+    n = sum(counts.values())
+    assert counts["Calxan"] * 3 >= n
+    top = leaderboards.most_reviewed(skewed).collect()
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[:10]
+    assert [(r.firm, r.review_count) for r in top] == expected
+    approx = {r.firm: r.approx_count for r in approximate.approx_top_firms(skewed).collect()}
+    assert abs(approx["Calxan"] - counts["Calxan"]) <= 0.001 * n
+    ranked = leaderboards.firm_weighted_ranking(skewed, min_count=40).select("rank").collect()
+    assert sorted(r[0] for r in ranked) == list(range(1, len(ranked) + 1))
+    dups = profiles.duplicate_reviews(skewed).agg(F.sum(F.col("copies") - 1)).first()[0]
+    assert dups == skewed.count() - skewed.distinct().count()
