@@ -131,7 +131,7 @@ def run_leaderboard_with_derived_weights(spark: SparkSession, data_dir: str) ->
     return leaderboard_with_derived_weights(review_store(spark, data_dir))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Expected results as DuckDB SQL -----------------------------------------------
 
 
 def _mentions_sql(col: str, terms) -> str:

@@ -243,7 +243,7 @@ def run_top_weighted_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_weighted_collated(review_store(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests ------------
+# Expected results as DuckDB SQL over the same tables, used by the tests -----
 
 _SCORE = (
     "(1.1197 * work_life_balance + 1.4247 * culture_values + 0.9871 * career_opp"

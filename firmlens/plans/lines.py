@@ -86,7 +86,7 @@ def run_line_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_rejects_by_reason(export_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Expected results as DuckDB SQL -----------------------------------------------
 
 _NUM = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 _WS = r"[\pZ\t\n\x0B\f\r\x{85}]"

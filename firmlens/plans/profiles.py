@@ -250,7 +250,7 @@ def run_firm_rating_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return firm_rating_by_status(review_store(spark, data_dir))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Expected results as DuckDB SQL -----------------------------------------------
 
 _SCORED = ("work_life_balance", "culture_values", "career_opp", "comp_benefits", "senior_mgmt")
 _COMPLETE = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in _SCORED)

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL evaluated by DuckDB over the same tables."""
+"""Each query against SQL stating its expected result, evaluated by DuckDB over the same tables."""
 
 import pytest
 
@@ -55,7 +55,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, duck, name, job, sql):
+def test_matches_expected_sql(spark, duck, name, job, sql):
     assert_same_rows(job(spark, SF).toPandas(), duck.sql(sql).df())
 
 
@@ -67,7 +67,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
 
 
 @pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, duck_odd, name, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, duck_odd, name, job, sql):
     """Tables with nulls, repeated rows and repeated keys."""
     assert_same_rows(job(spark, ODD).toPandas(), duck_odd.sql(sql).df())
 
