@@ -90,3 +90,28 @@ def test_top_groups_semi_join_equals_single_aggregate(spark):
         leaderboards.most_reviewed_weighted(reviews).toPandas().sort_values("firm").reset_index(drop=True),
         joined.toPandas().sort_values("firm").reset_index(drop=True),
     )
+
+
+def test_typed_csv_to_parquet(spark):
+    from firmlens.schema import LEGACY_SCHEMA, REVIEW_SCHEMA
+
+    folder = work_dir(spark, "typed-csv-test")
+    line = 'Acme,2020-01-01,Dev,Current,NULL,4.0,3.0,NULL,2.0,5.0,x,1.0,v,o,x,"say ""hi""",good pay,slow\n'
+    write_text(folder, "part.csv", line + "Short,2020-01-02\n")
+    out = csv_source.csv_to_parquet(spark, folder, f"{folder}-parquet", REVIEW_SCHEMA)
+    rows = sorted(out.collect(), key=lambda r: r.firm)
+    assert rows[0].location is None and rows[0].overall_rating == 4.0
+    assert rows[0].culture_values is None and rows[0].diversity_inclusion == 2.0
+    assert rows[0].comp_benefits is None and rows[0].senior_mgmt == 1.0
+    assert rows[0].headline == 'say "hi"' and rows[1].cons is None
+    legacy = csv_source.scan_csv_typed(spark, folder, LEGACY_SCHEMA).filter("firm = 'Acme'").first()
+    # The 17-column reading shifts: legacy career_opp holds the diversity field.
+    assert legacy.career_opp == 2.0 and legacy.comp_benefits == 5.0
+    assert legacy.senior_mgmt is None and legacy.recommend == "1.0"
+
+
+def test_inferred_reader(spark):
+    folder = work_dir(spark, "inferred-test")
+    write_text(folder, "a.csv", "n,x,s\n1,1.5,a\n2,2,b\n")
+    df = csv_source.scan_csv_inferred(spark, folder)
+    assert dict(df.dtypes) == {"n": "int", "x": "double", "s": "string"}
