@@ -72,21 +72,39 @@ def parse_scored_lines(
 
     A line is kept when it has enough fields and each scored field, trimmed, is
     a finite number literal. Headers fail that test on their own.
+
+    The fields are parsed inside a one-row generator, so the validity filter
+    and the score read columns that are computed once per line; a filter on
+    a plain projection would be pushed below it with every parse copied into
+    the filter.
     """
     spec = LAYOUTS[layout]
     m = dict(multipliers or PUBLISHED_MULTIPLIERS)
-    fields = split_fields("line")
-    with_fields = spread(lines).select("file_name", "line_no", fields.alias("_f"))
-    vals = scored_fields(F.col("_f"), spec["positions"])
-    ok = F.size("_f") >= spec["min_fields"]
-    for v in vals.values():
-        ok = ok & v.isNotNull()
-    return with_fields.filter(ok).select(
+    fields = F.col("_f")
+    split = spread(lines).select("file_name", "line_no", split_fields("line").alias("_f"))
+    parsed = split.select(
+        "file_name",
+        "line_no",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.get(fields, 0).alias("firm"),
+                    F.size(fields).alias("_n"),
+                    *[v.alias(k) for k, v in scored_fields(fields, spec["positions"]).items()],
+                )
+            )
+        ),
+    )
+    ok = F.col("_n") >= spec["min_fields"]
+    for name in SCORED_COLUMNS:
+        ok = ok & F.col(name).isNotNull()
+    values = {name: F.col(name) for name in SCORED_COLUMNS}
+    return parsed.filter(ok).select(
         "file_name",
         "line_no",
-        F.get("_f", 0).alias("firm"),
-        *[v.alias(k) for k, v in vals.items()],
-        score_terms_from(vals, m).alias("weighted_score"),
+        "firm",
+        *SCORED_COLUMNS,
+        score_terms_from(values, m).alias("weighted_score"),
     )
 
 
