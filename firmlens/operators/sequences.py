@@ -43,7 +43,10 @@ def running_sums(
     offsets = totals.select(
         group,
         "_block",
-        *[F.coalesce(F.sum(f"_bt_{v}").over(before_block), F.lit(0)).alias(f"_off_{v}") for v in values],
+        *[
+            F.coalesce(F.sum(f"_bt_{v}").over(before_block), F.lit(0)).alias(f"_off_{v}")
+            for v in values
+        ],
     )
     frame_end = Window.currentRow if inclusive else -1
     in_block = (
@@ -55,9 +58,10 @@ def running_sums(
     return joined.select(
         *df.columns,
         *[
-            (F.col(f"_off_{v}") + F.coalesce(F.sum(v).over(in_block), F.lit(0))).alias(
-                f"{v}{suffix}"
-            )
+            (
+                F.coalesce(F.col(f"_off_{v}"), F.lit(0))
+                + F.coalesce(F.sum(v).over(in_block), F.lit(0))
+            ).alias(f"{v}{suffix}")
             for v in values
         ],
     )
