@@ -135,6 +135,14 @@ def predict_recommend(reviews: DataFrame, test_fraction: float = 0.2) -> DataFra
     )
 
 
+def fit_rating_model(rated: DataFrame):
+    """Text features -> ridge regression of the overall rating, on rows with a rating."""
+    lin = LinearRegression(
+        featuresCol="_text_features", labelCol="overall_rating", maxIter=50, regParam=0.1
+    )
+    return Pipeline(stages=[*_text_stages(), lin]).fit(_with_text(rated))
+
+
 def rating_from_text(reviews: DataFrame) -> DataFrame:
     """Regress the overall rating on headline, pros and cons text; predict unrated reviews.
 
@@ -142,11 +150,7 @@ def rating_from_text(reviews: DataFrame) -> DataFrame:
     rating (the raw prediction, and one clipped to the 1-5 star range).
     """
     base = _with_text(reviews)
-    rated = base.filter(present("overall_rating"))
-    lin = LinearRegression(
-        featuresCol="_text_features", labelCol="overall_rating", maxIter=50, regParam=0.1
-    )
-    model = Pipeline(stages=[*_text_stages(), lin]).fit(rated)
+    model = fit_rating_model(base.filter(present("overall_rating")))
     unrated = base.filter(~present("overall_rating"))
     return model.transform(unrated).select(
         "firm",

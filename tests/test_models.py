@@ -62,3 +62,16 @@ def test_profile_clusters(spark):
     out = models.firm_profile_clusters(reviews(spark), k=3)
     assert out.select("cluster").distinct().count() <= 3
     assert out.filter("reviews < 20").count() == 0
+
+
+def test_rating_model_on_held_out_rows(spark):
+    rated = reviews(spark).filter(F.col("overall_rating").isNotNull() & ~F.isnan("overall_rating"))
+    train, test = rated.randomSplit([0.8, 0.2], seed=3)
+    pred = models.fit_rating_model(train).transform(test)
+    mean = train.agg(F.avg("overall_rating")).first()[0]
+    r = pred.agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("overall_rating")) ** 2)).alias("model"),
+        F.sqrt(F.avg((F.lit(mean) - F.col("overall_rating")) ** 2)).alias("mean"),
+    ).first()
+    # The tables' text says little about the rating; the model must at least not hurt.
+    assert r.model <= 1.01 * r.mean
