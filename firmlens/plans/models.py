@@ -19,6 +19,7 @@ from pyspark.ml.feature import (
     Imputer,
     IndexToString,
     RegexTokenizer,
+    SQLTransformer,
     StringIndexer,
     VectorAssembler,
 )
@@ -136,11 +137,17 @@ def predict_recommend(reviews: DataFrame, test_fraction: float = 0.2) -> DataFra
 
 
 def fit_rating_model(rated: DataFrame):
-    """Text features -> ridge regression of the overall rating, on rows with a rating."""
+    """Ridge regression of the overall rating on the review text, fitted on rated rows.
+
+    The returned pipeline model applies to plain review rows.
+    """
+    text = SQLTransformer(
+        statement="SELECT *, concat_ws(' ', headline, pros, cons) AS _text FROM __THIS__"
+    )
     lin = LinearRegression(
         featuresCol="_text_features", labelCol="overall_rating", maxIter=50, regParam=0.1
     )
-    return Pipeline(stages=[*_text_stages(), lin]).fit(_with_text(rated))
+    return Pipeline(stages=[text, *_text_stages(), lin]).fit(rated)
 
 
 def rating_from_text(reviews: DataFrame) -> DataFrame:
@@ -149,9 +156,8 @@ def rating_from_text(reviews: DataFrame) -> DataFrame:
     Returns the reviews without a usable overall rating with their predicted
     rating (the raw prediction, and one clipped to the 1-5 star range).
     """
-    base = _with_text(reviews)
-    model = fit_rating_model(base.filter(present("overall_rating")))
-    unrated = base.filter(~present("overall_rating"))
+    model = fit_rating_model(reviews.filter(present("overall_rating")))
+    unrated = reviews.filter(~present("overall_rating"))
     return model.transform(unrated).select(
         "firm",
         "date_review",
