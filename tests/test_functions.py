@@ -1,4 +1,4 @@
-"""Column functions on small hand-built rows, including odd values."""
+"""Column functions on small hand-built rows, including odd values (all made up for the test)."""
 
 import math
 

@@ -140,6 +140,7 @@ def test_collated_board_matches_python(spark):
 
 
 def test_delimited_split_keeps_empty_fields(spark):
+    # Lines made up for the test.
     from firmlens.operators.lines import scan_delimited_lines
     from firmlens.schema import LINES_SCHEMA
 
