@@ -101,22 +101,38 @@ def rank_from_raw(
 
 
 def run_clean_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source-1 export cleaned into the canonical table, written as Parquet.
+
+    Reads the source-1 export of ``data_dir``.
+    """
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
     return write_reviews(clean_reviews(raw), work_dir(spark, "clean_review_export"), "overwrite")
 
 
 def run_align_listing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source-2 export aligned to the canonical table, written as Parquet.
+
+    Reads the source-2 export of ``data_dir``.
+    """
     aligned = align_listing(listing_reviews(spark, data_dir))
     return write_reviews(aligned, work_dir(spark, "align_listing_reviews"), "overwrite")
 
 
 def run_merge_review_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sources cleaned and concatenated, written as Parquet.
+
+    Reads the source-1 export and the source-2 export of ``data_dir``.
+    """
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
     merged = merge_sources(raw, listing_reviews(spark, data_dir))
     return write_reviews(merged, work_dir(spark, "merge_review_sources"), "overwrite")
 
 
 def run_validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source-1 rows split into accepted and quarantined (with reasons).
+
+    Reads the source-1 export of ``data_dir``.
+    """
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
     out = work_dir(spark, "validate_reviews")
     write_validated(validate_reviews(raw), out, "overwrite")
@@ -125,11 +141,19 @@ def run_validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_firm_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm: review counts and mean rating in each source.
+
+    Reads the source-1 export and the source-2 export of ``data_dir``.
+    """
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
     return compare_sources(clean_reviews(raw), align_listing(listing_reviews(spark, data_dir)))
 
 
 def run_rank_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw exports to weighted leaderboard: clean, merge, store, weigh, rank.
+
+    Reads the source-1 export and the source-2 export of ``data_dir``.
+    """
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
     return rank_from_raw(
         raw, listing_reviews(spark, data_dir), work_dir(spark, "rank_from_raw"), mode="overwrite"

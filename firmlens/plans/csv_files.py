@@ -106,35 +106,63 @@ def people_rows(people: DataFrame) -> DataFrame:
 
 
 def run_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned headerless exports parsed as CSV, written as typed Parquet.
+
+    Reads the export lines of ``data_dir``.
+    """
     return csv_lines_to_parquet(
         export_lines(spark, data_dir), work_dir(spark, "csv_to_parquet"), "overwrite"
     )
 
 
 def run_scan_csv_legacy_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned headerless exports read with the 17-column layout.
+
+    Reads the export lines of ``data_dir``.
+    """
     return parse_legacy_lines(clean_export_lines(export_lines(spark, data_dir)))
 
 
 def run_scan_csv_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw exports parsed as CSV with a header (multi-line records).
+
+    Reads the export lines of ``data_dir``.
+    """
     return parse_header_records(raw_export_lines(export_lines(spark, data_dir)))
 
 
 def run_scan_csv_skip_bad(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw exports as CSV, skipping records longer than the header.
+
+    Reads the export lines of ``data_dir``.
+    """
     return parse_header_records(raw_export_lines(export_lines(spark, data_dir)), skip_long=True)
 
 
 def run_scan_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw exports as CSV with column types inferred from the values.
+
+    Reads the export lines of ``data_dir``.
+    """
     records = parse_header_records(raw_export_lines(export_lines(spark, data_dir)))
     return infer_column_types(records, CANONICAL_COLUMNS)
 
 
 def run_export_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review table written as CSV with a header and read back.
+
+    Reads the review table of ``data_dir``.
+    """
     return export_roundtrip(
         review_store(spark, data_dir), work_dir(spark, "export_reviews_csv"), "overwrite"
     )
 
 
 def run_load_people_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person export appended by position into a new typed SQL table.
+
+    Reads the person export of ``data_dir``.
+    """
     location = work_dir(spark, "load_people_table")
     table = "people_" + location.rsplit("/", 1)[-1][:12]
     return load_table(spark, people_rows(load_people(spark, data_dir)), table, PEOPLE_SCHEMA, location)

@@ -80,10 +80,15 @@ def leaderboard_with_derived_weights(
 
 
 def run_keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and text column: reviews mentioning the category.
+
+    Reads the review table of ``data_dir``.
+    """
     return keyword_hits(review_store(spark, data_dir))
 
 
 def run_keyword_net_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: pros mentions minus cons mentions. Reads the review table of ``data_dir``."""
     return keyword_net_scores(review_store(spark, data_dir))
 
 
@@ -93,26 +98,44 @@ def run_keyword_net_scores_shifted(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_keyword_net_scores_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net scores per review year and category. Reads the review table of ``data_dir``."""
     return keyword_net_scores_by_year(review_store(spark, data_dir))
 
 
 def run_keyword_net_scores_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net scores per employment status and category. Reads the review table of ``data_dir``."""
     return keyword_net_scores_by_status(review_store(spark, data_dir))
 
 
 def run_keyword_scores_by_firm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm and category: pros and cons mentions and net score.
+
+    Reads the review table of ``data_dir``.
+    """
     return keyword_scores_by_firm(review_store(spark, data_dir))
 
 
 def run_term_net_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word with the reviews mentioning it in pros, in cons, and the difference.
+
+    Reads the review table of ``data_dir``.
+    """
     return term_net_scores(review_store(spark, data_dir))
 
 
 def run_reviews_matching_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews whose pros match the pay-and-benefits pattern.
+
+    Reads the review table of ``data_dir``.
+    """
     return reviews_matching_pattern(review_store(spark, data_dir))
 
 
 def run_derive_category_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category weights from the net scores of both cleaned sources.
+
+    Reads the source-1 export and the source-2 export of ``data_dir``.
+    """
     return derive_category_weights(
         clean_reviews(review_export(spark, data_dir)),
         align_listing(listing_reviews(spark, data_dir)),
@@ -120,6 +143,10 @@ def run_derive_category_weights(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_keyword_net_scores_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net scores per category for each cleaned source.
+
+    Reads the source-1 export and the source-2 export of ``data_dir``.
+    """
     export = keyword_net_scores(clean_reviews(review_export(spark, data_dir)))
     listing = keyword_net_scores(align_listing(listing_reviews(spark, data_dir)))
     return export.select(F.lit("export").alias("source"), "*").unionByName(
@@ -128,6 +155,10 @@ def run_keyword_net_scores_per_source(spark: SparkSession, data_dir: str) -> Dat
 
 
 def run_leaderboard_with_derived_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted top 10 with multipliers from the table's own keywords.
+
+    Reads the review table of ``data_dir``.
+    """
     return leaderboard_with_derived_weights(review_store(spark, data_dir))
 
 

@@ -196,50 +196,86 @@ def top_weighted_collated(
 
 
 def run_top_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagship: top 10 firms by mean weighted score, at least 1000 complete reviews.
+
+    Reads the review table of ``data_dir``.
+    """
     return top_weighted(review_store(spark, data_dir))
 
 
 def run_most_reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 firms by number of reviews, every row counted.
+
+    Reads the review table of ``data_dir``.
+    """
     return most_reviewed(review_store(spark, data_dir))
 
 
 def run_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 firms by mean overall rating, at least 1000 rated reviews.
+
+    Reads the review table of ``data_dir``.
+    """
     return top_rated(review_store(spark, data_dir))
 
 
 def run_most_reviewed_with_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 firms by number of rated reviews, with the mean rating.
+
+    Reads the review table of ``data_dir``.
+    """
     return most_reviewed_with_rating(review_store(spark, data_dir))
 
 
 def run_most_reviewed_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted rating of the 10 most reviewed firms. Reads the review table of ``data_dir``."""
     return most_reviewed_weighted(review_store(spark, data_dir))
 
 
 def run_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows of the review table. Reads the review table of ``data_dir``."""
     return review_count(review_store(spark, data_dir))
 
 
 def run_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One review with all columns, for a quick look at the table.
+
+    Reads the review table of ``data_dir``.
+    """
     return preview_rows(review_store(spark, data_dir))
 
 
 def run_firms_sorted_by_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every firm with its review count and position by count.
+
+    Reads the review table of ``data_dir``.
+    """
     return firms_sorted_by_reviews(review_store(spark, data_dir))
 
 
 def run_row_weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with its weighted score. Reads the review table of ``data_dir``."""
     return row_weighted_score(review_store(spark, data_dir))
 
 
 def run_firm_weighted_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full weighted leaderboard with ranks (at least 1000 complete reviews).
+
+    Reads the review table of ``data_dir``.
+    """
     return firm_weighted_ranking(review_store(spark, data_dir))
 
 
 def run_top_weighted_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted top 10 of each review year. Reads the review table of ``data_dir``."""
     return top_weighted_by_year(review_store(spark, data_dir))
 
 
 def run_top_weighted_collated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted top 10 with firm names grouped ignoring case and accents.
+
+    Reads the review table of ``data_dir``.
+    """
     return top_weighted_collated(review_store(spark, data_dir))
 
 

@@ -55,34 +55,60 @@ def line_rejects_by_reason(lines: DataFrame) -> DataFrame:
 
 
 def run_scan_delimited_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export line split at each comma, quotes ignored.
+
+    Reads the export lines of ``data_dir``.
+    """
     return scan_delimited_lines(export_lines(spark, data_dir))
 
 
 def run_drop_header_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines without those equal to their file's first line.
+
+    Reads the export lines of ``data_dir``.
+    """
     return drop_header_matches(export_lines(spark, data_dir))
 
 
 def run_skip_first_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines without each file's first line. Reads the export lines of ``data_dir``."""
     return skip_first_line(export_lines(spark, data_dir))
 
 
 def run_parse_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored review rows parsed from the export lines; bad lines dropped.
+
+    Reads the export lines of ``data_dir``.
+    """
     return parse_scored_lines(export_lines(spark, data_dir))
 
 
 def run_top_weighted_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted top 10 straight from the export lines. Reads the export lines of ``data_dir``."""
     return top_weighted_from_lines(export_lines(spark, data_dir))
 
 
 def run_top_weighted_from_lines_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-based weighted top 10 under the 17-column reading.
+
+    Reads the export lines of ``data_dir``.
+    """
     return top_weighted_from_lines(export_lines(spark, data_dir), layout="legacy")
 
 
 def run_merge_partial_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file partial sums merged into per-firm counts and means.
+
+    Reads the export lines of ``data_dir``.
+    """
     return merged_means(export_lines(spark, data_dir))
 
 
 def run_line_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines kept and rejected, by reason.
+
+    Reads the export lines of ``data_dir``.
+    """
     return line_rejects_by_reason(export_lines(spark, data_dir))
 
 

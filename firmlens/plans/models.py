@@ -201,16 +201,32 @@ def firm_profile_clusters(
 
 
 def run_fit_category_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of the overall rating on the five category ratings.
+
+    Reads the review table of ``data_dir``.
+    """
     return fit_category_multipliers(review_store(spark, data_dir))
 
 
 def run_predict_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend-code classifier trained and applied to every review.
+
+    Reads the review table of ``data_dir``.
+    """
     return predict_recommend(review_store(spark, data_dir))
 
 
 def run_rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating predicted from review text for reviews without one.
+
+    Reads the review table of ``data_dir``.
+    """
     return rating_from_text(review_store(spark, data_dir))
 
 
 def run_firm_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means clusters of firms by their rating profiles.
+
+    Reads the review table of ``data_dir``.
+    """
     return firm_profile_clusters(review_store(spark, data_dir))

@@ -211,42 +211,79 @@ def firm_rating_trend(reviews: DataFrame) -> DataFrame:
 
 
 def run_firm_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm: review counts and the mean of each rating.
+
+    Reads the review table of ``data_dir``.
+    """
     return firm_rating_profile(review_store(spark, data_dir))
 
 
 def run_firm_rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm and year: reviews, mean overall and weighted rating.
+
+    Reads the review table of ``data_dir``.
+    """
     return firm_rating_by_year(review_store(spark, data_dir))
 
 
 def run_firm_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm and year: ratings and their change since the previous year.
+
+    Reads the review table of ``data_dir``.
+    """
     return firm_rating_trend(review_store(spark, data_dir))
 
 
 def run_firm_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm: reviews per stored overall-rating value. Reads the review table of ``data_dir``."""
     return firm_rating_histogram(review_store(spark, data_dir))
 
 
 def run_firm_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firm spellings that differ only in case, accents, hyphens or spacing.
+
+    Reads the review table of ``data_dir``.
+    """
     return firm_name_variants(review_store(spark, data_dir))
 
 
 def run_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews that occur more than once, with their number of copies.
+
+    Reads the review table of ``data_dir``.
+    """
     return duplicate_reviews(review_store(spark, data_dir))
 
 
 def run_rating_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, NaN, out-of-range values and statistics of each rating column.
+
+    Reads the review table of ``data_dir``.
+    """
     return rating_column_profile(review_store(spark, data_dir))
 
 
 def run_firm_opinion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm: counts of each recommend, CEO and outlook answer.
+
+    Reads the review table of ``data_dir``.
+    """
     return firm_opinion_counts(review_store(spark, data_dir))
 
 
 def run_location_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location (missing spellings folded): reviews and mean ratings.
+
+    Reads the review table of ``data_dir``.
+    """
     return location_rating_summary(review_store(spark, data_dir))
 
 
 def run_firm_rating_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm: current versus former employees' reviews and ratings.
+
+    Reads the review table of ``data_dir``.
+    """
     return firm_rating_by_status(review_store(spark, data_dir))
 
 

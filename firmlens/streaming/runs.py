@@ -27,30 +27,51 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def run_stream_clean_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source-1 export cleaned as a stream into a Parquet table.
+
+    Reads the source-1 export of ``data_dir``.
+    """
     out, ck = _dirs(spark, "stream_clean_exports")
     return jobs.stream_clean_exports(spark, table_glob(data_dir, "review_export"), out, ck)
 
 
 def run_stream_firm_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-firm counts and mean weighted score kept over a review stream.
+
+    Reads the review table of ``data_dir``.
+    """
     out, ck = _dirs(spark, "stream_firm_leaderboard")
     return jobs.stream_firm_leaderboard(spark, table_glob(data_dir, "review_store"), out, ck)
 
 
 def run_stream_keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword net scores kept over a review stream. Reads the review table of ``data_dir``."""
     out, ck = _dirs(spark, "stream_keyword_scores")
     return jobs.stream_keyword_scores(spark, table_glob(data_dir, "review_store"), out, ck)
 
 
 def run_stream_monthly_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm and month: reviews and mean rating over a stream.
+
+    Reads the review table of ``data_dir``.
+    """
     out, ck = _dirs(spark, "stream_monthly_review_counts")
     return jobs.stream_monthly_review_counts(spark, table_glob(data_dir, "review_store"), out, ck)
 
 
 def run_stream_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-firm line scores kept as export files stream in.
+
+    Reads the export lines of ``data_dir``.
+    """
     out, ck = _dirs(spark, "stream_line_scores")
     return jobs.stream_line_scores(spark, table_glob(data_dir, "export_lines"), out, ck)
 
 
 def run_append_review_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned export files loaded once each into a typed table.
+
+    Reads the source-1 export and the export lines of ``data_dir``.
+    """
     table = work_dir(spark, "append_review_exports")
     return append_new_files(export_lines(spark, data_dir), table)
