@@ -108,16 +108,13 @@ def align_listing(df: DataFrame, strict: bool = True) -> DataFrame:
 REJECT_REASONS = ("empty_firm", "bad_rating", "out_of_range", "bad_date")
 
 
-def validate_reviews(raw: DataFrame) -> DataFrame:
-    """Clean the raw export and tag each row accepted or rejected with the first failed check.
+def _validated(raw: DataFrame, firm_reason: str, date: Column, date_ok: Column) -> DataFrame:
+    """Clean canonical-named raw rows and attach status and the first failed check.
 
-    Checks, in order: empty firm; a rating text that is present but not a
-    finite number literal; a parsed rating outside 1..5; a missing or invalid
-    YYYY-MM-DD date. Missing ratings ('', NULL, null) are accepted as null.
-
-    The cleaned row and each rating's trimmed text are computed in one
-    projection; the checks then read those columns, so every rating is parsed
-    once.
+    ``date`` is the output date expression and ``date_ok`` its validity test,
+    both over the cleaned ``date_review``. The cleaned row and each rating's
+    trimmed text are computed in one projection; the checks read those
+    columns, so every rating is parsed once.
     """
     trimmed = {c: f"_text_{c}" for c in RATING_COLUMNS}
     staged = spread(raw).select(
@@ -131,19 +128,64 @@ def validate_reviews(raw: DataFrame) -> DataFrame:
         present_text = text.isNotNull() & (text != "") & (text != "NULL")
         bad_rating = bad_rating | (present_text & F.col(c).isNull())
         out_of_range = out_of_range | F.coalesce((F.col(c) < 1) | (F.col(c) > 5), F.lit(False))
+    firm_missing = F.col("firm") == "" if firm_reason == "empty_firm" else (
+        F.col("firm").isNull() | (F.col("firm") == "")
+    )
     reason = (
-        F.when(F.col("firm") == "", "empty_firm")
+        F.when(firm_missing, firm_reason)
         .when(bad_rating, "bad_rating")
         .when(out_of_range, "out_of_range")
-        .when(iso_date("date_review").isNull(), "bad_date")
+        .when(~date_ok, "bad_date")
     )
-    return staged.withColumn("reason", reason).select(
-        *CANONICAL_COLUMNS,
-        F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
-        "reason",
+    return (
+        staged.withColumn("reason", reason)
+        .withColumn("date_review", date)
+        .select(
+            *CANONICAL_COLUMNS,
+            F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
+            "reason",
+        )
     )
 
 
+def validate_reviews(raw: DataFrame) -> DataFrame:
+    """Clean the raw export and tag each row accepted or rejected with the first failed check.
+
+    Checks, in order: empty firm; a rating text that is present but not a
+    finite number literal; a parsed rating outside 1..5; a missing or invalid
+    YYYY-MM-DD date. Missing ratings ('', NULL, null) are accepted as null.
+    """
+    date = F.col("date_review")
+    return _validated(raw, "empty_firm", date, F.coalesce(iso_date(date).isNotNull(), F.lit(False)))
+
+
+# Source-2 dates read 'Jan 9, 2021'; cleaning removes the comma.
+LISTING_DATE_PATTERN = "MMM d yyyy"
+
+
+def listing_date(c) -> Column:
+    """A cleaned source-2 date ('Jan 9 2021') as a date, else null."""
+    return F.try_to_date(_col(c), LISTING_DATE_PATTERN)
+
+
+def validate_listing(raw: DataFrame) -> DataFrame:
+    """Validate the source-2 export like source 1, converting its dates to YYYY-MM-DD.
+
+    Checks, in order: no firm in the link ('missing_firm'); a present rating
+    text that is not a finite number literal; a rating outside 1..5; a date
+    that does not read as 'Mon D YYYY'. Accepted rows carry ISO dates, so they
+    join the year and month summaries; rejected rows keep the cleaned text.
+    """
+    firm = extract_company("firm_link").alias("firm")
+    renamed = [
+        F.col(f"`{src}`").alias(dst) for src, dst in LISTING_RENAMES.items() if src in raw.columns
+    ]
+    conformed = conform_columns(raw.select(firm, *renamed))
+    parsed = listing_date("date_review")
+    date = F.coalesce(F.date_format(parsed, "yyyy-MM-dd"), F.col("date_review"))
+    return _validated(conformed, "missing_firm", date, parsed.isNotNull())
+
+
 def replace_column(df: DataFrame, target: str = "firm", source: str = "company") -> DataFrame:
     """Overwrite ``target`` with ``source``; the target becomes null when the source is absent."""
     value = F.col(f"`{source}`") if source in df.columns else F.lit(None).cast("string")

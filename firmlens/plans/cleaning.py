@@ -14,7 +14,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.operators.cleaning import align_listing, clean_reviews, validate_reviews
+from firmlens.operators.cleaning import (
+    align_listing,
+    clean_reviews,
+    validate_listing,
+    validate_reviews,
+)
 from firmlens.operators.keywords import keyword_net_scores, normalize_weights
 from firmlens.plans.keywords import derived_multipliers
 from firmlens.plans.leaderboards import top_weighted
@@ -140,6 +145,17 @@ def run_validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*CANONICAL_COLUMNS, "status", "reason")
 
 
+def run_validate_listing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source-2 rows split into accepted (ISO dates) and quarantined (with reasons).
+
+    Reads the source-2 export of ``data_dir``.
+    """
+    out = work_dir(spark, "validate_listing_reviews")
+    write_validated(validate_listing(listing_reviews(spark, data_dir)), out, "overwrite")
+    back = spark.read.parquet(out)
+    return back.select(*CANONICAL_COLUMNS, "status", "reason")
+
+
 def run_firm_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per firm: review counts and mean rating in each source.
 

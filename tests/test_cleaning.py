@@ -139,3 +139,58 @@ def test_validate_matches_python_rules(spark):
     expected = pd.DataFrame(exp, columns=[*CANONICAL_COLUMNS, "status", "reason"])
     assert rows_of(got) == rows_of(expected)
     assert set(got["reason"].dropna()) <= {"empty_firm", "bad_rating", "out_of_range", "bad_date"}
+
+
+def test_validate_listing_matches_python_rules(spark):
+    import datetime
+
+    from firmlens.operators.cleaning import validate_listing
+    from firmlens.schema import LISTING_RENAMES
+
+    raw = spark.read.parquet(f"{SF}/listing_reviews.parquet")
+    got = validate_listing(raw).toPandas()
+
+    def firm_of(link):
+        if link is None:
+            return None
+        s = link.find("Reviews/")
+        if s < 0:
+            return None
+        e = link.find("-Reviews", s + 8)
+        return None if e < 0 else link[s + 8:e]
+
+    exp = []
+    for r in raw.collect():
+        d = {dst: r[src] for src, dst in LISTING_RENAMES.items()}
+        d["firm"], d["location"] = firm_of(r["firm_link"]), None
+        row = list(py_clean(d))
+        date_text = row[1]
+        try:
+            parsed = datetime.datetime.strptime(date_text, "%b %d %Y").date() if date_text else None
+        except ValueError:
+            parsed = None
+        reason = None
+        if row[0] in (None, ""):
+            reason = "missing_firm"
+        else:
+            for c in RATING_COLUMNS:
+                t = None if d[c] is None else _WS.sub("", d[c])
+                if t not in (None, "", "NULL") and py_rating(d[c]) is None:
+                    reason = "bad_rating"
+                    break
+            if reason is None:
+                for c in RATING_COLUMNS:
+                    v = py_rating(d[c])
+                    if v is not None and (v < 1 or v > 5):
+                        reason = "out_of_range"
+                        break
+            if reason is None and parsed is None:
+                reason = "bad_date"
+        if parsed is not None:
+            row[1] = parsed.isoformat()
+        exp.append(tuple(row) + ("accepted" if reason is None else "rejected", reason))
+    import pandas as pd
+
+    expected = pd.DataFrame(exp, columns=[*CANONICAL_COLUMNS, "status", "reason"])
+    assert rows_of(got) == rows_of(expected)
+    assert (got["status"] == "accepted").sum() > 0 and (got["reason"] == "missing_firm").sum() > 0
