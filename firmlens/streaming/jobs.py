@@ -10,7 +10,8 @@ appends the groups it changed, with their running totals, to
 (``read_latest``). A replayed batch appends the same totals again, and the
 reader keeps one row per key, so nothing is counted twice and nothing written
 earlier is removed. Only changed groups are written per batch, never the
-whole state.
+whole state. Every ``COMPACT_EVERY`` batches the current table is written as
+a snapshot, so readers start from it instead of rescanning the whole log.
 """
 
 from __future__ import annotations
@@ -54,20 +55,53 @@ def _change_log_writer(path: str):
     return write_batch
 
 
+COMPACT_EVERY = 20
+
+
 def run_change_log(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
     """Run a streaming aggregation to the end, logging changed groups per batch."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(_change_log_writer(sink))
     _run_to_end(writer, checkpoint)
 
 
-def read_latest(spark: SparkSession, sink: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Current value of every key: its row from the latest batch that changed it."""
-    log_schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+def run_and_read(
+    aggregated: DataFrame, sink: str, checkpoint: str, keys: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """Run to the end, snapshot the log when enough batches accumulated, read the current table."""
+    spark = aggregated.sparkSession
+    run_change_log(aggregated, sink, checkpoint)
+    compact_change_log(spark, sink, keys, schema, every=COMPACT_EVERY)
+    return read_latest(spark, sink, keys, schema)
+
+
+MANIFEST_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        log = spark.read.schema(log_schema).parquet(sink)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        # No micro-batch has written anything yet.
-        log = spark.createDataFrame([], log_schema)
+        # Nothing has been written there yet.
+        return spark.createDataFrame([], schema)
+
+
+def last_snapshot(spark: SparkSession, sink: str) -> int | None:
+    """Batch id covered by the latest committed snapshot (the manifest has one row per snapshot)."""
+    return _read_or_empty(spark, f"{sink}/_manifest", MANIFEST_SCHEMA).agg(F.max("upto")).first()[0]
+
+
+def read_latest(spark: SparkSession, sink: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Current value of every key: its row from the latest batch that changed it.
+
+    Reading starts from the latest committed snapshot and adds only the batch
+    folders after it (the ``batch_id`` filter prunes the older folders).
+    """
+    log_schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    log = _read_or_empty(spark, sink, log_schema)
+    upto = last_snapshot(spark, sink)
+    if upto is not None:
+        base = _read_or_empty(spark, f"{sink}/_snapshots/upto={upto}", log_schema)
+        log = base.unionByName(log.filter(F.col("batch_id") > upto))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), "batch_id")
     if keys:
@@ -75,8 +109,43 @@ def read_latest(spark: SparkSession, sink: str, keys: Sequence[str], schema: T.S
     return log.agg(latest.alias("_v")).select("_v.*")
 
 
+def compact_change_log(
+    spark: SparkSession, sink: str, keys: Sequence[str], schema: T.StructType, every: int = 1
+) -> int | None:
+    """Snapshot the current table when ``every`` or more batches arrived since the last one.
+
+    The snapshot is written to ``<sink>/_snapshots/upto=<n>`` and committed by
+    appending ``n`` to the manifest; a snapshot without its manifest row is
+    ignored by readers. Nothing is deleted: older batch folders stay but are
+    no longer read. Returns the batch id of the latest snapshot.
+    """
+    upto = last_snapshot(spark, sink)
+    log_schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    recent = _read_or_empty(spark, sink, log_schema)
+    if upto is not None:
+        recent = recent.filter(F.col("batch_id") > upto)
+    newest = recent.agg(F.max("batch_id"), F.countDistinct("batch_id")).first()
+    if newest[0] is None or newest[1] < every:
+        return upto
+    current = read_latest(spark, sink, keys, schema).withColumn("batch_id", F.lit(newest[0]))
+    current.write.mode("errorifexists").parquet(f"{sink}/_snapshots/upto={newest[0]}")
+    spark.createDataFrame([(int(newest[0]),)], MANIFEST_SCHEMA).write.mode("append").parquet(
+        f"{sink}/_manifest"
+    )
+    return int(newest[0])
+
+
 # Jobs -----------------------------------------------------------------------
 
+# Running per-firm totals kept by the leaderboard-style streams.
+FIRM_TOTALS = T.StructType(
+    [
+        T.StructField("firm", T.StringType()),
+        T.StructField("review_count", T.LongType()),
+        T.StructField("total", T.DoubleType()),
+    ]
+)
+
 
 def stream_clean_exports(
     spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -106,15 +175,7 @@ def stream_firm_leaderboard(
         .groupBy("firm")
         .agg(F.count(F.lit(1)).alias("review_count"), F.sum(weighted_sum(m)).alias("total"))
     )
-    run_change_log(agg, sink, checkpoint)
-    schema = T.StructType(
-        [
-            T.StructField("firm", T.StringType()),
-            T.StructField("review_count", T.LongType()),
-            T.StructField("total", T.DoubleType()),
-        ]
-    )
-    return read_latest(spark, sink, ["firm"], schema).select(
+    return run_and_read(agg, sink, checkpoint, ["firm"], FIRM_TOTALS).select(
         "firm", "review_count", (F.col("total") / F.col("review_count")).alias("weighted_rating")
     )
 
@@ -123,11 +184,10 @@ def stream_keyword_scores(spark: SparkSession, source: str, sink: str, checkpoin
     """Running keyword net scores per category over a review stream."""
     reviews = read_stream(spark, source, REVIEW_SCHEMA)
     counts = hit_count_columns(LEXICON, "pros", "cons")
-    run_change_log(reviews.agg(*counts), sink, checkpoint)
     schema = T.StructType(
         [T.StructField(f"{c}__{side}", T.LongType()) for c in LEXICON for side in ("pos", "neg")]
     )
-    latest = read_latest(spark, sink, [], schema)
+    latest = run_and_read(reviews.agg(*counts), sink, checkpoint, [], schema)
     # An empty stream has no batch output: fall back to zero counts.
     zeros = spark.createDataFrame([tuple(0 for _ in schema.fields)], schema)
     current = latest.unionByName(zeros).agg(*[F.max(f.name).alias(f.name) for f in schema.fields])
@@ -151,7 +211,6 @@ def stream_monthly_review_counts(
             F.sum(present_value("overall_rating")).alias("rating_sum"),
         )
     )
-    run_change_log(agg, sink, checkpoint)
     schema = T.StructType(
         [
             T.StructField("firm", T.StringType()),
@@ -161,7 +220,7 @@ def stream_monthly_review_counts(
             T.StructField("rating_sum", T.DoubleType()),
         ]
     )
-    return read_latest(spark, sink, ["firm", "month"], schema).select(
+    return run_and_read(agg, sink, checkpoint, ["firm", "month"], schema).select(
         "firm",
         "month",
         "reviews",
@@ -204,14 +263,6 @@ def stream_line_scores(
     agg = parse_scored_lines(lines).groupBy("firm").agg(
         F.count(F.lit(1)).alias("review_count"), F.sum("weighted_score").alias("total")
     )
-    run_change_log(agg, sink, checkpoint)
-    schema = T.StructType(
-        [
-            T.StructField("firm", T.StringType()),
-            T.StructField("review_count", T.LongType()),
-            T.StructField("total", T.DoubleType()),
-        ]
-    )
-    return read_latest(spark, sink, ["firm"], schema).select(
+    return run_and_read(agg, sink, checkpoint, ["firm"], FIRM_TOTALS).select(
         "firm", "review_count", (F.col("total") / F.col("review_count")).alias("weighted_rating")
     )
