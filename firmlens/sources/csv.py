@@ -91,9 +91,14 @@ def csv_to_parquet(
     schema: T.StructType,
     header: bool = False,
     mode: str = "errorifexists",
+    multiline: bool = False,
 ) -> DataFrame:
-    """Typed CSV -> unpartitioned Parquet; returns the Parquet table."""
-    scan_csv_typed(spark, src, schema, header=header).write.mode(mode).parquet(dst)
+    """Typed CSV -> unpartitioned Parquet; returns the Parquet table.
+
+    Cleaned exports have no line breaks inside fields, so by default the files
+    are read line by line, which lets Spark split large files across tasks.
+    """
+    scan_csv_typed(spark, src, schema, header=header, multiline=multiline).write.mode(mode).parquet(dst)
     return spark.read.parquet(dst)
 
 
