@@ -131,3 +131,22 @@ def test_compacted_change_log_reads_the_same(spark):
     # Fewer new batches than asked for: no new snapshot.
     upto = jobs.last_snapshot(spark, sink)
     assert jobs.compact_change_log(spark, sink, ["firm"], schema, every=100) == upto
+
+
+def test_one_file_per_micro_batch(spark, monkeypatch):
+    base = work_dir(spark, "multi-batch-test")
+    reviews = spark.read.parquet(f"{SF}/review_store.parquet")
+    split_into_arrivals(reviews, f"{base}/src", parts=4)
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    src = f"{base}/src/arrival-[0-3]"
+    board = jobs.stream_firm_leaderboard(spark, src, f"{base}/b", f"{base}/ckb", max_files_per_trigger=1)
+    months = jobs.stream_monthly_review_counts(
+        spark, src, f"{base}/m", f"{base}/ckm", max_files_per_trigger=1)
+    kw = jobs.stream_keyword_scores(spark, src, f"{base}/k", f"{base}/ckk", max_files_per_trigger=1)
+    assert jobs.last_snapshot(spark, f"{base}/b") is not None
+    expected = leaderboards.weighted_board(reviews).select("firm", "review_count", "weighted_rating")
+    assert_same_rows(board.toPandas(), expected.toPandas())
+    assert_same_rows(kw.toPandas(), keyword_net_scores(reviews).toPandas())
+    assert months.agg(F.sum("reviews")).first()[0] == reviews.filter(
+        F.col("date_review").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        & F.try_to_date("date_review", "yyyy-MM-dd").isNotNull()).count()
