@@ -39,7 +39,7 @@ def keyword_hits(
             for c in cols
         ]
     )
-    return df.agg(*aggs).select(F.inline(rows))
+    return spread(df.select(*cols)).agg(*aggs).select(F.inline(rows))
 
 
 def keyword_net_scores(
@@ -54,7 +54,8 @@ def keyword_net_scores(
     Every category appears, with zeros, for every group present in the input.
     """
     counts = hit_count_columns(lexicon, positive, negative)
-    agg = df.groupBy(*by).agg(*counts) if by else df.agg(*counts)
+    texts = spread(df.select(*by, positive, negative))
+    agg = texts.groupBy(*by).agg(*counts) if by else texts.agg(*counts)
     return agg.select(*by, unpivot_hits(lexicon)).withColumn(
         "net_score", F.col("pros_hits") - F.col("cons_hits")
     )

@@ -41,7 +41,10 @@ def test_flagship_plan(spark):
 
 def test_keyword_counts_scan_once(spark):
     plan = plan_of(keyword_net_scores(reviews(spark)))
-    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+    # One aggregation exchange; a round-robin exchange may precede it when the
+    # scan has fewer splits than task slots (the parallelism guard).
+    exchanges = plan.count("Exchange") - plan.count("RoundRobinPartitioning")
+    assert plan.count("FileScan") == 1 and exchanges == 1
     assert not any(node in plan for node in PYTHON_NODES)
 
 
