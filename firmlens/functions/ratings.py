@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from firmlens.functions.text import _col, strip_white_space
 
 # A finite decimal or exponent literal written with ASCII digits.
-NUMBER_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Optional sign followed by ASCII digits.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 
 
 def is_number_literal(c) -> Column:

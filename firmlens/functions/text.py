@@ -14,8 +14,6 @@ WHITE_SPACE_CHARS = "".join(
         0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
     )
 )
-# The same set as a Java regex class.
-WHITE_SPACE = r"\p{IsWhite_Space}"
 
 
 def _col(c) -> Column:
