@@ -115,3 +115,36 @@ def test_inferred_reader(spark):
     write_text(folder, "a.csv", "n,x,s\n1,1.5,a\n2,2,b\n")
     df = csv_source.scan_csv_inferred(spark, folder)
     assert dict(df.dtypes) == {"n": "int", "x": "double", "s": "string"}
+
+
+def test_global_position_matches_sorted_order(spark):
+    from firmlens.operators.ranking import global_position, leaderboard_order
+
+    # Made-up scores with many ties and a null key, spread over 13 partitions.
+    rows = [(f"k{i % 50}" if i % 17 else None, float(i % 7)) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(13)
+    got = [(r.k, r.v, r.position) for r in
+           global_position(df, leaderboard_order("v", "k"), "position").collect()]
+    expected = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert sorted(p for _, _, p in got) == list(range(1, len(rows) + 1))
+    by_position = [(k, v) for k, v, _ in sorted(got, key=lambda x: x[2])]
+    assert by_position == expected
+
+
+def test_spread_leaves_parallel_input_alone(spark):
+    from firmlens.operators.partitioning import spread
+
+    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism + 3)
+    assert spread(many) is many
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_column_type_inference(spark):
+    from firmlens.plans.csv_files import infer_column_types
+
+    df = spark.createDataFrame(
+        [("1", " 2.5", "x", None), ("-3", "4", "5", None)], "a string, b string, c string, d string")
+    out = infer_column_types(df, ["a", "b", "c", "d"])
+    assert dict(out.dtypes) == {"a": "bigint", "b": "double", "c": "string", "d": "bigint"}
+    assert [r.b for r in out.collect()] == [2.5, 4.0]
