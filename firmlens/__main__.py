@@ -11,11 +11,22 @@ import argparse
 import inspect
 import sys
 
-from firmlens.plans import approximate, cleaning, csv_files, keywords, leaderboards, lines, models, profiles
+from firmlens.plans import (
+    approximate,
+    cleaning,
+    csv_files,
+    keywords,
+    leaderboards,
+    lines,
+    models,
+    profiles,
+)
 from firmlens.session import build_session
 from firmlens.streaming import runs as streaming
 
-MODULES = (leaderboards, profiles, keywords, cleaning, lines, csv_files, approximate, models, streaming)
+MODULES = (
+    leaderboards, profiles, keywords, cleaning, lines, csv_files, approximate, models, streaming,
+)
 
 
 def jobs() -> dict:

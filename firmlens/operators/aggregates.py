@@ -71,6 +71,8 @@ def filter_complete(df: DataFrame, cols) -> DataFrame:
     return df.filter(cond)
 
 
-def having_min_count(df: DataFrame, min_count: int = 1000, count: str = "review_count") -> DataFrame:
+def having_min_count(
+    df: DataFrame, min_count: int = 1000, count: str = "review_count"
+) -> DataFrame:
     """Keep groups with at least ``min_count`` rows (applied after aggregation)."""
     return df.filter(F.col(count) >= min_count)

@@ -130,5 +130,5 @@ def term_net_scores(df: DataFrame, positive: str = "pros", negative: str = "cons
 
 
 def filter_regex(df: DataFrame, column: str, pattern: str) -> DataFrame:
-    """Rows whose text contains a match of the pattern anywhere (case-sensitive); null never matches."""
+    """Rows whose text matches the pattern anywhere (case-sensitive); null never matches."""
     return df.filter(F.col(column).rlike(pattern))

@@ -51,7 +51,8 @@ def infer_column_types(records: DataFrame, columns) -> DataFrame:
     aggs = []
     for c in columns:
         present = F.col(c).isNotNull()
-        aggs.append(F.count_if(present & ~strip_white_space(c).rlike(INTEGER_LITERAL)).alias(f"{c}__i"))
+        not_int = present & ~strip_white_space(c).rlike(INTEGER_LITERAL)
+        aggs.append(F.count_if(not_int).alias(f"{c}__i"))
         aggs.append(F.count_if(present & ~is_number_literal(c)).alias(f"{c}__d"))
     counts = records.agg(*aggs).first()
     out = []
@@ -85,7 +86,11 @@ def export_roundtrip(reviews: DataFrame, path: str, mode: str = "errorifexists")
 
 
 def load_table(
-    spark: SparkSession, rows: DataFrame, table: str, schema: T.StructType, location: str | None = None
+    spark: SparkSession,
+    rows: DataFrame,
+    table: str,
+    schema: T.StructType,
+    location: str | None = None,
 ) -> DataFrame:
     """Create a typed Parquet table if absent and append rows to it by position."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -165,6 +170,7 @@ def run_load_people_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     location = work_dir(spark, "load_people_table")
     table = "people_" + location.rsplit("/", 1)[-1][:12]
-    return load_table(spark, people_rows(load_people(spark, data_dir)), table, PEOPLE_SCHEMA, location)
+    rows = people_rows(load_people(spark, data_dir))
+    return load_table(spark, rows, table, PEOPLE_SCHEMA, location)
 
 

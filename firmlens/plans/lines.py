@@ -30,7 +30,10 @@ def top_weighted_from_lines(
     board = (
         parse_scored_lines(lines, layout, multipliers)
         .groupBy("firm")
-        .agg(F.count(F.lit(1)).alias("review_count"), F.avg("weighted_score").alias("weighted_rating"))
+        .agg(
+            F.count(F.lit(1)).alias("review_count"),
+            F.avg("weighted_score").alias("weighted_rating"),
+        )
         .filter(F.col("review_count") >= min_count)
     )
     return top_k(board, "weighted_rating", "firm", k)

@@ -82,7 +82,9 @@ def fit_category_multipliers(reviews: DataFrame, target: str = "overall_rating")
 
 def _text_stages() -> list:
     return [
-        RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}]+", toLowercase=True),
+        RegexTokenizer(
+            inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}]+", toLowercase=True
+        ),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=TEXT_FEATURES),
         IDF(inputCol="_tf", outputCol="_text_features", minDocFreq=2),
     ]
@@ -193,7 +195,8 @@ def firm_profile_clusters(
         )
     imputer = Imputer(inputCols=[f"avg_{c}" for c in cats], outputCols=[f"_i_{c}" for c in cats])
     assembler = VectorAssembler(inputCols=[f"_i_{c}" for c in cats], outputCol="_features")
-    km = KMeans(featuresCol="_features", predictionCol="cluster", k=max(2, min(k, firms)), seed=SEED)
+    clusters = max(2, min(k, firms))
+    km = KMeans(featuresCol="_features", predictionCol="cluster", k=clusters, seed=SEED)
     model = Pipeline(stages=[imputer, assembler, km]).fit(profiles)
     return model.transform(profiles).select(
         *[F.col(c).cast(T.IntegerType()) if c == "cluster" else F.col(c) for c in columns]

@@ -98,7 +98,8 @@ def csv_to_parquet(
     Cleaned exports have no line breaks inside fields, so by default the files
     are read line by line, which lets Spark split large files across tasks.
     """
-    scan_csv_typed(spark, src, schema, header=header, multiline=multiline).write.mode(mode).parquet(dst)
+    rows = scan_csv_typed(spark, src, schema, header=header, multiline=multiline)
+    rows.write.mode(mode).parquet(dst)
     return spark.read.parquet(dst)
 
 

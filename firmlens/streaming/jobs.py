@@ -90,7 +90,9 @@ def last_snapshot(spark: SparkSession, sink: str) -> int | None:
     return _read_or_empty(spark, f"{sink}/_manifest", MANIFEST_SCHEMA).agg(F.max("upto")).first()[0]
 
 
-def read_latest(spark: SparkSession, sink: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+def read_latest(
+    spark: SparkSession, sink: str, keys: Sequence[str], schema: T.StructType
+) -> DataFrame:
     """Current value of every key: its row from the latest batch that changed it.
 
     Reading starts from the latest committed snapshot and adds only the batch
@@ -158,7 +160,9 @@ def stream_clean_exports(
     rows.
     """
     raw = read_stream(spark, source, RAW_REVIEW_SCHEMA, max_files_per_trigger)
-    writer = clean_reviews(raw).writeStream.format("parquet").option("path", output).outputMode("append")
+    writer = (
+        clean_reviews(raw).writeStream.format("parquet").option("path", output).outputMode("append")
+    )
     _run_to_end(writer, checkpoint)
     return spark.read.schema(REVIEW_SCHEMA).parquet(output)
 
@@ -229,7 +233,9 @@ def stream_monthly_review_counts(
         "firm",
         "month",
         "reviews",
-        F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("avg_overall_rating"),
+        F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias(
+            "avg_overall_rating"
+        ),
     )
 
 
