@@ -16,7 +16,7 @@ from firmlens.operators.csv_records import (
 )
 from firmlens.schema import CANONICAL_COLUMNS, PEOPLE_SCHEMA, REVIEW_SCHEMA
 from firmlens.session import work_dir
-from firmlens.sources.csv import write_csv
+from firmlens.sources.csv import scan_csv_typed, write_csv
 from firmlens.sources.tables import export_lines, load_people, review_store
 
 LINE_KEYS = T.StructType(
@@ -92,17 +92,42 @@ def load_table(
     schema: T.StructType,
     location: str | None = None,
 ) -> DataFrame:
-    """Create a typed Parquet table if absent and append rows to it by position."""
+    """Create a typed Parquet table if absent and append rows to it by position.
+
+    Values that do not fit a column's type become null (``try_cast``), so one
+    bad field does not fail the load.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{where}")
     typed = rows.select(
-        *[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(rows.columns, schema.fields)]
+        *[
+            F.col(f"`{c}`").try_cast(f.dataType).alias(f.name)
+            for c, f in zip(rows.columns, schema.fields)
+        ]
     )
     typed.write.insertInto(table)
     return spark.table(table)
 
 
+def load_csv_table(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    schema: T.StructType,
+    header: bool = True,
+    location: str | None = None,
+) -> DataFrame:
+    """Append CSV files to a typed table by position (creating it if absent), for SQL.
+
+    The files are read as strings (a header line, if any, is skipped, not used
+    for names) and bound to the table's columns in order.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    rows = scan_csv_typed(spark, path, as_text, header=header, null_token="")
+    return load_table(spark, rows, table, schema, location)
+
+
 def people_rows(people: DataFrame) -> DataFrame:
     """Exported person rows in target order, age parsed as a 32-bit int where valid."""
     return people.select(

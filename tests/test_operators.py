@@ -148,3 +148,26 @@ def test_column_type_inference(spark):
     out = infer_column_types(df, ["a", "b", "c", "d"])
     assert dict(out.dtypes) == {"a": "bigint", "b": "double", "c": "string", "d": "bigint"}
     assert [r.b for r in out.collect()] == [2.5, 4.0]
+
+
+def test_csv_files_load_into_a_typed_table_by_position(spark):
+    from pyspark.sql import types as T
+
+    from firmlens.plans.csv_files import load_csv_table
+
+    folder = work_dir(spark, "users-csv")
+    # Made-up people; the header names differ from the table's on purpose.
+    write_text(folder, "users.csv", "uid,fn,ln,mail,years,town\n"
+               "1,Ann,O'Neil,ann@x.example,34,Lund\n2,Bo,Li,,forty,\n")
+    schema = T.StructType([
+        T.StructField("id", T.IntegerType()), T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()), T.StructField("email", T.StringType()),
+        T.StructField("age", T.IntegerType()), T.StructField("city", T.StringType()),
+    ])
+    table = "users_" + folder.rsplit("/", 1)[-1][:8]
+    load_csv_table(spark, folder, table, schema, location=f"{folder}-table")
+    got = load_csv_table(spark, folder, table, schema, location=f"{folder}-table")
+    rows = sorted(tuple(r) for r in got.collect())
+    assert rows == [(1, "Ann", "O'Neil", "ann@x.example", 34, "Lund")] * 2 + [
+        (2, "Bo", "Li", None, None, None)] * 2
+    assert spark.sql(f"SELECT count(*) FROM {table} WHERE age > 30").first()[0] == 2
