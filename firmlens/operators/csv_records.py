@@ -60,9 +60,10 @@ def parse_typed_lines(
 ) -> DataFrame:
     """Bind each non-blank line's fields by position to ``columns``.
 
-    Empty and ``NULL`` fields are null, extra fields are discarded, missing
-    trailing fields are null; rating columns become doubles only for finite
-    number literals, other fields stay verbatim strings.
+    Fields that are empty or exactly ``NULL`` after unquoting are null, extra
+    fields are discarded, missing trailing fields are null; rating columns
+    become doubles only for finite number literals, other fields stay
+    verbatim strings.
     """
     text = remove_trailing_cr("line")
     parsed = lines.select("file_name", "line_no", text.alias("_t")).filter(
@@ -70,7 +71,9 @@ def parse_typed_lines(
     ).select("file_name", "line_no", raw_fields(F.col("_t")).alias("_f"))
     out = []
     for i, name in enumerate(columns):
-        v = field_value(F.get("_f", i), ("", "NULL"))
+        # Empty and NULL mean missing whether or not the field was quoted.
+        unquoted = field_value(F.get("_f", i), ())
+        v = F.when(~unquoted.isin("", "NULL"), unquoted)
         out.append((parse_rating(v) if name in rating_columns else v).alias(name))
     return parsed.select("file_name", "line_no", *out)
 

@@ -73,9 +73,10 @@ def test_assemble_counts_blank_lines_out(spark):
 
 def test_typed_lines_bind_by_position(spark):
     line = 'Firm,2020-01-01,Job,Cur,NULL,4.0,NULL,nan,3.0,inf,2.0,1.0,v,o,x,"say ""hi""",p,c,extra'
-    df = lines_df(spark, {"e/clean-1.csv": [line, "", "Only,2020-01-02\r"]})
+    df = lines_df(spark, {"e/clean-1.csv": [line, "", "Only,2020-01-02\r", 'Q,"NULL",""']})
     rows = parse_typed_lines(df).orderBy("line_no").collect()
-    assert len(rows) == 2
+    assert len(rows) == 3
+    assert rows[2].date_review is None and rows[2].job_title is None
     r = rows[0]
     assert r.location is None and r.overall_rating == 4.0 and r.work_life_balance is None
     assert r.culture_values is None and r.diversity_inclusion == 3.0 and r.career_opp is None
