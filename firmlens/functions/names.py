@@ -36,9 +36,11 @@ def spelling_key(s: str | None) -> str | None:
 
 @F.pandas_udf(T.StringType())
 def collation_key(names: pd.Series) -> pd.Series:
+    """Vectorised fold_case_accents over a column of names."""
     return names.map(fold_case_accents, na_action="ignore")
 
 
 @F.pandas_udf(T.StringType())
 def variant_key(names: pd.Series) -> pd.Series:
+    """Vectorised spelling_key over a column of names."""
     return names.map(spelling_key, na_action="ignore")

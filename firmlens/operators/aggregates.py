@@ -12,6 +12,7 @@ from firmlens.functions.scoring import complete, weighted_score
 
 
 def count_rows(df: DataFrame, name: str = "review_count") -> DataFrame:
+    """Global row count as a one-row DataFrame."""
     return df.agg(F.count(F.lit(1)).alias(name))
 
 

@@ -35,6 +35,7 @@ def split_fields(c="line", sep: str = ",") -> Column:
 
 
 def scan_delimited_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """(file_name, line_no, fields): each line split at every separator, quotes ignored."""
     return lines.select("file_name", "line_no", split_fields("line", sep).alias("fields"))
 
 
@@ -60,6 +61,7 @@ def drop_header_matches(lines: DataFrame) -> DataFrame:
 
 
 def scored_fields(fields: Column, positions: Sequence[int]) -> dict[str, Column]:
+    """The five scored ratings parsed from their field positions."""
     return {name: parse_rating(F.get(fields, p)) for name, p in zip(SCORED_COLUMNS, positions)}
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame over all task slots when it has fewer partitions than slots."""
     if df.isStreaming:
         # Micro-batches are partitioned by the stream source; nothing to do here.
         return df

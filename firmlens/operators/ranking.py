@@ -17,6 +17,7 @@ def leaderboard_order(by: str, key: str | Sequence[str]) -> list[Column]:
 
 
 def sort_desc(df: DataFrame, by: str, key: str | Sequence[str]) -> DataFrame:
+    """Full sort by the metric, descending, ties by key ascending with nulls last."""
     return df.orderBy(*leaderboard_order(by, key))
 
 

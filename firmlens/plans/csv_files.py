@@ -27,10 +27,12 @@ TYPED_LINES_SCHEMA = T.StructType(LINE_KEYS.fields + REVIEW_SCHEMA.fields)
 
 
 def clean_export_lines(lines: DataFrame) -> DataFrame:
+    """Lines of the cleaned headerless export files."""
     return lines.filter(file_kind("clean"))
 
 
 def raw_export_lines(lines: DataFrame) -> DataFrame:
+    """Lines of the raw export files that start with a header."""
     return lines.filter(file_kind("raw"))
 
 

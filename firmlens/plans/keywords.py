@@ -49,6 +49,7 @@ def keyword_scores_by_firm(reviews: DataFrame) -> DataFrame:
 def reviews_matching_pattern(
     reviews: DataFrame, column: str = "pros", pattern: str = DEFAULT_PATTERN
 ) -> DataFrame:
+    """Reviews whose text in ``column`` matches ``pattern`` anywhere (case-sensitive)."""
     return filter_regex(reviews.select(*CANONICAL_COLUMNS), column, pattern)
 
 

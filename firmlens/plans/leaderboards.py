@@ -109,6 +109,7 @@ def most_reviewed_weighted(
 
 
 def review_count(reviews: DataFrame) -> DataFrame:
+    """Number of rows, repeated rows and rows with nulls included."""
     return reviews.agg(F.count(F.lit(1)).alias("review_count"))
 
 

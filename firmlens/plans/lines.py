@@ -52,6 +52,7 @@ def merged_means(lines: DataFrame, layout: str = "canonical") -> DataFrame:
 
 
 def line_rejects_by_reason(lines: DataFrame) -> DataFrame:
+    """Per file and reason (blank, too_few_fields, bad_rating, ok), the number of lines."""
     return classify_lines(lines).groupBy("file_name", "reason").agg(
         F.count(F.lit(1)).alias("lines")
     )

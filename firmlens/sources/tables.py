@@ -8,6 +8,7 @@ from firmlens.schema import LINES_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of ``<name>.parquet`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -17,6 +18,7 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder."""
     return scan_parquet(spark, table_path(data_dir, name))
 
 
@@ -41,4 +43,5 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person export used by the table-load job."""
     return read_table(spark, data_dir, "load_people")
