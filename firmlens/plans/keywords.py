@@ -233,3 +233,28 @@ KEYWORD_NET_SCORES_BY_STATUS_SQL = _net_scores_sql(
     " FROM review_store))",
     ("status",),
 )
+
+# Cleaning only matters to the substring tests through its character changes:
+# tab, LF and CR become spaces, commas and apostrophes are deleted.
+_CLEANED_EXPORT = (
+    "(SELECT translate(pros, chr(9) || chr(10) || chr(13) || ',' || chr(39), '   ') AS pros,"
+    " translate(cons, chr(9) || chr(10) || chr(13) || ',' || chr(39), '   ') AS cons"
+    " FROM {table})"
+)
+
+KEYWORD_NET_SCORES_PER_SOURCE_SQL = (
+    "SELECT 'export' AS source, * FROM ("
+    + _net_scores_sql("pros", "cons", _CLEANED_EXPORT.format(table="review_export"))
+    + ") UNION ALL SELECT 'listing' AS source, * FROM ("
+    + _net_scores_sql("pros", "cons", _CLEANED_EXPORT.format(table="listing_reviews"))
+    + ")"
+)
+
+DERIVE_CATEGORY_WEIGHTS_SQL = f"""
+WITH per_source AS ({KEYWORD_NET_SCORES_PER_SOURCE_SQL}),
+totals AS (SELECT category, sum(net_score)::BIGINT AS net_score FROM per_source GROUP BY 1)
+SELECT category, net_score,
+       CASE WHEN sum(abs(net_score)) OVER () = 0 THEN 0.0
+            ELSE net_score / sum(abs(net_score)) OVER () END AS weight
+FROM totals
+"""

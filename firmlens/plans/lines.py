@@ -172,3 +172,29 @@ LEFT JOIN (SELECT file_name, line AS first FROM export_lines WHERE line_no = 1)
   ON l.file_name = h.file_name
 WHERE h.first IS NULL OR l.line <> h.first
 """
+
+SCAN_DELIMITED_LINES_SQL = """
+SELECT file_name, line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS fields
+FROM export_lines
+"""
+
+_OK_FIELDS = " AND ".join(
+    f"regexp_matches(regexp_replace(f[{p + 1}], '^{_WS}+|{_WS}+$', '', 'g'), {_NUM})"
+    f" AND isfinite(TRY_CAST(regexp_replace(f[{p + 1}], '^{_WS}+|{_WS}+$', '', 'g') AS DOUBLE))"
+    for p in (6, 7, 9, 10, 11)
+)
+
+LINE_REJECTS_BY_REASON_SQL = f"""
+WITH s AS (
+  SELECT file_name, regexp_replace(line, '\\r$', '') AS t,
+         string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM export_lines
+)
+SELECT file_name,
+       CASE WHEN t = '' THEN 'blank'
+            WHEN len(f) < 12 THEN 'too_few_fields'
+            WHEN {_OK_FIELDS} THEN 'ok'
+            ELSE 'bad_rating' END AS reason,
+       count(*)::BIGINT AS lines
+FROM s GROUP BY 1, 2
+"""

@@ -51,6 +51,12 @@ CASES = [
     ("merge_partial_means", lines.run_merge_partial_means, lines.MERGE_PARTIAL_MEANS_SQL),
     ("skip_first_line", lines.run_skip_first_line, lines.SKIP_FIRST_LINE_SQL),
     ("drop_header_matches", lines.run_drop_header_matches, lines.DROP_HEADER_MATCHES_SQL),
+    ("scan_delimited_lines", lines.run_scan_delimited_lines, lines.SCAN_DELIMITED_LINES_SQL),
+    ("line_rejects_by_reason", lines.run_line_rejects_by_reason, lines.LINE_REJECTS_BY_REASON_SQL),
+    ("keyword_net_scores_per_source", keywords.run_keyword_net_scores_per_source,
+     keywords.KEYWORD_NET_SCORES_PER_SOURCE_SQL),
+    ("derive_category_weights", keywords.run_derive_category_weights,
+     keywords.DERIVE_CATEGORY_WEIGHTS_SQL),
 ]
 
 
