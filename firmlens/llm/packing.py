@@ -16,11 +16,11 @@ across windows and partitions without a sequential pass.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ WINDOW = 2048
 PACKET = 512
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 
 def tokenizer_path() -> str:
@@ -42,28 +42,45 @@ def tokenizer_path() -> str:
 
 @cache
 def _tokenizer(vocabulary: str):
+    """The tokenizer, and the ids of the words met so far in this Python process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     return Tokenizer.from_str(vocabulary), {}
 
 
+def _words(text: str) -> list[bytes]:
+    """A text's words; A-Z are lower-cased here, as the vocabulary does, to meet fewer words.
+
+    The names of special tokens are only special as they are spelt, so texts
+    that may hold one stay as they are.
+    """
+    raw = text.encode("utf-8", "replace")
+    return (raw if b"<|" in raw else raw.lower()).split()
+
+
 def _encode(texts: pd.Series, vocabulary: str, end_id: int) -> list[bytes]:
     """Each text's ids and the end id, as little-endian unsigned 32-bit integers.
 
     The vocabulary drops white space and never joins across it, so a text's ids
-    are those of its words in turn; each distinct word is encoded once.
+    are those of its words in turn; each distinct word is encoded once. Nor does
+    it join a letter or digit and the mark after it, so "word," is "word" and ",".
     """
     tokenizer, known = _tokenizer(vocabulary)
-    split = [t.split() for t in texts]
-    fresh = list(set(chain.from_iterable(split)).difference(known))
-    if len(known) + len(fresh) > CACHED_WORDS:
+    split = [_words(t) for t in texts]
+    if len(known) > CACHED_WORDS:
         known.clear()
-        fresh = list(set(chain.from_iterable(split)))
-    encoded = tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(fresh, encoded))
-    end = np.array([end_id], "<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) + end for words in split]
+    fresh = set(chain.from_iterable(split)).difference(known)
+    marked = [w for w in fresh if w.endswith((b",", b".")) and w[-2:-1].isalnum()]
+    fresh.difference_update(marked)
+    fresh.update(w[:-1] for w in marked)
+    fresh.update((b",", b"."))
+    plain = list(fresh.difference(known))
+    encoded = tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
+    known.update((w, array("I", e.ids).tobytes()) for w, e in zip(plain, encoded))
+    known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in marked])
+    end = array("I", [end_id]).tobytes()
+    return [b"".join([known[w] for w in words]) + end for words in split]
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
