@@ -2,24 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.functions.ratings import present_value
-from firmlens.functions.scoring import complete, weighted_score
-
-
-def count_rows(df: DataFrame, name: str = "review_count") -> DataFrame:
-    """Global row count as a one-row DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
-def group_count(df: DataFrame, key: str | Sequence[str], name: str = "review_count") -> DataFrame:
-    """Rows per key; a null key is its own group."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
 def mean_present(c: str) -> Column:
@@ -27,20 +13,6 @@ def mean_present(c: str) -> Column:
     return F.avg(present_value(c))
 
 
-def weighted_summary(
-    multipliers: Mapping[str, float] | None = None,
-    count_name: str = "complete_reviews",
-    mean_name: str = "weighted_rating",
-) -> list[Column]:
-    """Count of complete rows and the mean weighted score over them."""
-    cols = tuple(multipliers) if multipliers else None
-    done = complete(cols) if cols else complete()
-    return [
-        F.count_if(done).alias(count_name),
-        F.avg(weighted_score(multipliers)).alias(mean_name),
-    ]
-
-
 def merge_partial_means(
     partials: DataFrame, key: str, count: str = "n", total: str = "total",
     count_name: str = "review_count", mean_name: str = "weighted_rating",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from firmlens.functions.dates import iso_date
 from firmlens.functions.ratings import parse_rating
 from firmlens.functions.text import _col, clean_text, strip_white_space
-from firmlens.operators.partitioning import spread
 from firmlens.schema import (
     CANONICAL_COLUMNS,
     LISTING_RENAMES,
@@ -42,7 +41,7 @@ def clean_reviews(df: DataFrame) -> DataFrame:
     stripped; ratings become doubles only for finite ASCII number literals;
     answer codes are copied unchanged. Every row is kept.
     """
-    return spread(df).select(*[clean_column(c) for c in CANONICAL_COLUMNS])
+    return df.select(*[clean_column(c) for c in CANONICAL_COLUMNS])
 
 
 def extract_company(c, strict: bool = True) -> Column:
@@ -99,7 +98,7 @@ def align_listing(df: DataFrame, strict: bool = True) -> DataFrame:
     renamed = [
         F.col(f"`{src}`").alias(dst) for src, dst in LISTING_RENAMES.items() if src in df.columns
     ]
-    projected = spread(df).select(firm, *renamed)
+    projected = df.select(firm, *renamed)
     return clean_reviews(conform_columns(projected))
 
 
@@ -117,7 +116,7 @@ def _validated(raw: DataFrame, firm_reason: str, date: Column, date_ok: Column)
     columns, so every rating is parsed once.
     """
     trimmed = {c: f"_text_{c}" for c in RATING_COLUMNS}
-    staged = spread(raw).select(
+    staged = raw.select(
         *[clean_column(c) for c in CANONICAL_COLUMNS],
         *[strip_white_space(c).alias(t) for c, t in trimmed.items()],
     )

@@ -1,8 +1,8 @@
 """Standard CSV parsing of export files held as (file_name, line_no, line) rows.
 
 Rules: comma separator, double-quote quoting, a doubled quote inside quotes is
-one quote, quoted fields may hold commas and line breaks. Fields are cut by
-one JVM regular expression, so parsing stays inside whole-stage codegen.
+one quote, quoted fields may hold commas and line breaks. Spark's own CSV
+parser (``from_csv``) reads the fields of each record.
 
 Records that span lines are assembled without reading a file in one task: a
 line continues the previous record exactly when an odd number of quote
@@ -25,24 +25,27 @@ from firmlens.operators.sequences import running_sums
 from firmlens.schema import CANONICAL_COLUMNS, LEGACY_COLUMNS, LEGACY_RATING_COLUMNS, RATING_COLUMNS
 from firmlens.session import cut_lineage
 
-# One field: a quoted run (doubled quotes allowed inside) or an unquoted run without commas.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# Options under which an unquoted empty field is null and a quoted one is ''.
+_CSV = {"quote": '"', "escape": '"', "nullValue": "\u0001", "emptyValue": ""}
 
+# One field of a record that has a comma put before it.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
-def raw_fields(text: Column) -> Column:
-    """Array of raw fields (quotes still on) of one CSV record."""
-    return F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+# Columns a header may have; fields beyond are not read.
+MAX_FIELDS = 64
 
 
-def field_value(raw: Column, null_tokens: Sequence[str] = ("",)) -> Column:
-    """Unquote one raw field; unquoted values listed in ``null_tokens`` become null.
+def csv_fields(text: Column, count: int) -> Column:
+    """The first ``count`` fields of one CSV record as an array; fields it lacks are null."""
+    schema = ", ".join(f"f{i} string" for i in range(count))
+    row = F.from_csv(text, F.lit(schema), _CSV)
+    # A lambda over a one-element array binds the parsed record, so it is parsed once.
+    return F.transform(F.array(row), lambda r: F.array(*[r[f"f{i}"] for i in range(count)]))[0]
 
-    A quoted empty field is '' (only unquoted fields are compared to the tokens).
-    """
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.replace(F.substring(raw, 2, F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    is_null = raw.isNull() | raw.isin(*null_tokens) if null_tokens else raw.isNull()
-    return F.when(quoted, inner).when(~is_null, raw)
+
+def field_count(text: Column) -> Column:
+    """Number of fields of one CSV record."""
+    return F.regexp_count(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN))
 
 
 def file_kind(kind: str) -> Column:
@@ -68,12 +71,12 @@ def parse_typed_lines(
     text = remove_trailing_cr("line")
     parsed = lines.select("file_name", "line_no", text.alias("_t")).filter(
         F.col("_t") != ""
-    ).select("file_name", "line_no", raw_fields(F.col("_t")).alias("_f"))
+    ).select("file_name", "line_no", csv_fields(F.col("_t"), len(columns)).alias("_f"))
     out = []
     for i, name in enumerate(columns):
         # Empty and NULL mean missing whether or not the field was quoted.
-        unquoted = field_value(F.get("_f", i), ())
-        v = F.when(~unquoted.isin("", "NULL"), unquoted)
+        field = F.get("_f", i)
+        v = F.when(~field.isin("", "NULL"), field)
         out.append((parse_rating(v) if name in rating_columns else v).alias(name))
     return parsed.select("file_name", "line_no", *out)
 
@@ -129,19 +132,24 @@ def parse_header_records(lines: DataFrame, skip_long: bool = False) -> DataFrame
     records = cut_lineage(
         assemble_records(lines)
         .filter(F.col("text") != "")
-        .select("file_name", "nonblank_seq", raw_fields(F.col("text")).alias("_f"))
+        .select(
+            "file_name",
+            "nonblank_seq",
+            csv_fields(F.col("text"), MAX_FIELDS).alias("_f"),
+            field_count(F.col("text")).alias("_n"),
+        )
     )
     headers = records.filter(F.col("nonblank_seq") == 1).select(
-        "file_name", F.transform("_f", lambda r: field_value(r)).alias("_h")
+        "file_name", F.col("_f").alias("_h"), F.col("_n").alias("_width")
     )
     body = records.filter(F.col("nonblank_seq") > 1).join(headers, "file_name")
     if skip_long:
-        body = body.filter(F.size("_f") <= F.size("_h"))
+        body = body.filter(F.col("_n") <= F.col("_width"))
     cols = []
     for name in CANONICAL_COLUMNS:
         idx = F.array_position("_h", name)
         cols.append(
-            F.when(idx > 0, field_value(F.get("_f", (idx - 1).cast("int")))).alias(name)
+            F.when(idx > 0, F.get("_f", (idx - 1).cast("int"))).alias(name)
         )
     return body.select(
         "file_name", (F.col("nonblank_seq") - 1).cast("bigint").alias("record_no"), *cols

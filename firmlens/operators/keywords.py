@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.keywords import LEXICON, hit_count_columns, mentions, unpivot_hits
-from firmlens.operators.partitioning import spread
 
 
 def keyword_hits(
@@ -39,7 +38,7 @@ def keyword_hits(
             for c in cols
         ]
     )
-    return spread(df.select(*cols)).agg(*aggs).select(F.inline(rows))
+    return df.select(*cols).agg(*aggs).select(F.inline(rows))
 
 
 def keyword_net_scores(
@@ -54,7 +53,7 @@ def keyword_net_scores(
     Every category appears, with zeros, for every group present in the input.
     """
     counts = hit_count_columns(lexicon, positive, negative)
-    texts = spread(df.select(*by, positive, negative))
+    texts = df.select(*by, positive, negative)
     agg = texts.groupBy(*by).agg(*counts) if by else texts.agg(*counts)
     return agg.select(*by, unpivot_hits(lexicon)).withColumn(
         "net_score", F.col("pros_hits") - F.col("cons_hits")
@@ -118,7 +117,7 @@ def term_net_scores(df: DataFrame, positive: str = "pros", negative: str = "cons
         return F.transform(words(c), lambda w: F.struct(w.alias("word"), F.lit(side).alias("side")))
 
     return (
-        spread(df.select(positive, negative))
+        df.select(positive, negative)
         .select(F.inline(F.concat(tagged(positive, 1), tagged(negative, 2))))
         .groupBy("word")
         .agg(

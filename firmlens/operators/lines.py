@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from firmlens.functions.ratings import parse_rating
 from firmlens.functions.scoring import PUBLISHED_MULTIPLIERS, score_terms_from
 from firmlens.functions.text import remove_trailing_cr
-from firmlens.operators.partitioning import spread
 from firmlens.schema import SCORED_COLUMNS
 
 # Field positions of the five scored ratings, and the minimum field count, per layout.
@@ -83,7 +82,7 @@ def parse_scored_lines(
     spec = LAYOUTS[layout]
     m = dict(multipliers or PUBLISHED_MULTIPLIERS)
     fields = F.col("_f")
-    split = spread(lines).select("file_name", "line_no", split_fields("line").alias("_f"))
+    split = lines.select("file_name", "line_no", split_fields("line").alias("_f"))
     parsed = split.select(
         "file_name",
         "line_no",

@@ -16,11 +16,6 @@ def leaderboard_order(by: str, key: str | Sequence[str]) -> list[Column]:
     return [F.col(by).desc()] + [F.col(k).asc_nulls_last() for k in keys]
 
 
-def sort_desc(df: DataFrame, by: str, key: str | Sequence[str]) -> DataFrame:
-    """Full sort by the metric, descending, ties by key ascending with nulls last."""
-    return df.orderBy(*leaderboard_order(by, key))
-
-
 def top_k(df: DataFrame, by: str, key: str | Sequence[str], k: int = 10) -> DataFrame:
     """The k rows with the highest metric. Planned as TakeOrderedAndProject:
     each task keeps only its own k best rows, so no full sort is shuffled."""

@@ -140,8 +140,9 @@ def run_validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_raw_export(spark, table_path(data_dir, "review_export"))
     out = work_dir(spark, "validate_reviews")
-    write_validated(validate_reviews(raw), out, "overwrite")
-    back = spark.read.parquet(out)
+    checked = validate_reviews(raw)
+    write_validated(checked, out, "overwrite")
+    back = spark.read.schema(checked.schema).parquet(out)
     return back.select(*CANONICAL_COLUMNS, "status", "reason")
 
 
@@ -151,8 +152,9 @@ def run_validate_listing_reviews(spark: SparkSession, data_dir: str) -> DataFram
     Reads the source-2 export of ``data_dir``.
     """
     out = work_dir(spark, "validate_listing_reviews")
-    write_validated(validate_listing(listing_reviews(spark, data_dir)), out, "overwrite")
-    back = spark.read.parquet(out)
+    checked = validate_listing(listing_reviews(spark, data_dir))
+    write_validated(checked, out, "overwrite")
+    back = spark.read.schema(checked.schema).parquet(out)
     return back.select(*CANONICAL_COLUMNS, "status", "reason")
 
 

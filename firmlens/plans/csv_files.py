@@ -53,9 +53,12 @@ def infer_column_types(records: DataFrame, columns) -> DataFrame:
     aggs = []
     for c in columns:
         present = F.col(c).isNotNull()
-        not_int = present & ~strip_white_space(c).rlike(INTEGER_LITERAL)
+        text = strip_white_space(c)
+        # An integer that does not fit a bigint keeps its column as text.
+        too_long = text.rlike(INTEGER_LITERAL) & text.try_cast("bigint").isNull()
+        not_int = present & (~text.rlike(INTEGER_LITERAL) | too_long)
         aggs.append(F.count_if(not_int).alias(f"{c}__i"))
-        aggs.append(F.count_if(present & ~is_number_literal(c)).alias(f"{c}__d"))
+        aggs.append(F.count_if(present & (~is_number_literal(c) | too_long)).alias(f"{c}__d"))
     counts = records.agg(*aggs).first()
     out = []
     for c in columns:

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from firmlens.functions.ratings import present, present_value
 from firmlens.plans.profiles import firm_rating_profile
 from firmlens.schema import SCORED_COLUMNS
+from firmlens.session import cut_lineage
 from firmlens.sources.tables import review_store
 
 TEXT_FEATURES = 1 << 14
@@ -86,7 +87,7 @@ def _text_stages() -> list:
             inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}]+", toLowercase=True
         ),
         HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=TEXT_FEATURES),
-        IDF(inputCol="_tf", outputCol="_text_features", minDocFreq=2),
+        IDF(inputCol="_tf", outputCol="_text_features"),
     ]
 
 
@@ -103,10 +104,13 @@ def predict_recommend(reviews: DataFrame, test_fraction: float = 0.2) -> DataFra
     (``in_training`` is false for those, and for reviews without a code).
     """
     ratings = ["overall_rating", *SCORED_COLUMNS, "diversity_inclusion"]
+    # Drawn by content, so that copies of a review fall on the same side.
+    content = F.xxhash64(F.lit(SEED), *[F.col(c) for c in reviews.columns])
+    draw = F.pmod(content, F.lit(1_000_000)) >= test_fraction * 1_000_000
     base = _with_text(reviews).select(
         "*",
         *[present_value(c).alias(f"_r_{c}") for c in ratings],
-        (F.rand(SEED) >= test_fraction).alias("_train_draw"),
+        draw.alias("_train_draw"),
     )
     imputer = Imputer(
         inputCols=[f"_r_{c}" for c in ratings], outputCols=[f"_i_{c}" for c in ratings]
@@ -173,30 +177,32 @@ def rating_from_text(reviews: DataFrame) -> DataFrame:
     )
 
 
-def firm_profile_clusters(
-    reviews: DataFrame, k: int = 4, min_reviews: int = 20
-) -> DataFrame:
-    """K-means clusters of firms by their mean rating per category.
+def firm_profile_clusters(reviews: DataFrame, k: int = 4) -> DataFrame:
+    """K-means clusters of all firms by their mean rating per category.
 
-    Firms with fewer than ``min_reviews`` reviews are left out (their means are
-    too noisy to place); missing category means are imputed with the mean over
-    firms.
+    Firms weigh by their reviews when the centres are fitted, so the noisy
+    means of small firms do not shape them; then every firm is assigned.
+    Missing category means are imputed with the mean over firms, and a category
+    that no review rates is left out.
     """
     cats = ["overall_rating", *SCORED_COLUMNS, "diversity_inclusion"]
-    profiles = firm_rating_profile(reviews).filter(F.col("reviews") >= min_reviews)
+    # The count, the fit and the result all read the profile.
+    profiles = cut_lineage(firm_rating_profile(reviews))
     columns = ["firm", "reviews", "cluster", *[f"avg_{c}" for c in cats]]
-    # One row per qualifying firm: counting them is a small aggregate.
-    firms = profiles.count()
-    if firms < 2:
-        # Zero or one firm: nothing to separate, a lone firm forms cluster 0.
+    rated = profiles.agg(F.count(F.lit(1)), *[F.count(f"avg_{c}") for c in cats]).first()
+    firms, used = rated[0], [c for c, n in zip(cats, rated[1:]) if n]
+    if firms < 2 or not used:
+        # Nothing to separate: all firms form cluster 0.
         return profiles.select(
             "firm", "reviews", F.lit(0).cast(T.IntegerType()).alias("cluster"),
             *[f"avg_{c}" for c in cats],
         )
-    imputer = Imputer(inputCols=[f"avg_{c}" for c in cats], outputCols=[f"_i_{c}" for c in cats])
-    assembler = VectorAssembler(inputCols=[f"_i_{c}" for c in cats], outputCol="_features")
+    imputer = Imputer(inputCols=[f"avg_{c}" for c in used], outputCols=[f"_i_{c}" for c in used])
+    assembler = VectorAssembler(inputCols=[f"_i_{c}" for c in used], outputCol="_features")
     clusters = max(2, min(k, firms))
-    km = KMeans(featuresCol="_features", predictionCol="cluster", k=clusters, seed=SEED)
+    km = KMeans(
+        featuresCol="_features", predictionCol="cluster", k=clusters, seed=SEED, weightCol="reviews"
+    )
     model = Pipeline(stages=[imputer, assembler, km]).fit(profiles)
     return model.transform(profiles).select(
         *[F.col(c).cast(T.IntegerType()) if c == "cluster" else F.col(c) for c in columns]

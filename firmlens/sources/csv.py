@@ -126,7 +126,7 @@ def scan_csv_skip_bad(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     corrupt = F.col("_corrupt_record")
-    unquoted = F.regexp_replace(corrupt, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(corrupt, r'"(?:[^"]++|"")*+"', "")
     fields = F.size(F.split(F.regexp_replace(unquoted, r"[\r\n]+\z", ""), ",", -1))
     keep = corrupt.isNull() | (F.col(f"`{names[-1]}`").isNull() & (fields <= len(names)))
     return df.filter(keep).drop("_corrupt_record")

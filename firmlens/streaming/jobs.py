@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +29,7 @@ from firmlens.functions.scoring import PUBLISHED_MULTIPLIERS, complete, weighted
 from firmlens.operators.cleaning import clean_reviews
 from firmlens.operators.lines import parse_scored_lines
 from firmlens.schema import LINES_SCHEMA, RAW_REVIEW_SCHEMA, REVIEW_SCHEMA
+from firmlens.sources.tables import read_or_empty
 
 
 def read_stream(
@@ -77,17 +77,9 @@ def run_and_read(
 MANIFEST_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        # Nothing has been written there yet.
-        return spark.createDataFrame([], schema)
-
-
 def last_snapshot(spark: SparkSession, sink: str) -> int | None:
     """Batch id covered by the latest committed snapshot (the manifest has one row per snapshot)."""
-    return _read_or_empty(spark, f"{sink}/_manifest", MANIFEST_SCHEMA).agg(F.max("upto")).first()[0]
+    return read_or_empty(spark, f"{sink}/_manifest", MANIFEST_SCHEMA).agg(F.max("upto")).first()[0]
 
 
 def read_latest(
@@ -99,10 +91,10 @@ def read_latest(
     folders after it (the ``batch_id`` filter prunes the older folders).
     """
     log_schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    log = _read_or_empty(spark, sink, log_schema)
+    log = read_or_empty(spark, sink, log_schema)
     upto = last_snapshot(spark, sink)
     if upto is not None:
-        base = _read_or_empty(spark, f"{sink}/_snapshots/upto={upto}", log_schema)
+        base = read_or_empty(spark, f"{sink}/_snapshots/upto={upto}", log_schema)
         log = base.unionByName(log.filter(F.col("batch_id") > upto))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), "batch_id")
@@ -123,7 +115,7 @@ def compact_change_log(
     """
     upto = last_snapshot(spark, sink)
     log_schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    recent = _read_or_empty(spark, sink, log_schema)
+    recent = read_or_empty(spark, sink, log_schema)
     if upto is not None:
         recent = recent.filter(F.col("batch_id") > upto)
     newest = recent.agg(F.max("batch_id"), F.countDistinct("batch_id")).first()

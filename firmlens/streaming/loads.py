@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 from firmlens.operators.csv_records import file_kind, parse_typed_lines
 from firmlens.plans.csv_files import TYPED_LINES_SCHEMA
 from firmlens.session import cut_lineage
+from firmlens.sources.tables import read_or_empty
 
 LEDGER_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType()), T.StructField("run", T.StringType())]
@@ -33,16 +33,9 @@ LEDGER_SCHEMA = T.StructType(
 DATA_SCHEMA = T.StructType(TYPED_LINES_SCHEMA.fields + [T.StructField("run", T.StringType())])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def committed_files(spark: SparkSession, table: str) -> DataFrame:
     """One committed run per loaded file."""
-    ledger = _read_or_empty(spark, f"{table}/ledger", LEDGER_SCHEMA)
+    ledger = read_or_empty(spark, f"{table}/ledger", LEDGER_SCHEMA)
     return ledger.groupBy("file_name").agg(F.min("run").alias("run"))
 
 
@@ -83,7 +76,7 @@ def append_new_files(lines: DataFrame, table: str) -> DataFrame:
 
 def read_loaded_table(spark: SparkSession, table: str) -> DataFrame:
     """Committed rows only: data joined to the ledger on (file_name, run)."""
-    data = _read_or_empty(spark, f"{table}/data", DATA_SCHEMA)
+    data = read_or_empty(spark, f"{table}/data", DATA_SCHEMA)
     return data.join(committed_files(spark, table), ["file_name", "run"], "left_semi").select(
         *TYPED_LINES_SCHEMA.fieldNames()
     )

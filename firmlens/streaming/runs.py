@@ -59,6 +59,15 @@ def run_stream_monthly_review_counts(spark: SparkSession, data_dir: str) -> Data
     return jobs.stream_monthly_review_counts(spark, table_glob(data_dir, "review_store"), out, ck)
 
 
+def run_stream_late_review_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per firm and month: reviews, final once the stream has moved on past the month.
+
+    Reads the review table of ``data_dir``.
+    """
+    out, ck = _dirs(spark, "stream_late_review_window")
+    return jobs.stream_late_review_window(spark, table_glob(data_dir, "review_store"), out, ck)
+
+
 def run_stream_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-firm line scores kept as export files stream in.
 

@@ -104,3 +104,32 @@ def test_csv_export_round_trip(spark):
     assert back.count() == table.count()
     assert back.exceptAll(expected).count() == 0
     assert expected.exceptAll(back).count() == 0
+
+
+def test_fields_agree_with_the_csv_module(spark):
+    import csv
+
+    # Made-up records: empty first field, quoted and unquoted empties, doubled and stray quotes, a very long field.
+    long_text = "a ""b"" ".replace('"', '""') * 20000
+    records = [
+        ",a,b", "a,,b", 'a,"",b', '"x ""y"" z",1,2', '"a,b",c', "only", f'"{long_text}",end', 'A,5" screen,z',
+    ]
+    got = {r.line_no: r for r in parse_typed_lines(lines_df(spark, {"exports/clean-1.csv": records})).collect()}
+    for i, text in enumerate(records, 1):
+        fields = next(csv.reader([text]))
+        for name, value in zip(CANONICAL_COLUMNS[:3], fields):
+            assert got[i][name] == (value or None), (text[:40], name)
+    body = [HEADER, ",a,b", 'x,"",z', f'"{long_text}",end', "s"]
+    rows = parse_header_records(lines_df(spark, {"exports/raw-1.csv": body}), skip_long=True).orderBy("record_no").collect()
+    second = [r[CANONICAL_COLUMNS[1]] for r in rows]
+    assert [r.firm for r in rows] == [None, "x", next(csv.reader([body[3]]))[0], "s"]
+    assert second == ["a", "", "end", None]
+
+
+def test_integers_beyond_a_bigint_stay_text(spark):
+    from firmlens.plans.csv_files import infer_column_types
+
+    df = spark.createDataFrame([("12345678901234567890", "7"), ("1", "8")], "a string, b string")
+    out = infer_column_types(df, ["a", "b"])
+    assert dict(out.dtypes) == {"a": "string", "b": "bigint"}
+    assert {r.a for r in out.collect()} == {"12345678901234567890", "1"}

@@ -59,9 +59,43 @@ def test_rating_from_text_predicts_unrated_rows(spark):
 
 
 def test_profile_clusters(spark):
-    out = models.firm_profile_clusters(reviews(spark), k=3)
+    df = reviews(spark)
+    out = models.firm_profile_clusters(df, k=3)
     assert out.select("cluster").distinct().count() <= 3
-    assert out.filter("reviews < 20").count() == 0
+    # One row per firm, however few reviews it has.
+    assert out.count() == df.select("firm").distinct().count()
+    unrated = df.withColumn("diversity_inclusion", F.lit(None).cast("double"))
+    assert models.firm_profile_clusters(unrated, k=3).count() == out.count()
+
+
+def planted_reviews(spark):
+    # Made-up reviews whose words give away the recommend code and the rating.
+    words = {"v": ("great friendly team", 5.0), "x": ("awful hostile chaos", 1.0), "o": ("fine usual office", 3.0)}
+    rows = []
+    for i in range(600):
+        code = "vxo"[i % 3]
+        text, stars = words[code]
+        rows.append((f"F{i % 7}", f"2020-01-{i % 28 + 1:02d}", f"job {i}", code, stars, text, f"note {i}"))
+    made = spark.createDataFrame(
+        rows, "firm string, date_review string, job_title string, recommend string, "
+        "overall_rating double, pros string, headline string")
+    have = set(made.columns)
+    return made.select(*[
+        F.col(f.name) if f.name in have else F.lit(None if f.name == "cons" else 3.0).cast(f.dataType).alias(f.name)
+        for f in reviews(spark).schema.fields])
+
+
+def test_models_learn_a_planted_signal(spark):
+    df = planted_reviews(spark)
+    out = models.predict_recommend(df.drop("overall_rating").withColumn("overall_rating", F.lit(3.0)))
+    held = out.filter(~F.col("in_training"))
+    n = held.count()
+    assert n > 60 and held.filter("recommend = predicted_recommend").count() >= 0.9 * n
+    hidden = F.when(F.col("job_title").rlike("[05]$"), F.lit(None)).otherwise(F.col("overall_rating"))
+    guessed = models.rating_from_text(df.withColumn("overall_rating", hidden))
+    truth = F.when(F.col("pros").startswith("great"), 5.0).when(F.col("pros").startswith("awful"), 1.0).otherwise(3.0)
+    # Always answering the mean would be off by 1.6 stars.
+    assert guessed.agg(F.sqrt(F.avg((F.col("predicted_rating") - truth) ** 2))).first()[0] < 0.5
 
 
 def test_rating_model_on_held_out_rows(spark):

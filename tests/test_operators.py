@@ -131,15 +131,6 @@ def test_global_position_matches_sorted_order(spark):
     assert by_position == expected
 
 
-def test_spread_leaves_parallel_input_alone(spark):
-    from firmlens.operators.partitioning import spread
-
-    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism + 3)
-    assert spread(many) is many
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 def test_column_type_inference(spark):
     from firmlens.plans.csv_files import infer_column_types
 
