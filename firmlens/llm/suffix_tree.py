@@ -30,7 +30,8 @@ MIN_SHARE = 1e-7  # of all predictions: at most ten million entries of each leng
 MIN_GAIN = 4.0  # bits by which a context must improve on its suffix over the corpus
 FOLDS, HELD_OUT = 5, 1
 END = 0  # stands for the end of a text among word hashes
-BLOCK = 8_000_000  # characters
+BLOCK = 8_000_000  # characters whose words are looked up together
+CHUNK = 1_000_000  # characters whose grams are held at once
 
 
 def _words(text: str) -> list[bytes]:
@@ -61,11 +62,11 @@ def _grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
-        for texts in slices(batch["text"], BLOCK):
+        for texts in slices(batch["text"], CHUNK):
             own, n = np.unique(_grams([_words(t) for t in texts])[0], return_counts=True)
             keys, which = np.unique(np.r_[keys, own], return_inverse=True)
             counts = np.bincount(which, np.r_[counts, n]).astype(np.int64)
-            if len(keys) > 4_000_000:
+            if len(keys) > 1_500_000:
                 yield pd.DataFrame({"gram": keys, "n": counts})
                 keys, counts = keys[:0], counts[:0]
     yield pd.DataFrame({"gram": keys, "n": counts})
@@ -183,6 +184,11 @@ def _encode_blocks(tree: SuffixTree):
                 place = {w: i for i, w in enumerate(set(chain.from_iterable(split)))}
                 words = list(place)
                 lengths = np.fromiter(map(len, split), np.int64, len(split))
+                sizes = [len(part) for part in slices(texts, CHUNK)]
+                starts = np.cumsum([0, *sizes])
+                scores = np.concatenate(
+                    [tree.text_scores(split[a : a + n]) for a, n in zip(starts, sizes)]
+                )
                 tokens = np.fromiter(
                     map(place.__getitem__, chain.from_iterable(split)), np.uint32, lengths.sum()
                 )
@@ -197,7 +203,7 @@ def _encode_blocks(tree: SuffixTree):
                         "doc_ids": [[None if pd.isna(i) else int(i) for i in rows["doc_id"]]],
                         "held_out": [rows["held_out"].tolist()],
                         "lengths": [lengths.tobytes()],
-                        "scores": [tree.text_scores(split).tobytes()],
+                        "scores": [scores.tobytes()],
                         "words": [hashes.tobytes()],
                         "training": [training.astype(np.int64).tobytes()],
                         "tokens": [tokens.tobytes()],
