@@ -10,19 +10,21 @@ closely, so few pairs need the exact comparison of full sets that follows.
 
 Buckets larger than a chunk are dealt over chunks, and the member that shares
 the most buckets joins each of them: the original of many edited copies is
-such a member, and every copy meets it. Within a chunk a set proposes only its
-closest partners; that connects groups of any size with a number of pairs in
-proportion to their members.
+such a member, and every copy meets it. Within a chunk a set first proposes
+only its closest partners; that connects most groups with a number of pairs in
+proportion to their members. A second pass makes the result whole: in buckets
+whose members are still in different groups, it compares every pair across
+groups that the first pass left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlens.llm.components import connected_components
@@ -36,7 +38,7 @@ SKETCH_BITS = 512
 # Sets at 0.8 differ in 46 bits on average with a deviation of 8; none in 100,000 exceeds this.
 MAX_BITS = 84
 CHUNK = 2048
-PARTNERS = 4
+PARTNERS = 4  # proposed by each set in the first pass
 
 # Rows without an id get numbers above all real ids.
 NO_ID = 1 << 62
@@ -127,7 +129,9 @@ def _close_pairs(node: np.ndarray, group: np.ndarray, sketch: np.ndarray) -> pd.
     return pd.DataFrame({"a": np.minimum(one, other), "b": np.maximum(one, other)})
 
 
-def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _by_bucket(
+    batches: Iterator[pd.DataFrame], pairs_of: Callable[[pd.DataFrame], pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     """Candidate pairs from rows sorted by bucket; a bucket may continue in the next batch."""
     rest = None
     for batch in batches:
@@ -138,24 +142,32 @@ def _propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             cut -= 1
         rest = rows.iloc[cut:]
         if cut:
-            yield _pairs_of(rows.iloc[:cut])
+            yield pairs_of(rows.iloc[:cut])
     if rest is not None and len(rest):
-        yield _pairs_of(rest)
+        yield pairs_of(rest)
 
 
-def _pairs_of(rows: pd.DataFrame) -> pd.DataFrame:
+def _groups_and_sketches(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Number of each row's bucket chunk, ascending, and the sketches as rows of 64-bit words."""
     band, chunk = rows["band"].to_numpy(), rows["chunk"].to_numpy()
     group = np.cumsum(np.r_[0, (band[1:] != band[:-1]) | (chunk[1:] != chunk[:-1])])
     words = SKETCH_BITS // 64
-    sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(-1, words)
-    return _close_pairs(rows["node"].to_numpy(), group, sketch).drop_duplicates()
+    return group, np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(-1, words)
 
 
-def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """(a, b): pairs of ``node`` that share a bucket and have close sketches."""
+def _closest_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    return _close_pairs(rows["node"].to_numpy(), *_groups_and_sketches(rows)).drop_duplicates()
+
+
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """(band, node, n): the buckets of each set that hold others too, with their number of sets."""
     members = classes.select("node", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = store(members.join(sizes, "band"), "near-buckets")
+    return store(members.join(sizes, "band"), "near-buckets")
+
+
+def candidate_pairs(classes: DataFrame, shared: DataFrame) -> DataFrame:
+    """(a, b): each set's closest partners by sketch among those that share a bucket."""
     # Buckets beyond one chunk: dealt over chunks, each with the member that meets most others.
     large = shared.where(f"n > {CHUNK}")
     weight = shared.join(large.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
@@ -176,7 +188,87 @@ def candidate_pairs(classes: DataFrame) -> DataFrame:
         .repartition("band", "chunk")
         .sortWithinPartitions("band", "chunk")
     )
-    return rows.mapInPandas(_propose, "a long, b long").distinct()
+    return rows.mapInPandas(lambda b: _by_bucket(b, _closest_pairs), "a long, b long").distinct()
+
+
+def _pairs_across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Every close pair of a stray and a member of another component, chunk by chunk."""
+    group, sketch = _groups_and_sketches(rows)
+    node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
+    size, stray = rows["n_shingles"].to_numpy(), rows["stray"].to_numpy(bool)
+    edges = np.searchsorted(group, np.arange(group[-1] + 2))
+    found = [np.zeros((2, 0), np.int64)]
+    for start, stop in zip(edges, edges[1:]):
+        strays = start + np.flatnonzero(stray[start:stop])
+        members = start + np.flatnonzero(~stray[start:stop])
+        for part in np.array_split(strays, len(strays) // 64 + 1):
+            one = part[:, None]
+            # Sets whose sizes differ by more cannot be similar enough.
+            fits = (component[one] != component[members]) & (
+                100 * np.minimum(size[one], size[members])
+                >= percent * np.maximum(size[one], size[members])
+            )
+            i, j = np.nonzero(fits)
+            i, j = part[i], members[j]
+            close = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1) <= MAX_BITS
+            found.append(np.stack([node[i[close]], node[j[close]]]))
+    a, b = np.concatenate(found, axis=1)
+    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+
+
+def remaining_pairs(
+    classes: DataFrame, shared: DataFrame, roots: DataFrame, tried: DataFrame, similarity: float
+) -> DataFrame:
+    """(a, b): all pairs not tried yet that share a bucket, have close sketches and could join two components.
+
+    Nothing is left to do in a bucket that lies in one component, nor in one so
+    small that its members have proposed each other. Elsewhere the strays, the
+    members outside the bucket's largest component, meet all members. Strays and
+    members are dealt over the rows and columns of a grid, so no task holds
+    more than a chunk of each.
+    """
+    members = store(
+        shared.where(f"n > {PARTNERS + 1}")
+        .join(roots, "node", "left")
+        .select("band", "node", "n", F.coalesce("root", "node").alias("component")),
+        "near-members",
+    )
+    split = (
+        members.groupBy("band", "component")
+        .agg(F.count("*").alias("m"))
+        .groupBy("band")
+        .agg(
+            F.max_by("component", F.struct("m", "component")).alias("main"),
+            (F.sum("m") - F.max("m")).alias("strays"),
+        )
+        .where("strays > 0")
+    )
+    open_ = members.join(split, "band")
+    rows, columns = (F.ceil(F.col(n) / CHUNK).cast("long") for n in ("strays", "n"))
+    place = F.xxhash64("node", "band")
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    kept = ["band", "node", "component"]
+    strays = open_.where("component != main").select(
+        *kept, F.lit(True).alias("stray"), columns.alias("w"), F.pmod(place, rows).alias("y"), every(columns).alias("x")
+    )
+    others = open_.select(
+        *kept, F.lit(False).alias("stray"), columns.alias("w"), every(rows).alias("y"), F.pmod(place, columns).alias("x")
+    )
+    dealt = (
+        strays.union(others)
+        .select(*kept, "stray", (F.col("y") * F.col("w") + F.col("x")).alias("chunk"))
+        .join(classes.select("node", "sketch", "n_shingles"), "node")
+        .repartition("band", "chunk")
+        .sortWithinPartitions("band", "chunk")
+    )
+    percent = round(100 * similarity)
+    across = dealt.mapInPandas(
+        lambda b: _by_bucket(b, lambda rows: _pairs_across(rows, percent)), "a long, b long"
+    )
+    return across.distinct().join(tried, ["a", "b"], "left_anti")
 
 
 def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -251,14 +343,17 @@ def group_near_duplicates(
     classes = store(
         signed.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("node", "bands", "sketch")).alias("c"))
+        .agg(F.min(F.struct("node", "bands", "sketch", "n_shingles")).alias("c"))
         .select("digest", "c.*"),
         "near-classes",
     )
-    pairs = store(candidate_pairs(classes), "near-candidates")
+    shared = shared_buckets(classes)
+    pairs = store(candidate_pairs(classes, shared), "near-candidates")
     texts = docs.select(node.alias("node"), docs["text"])
-    links = linked_pairs(pairs, texts, shingle, similarity)
-    roots = connected_components(links)
+    roots = connected_components(linked_pairs(pairs, texts, shingle, similarity))
+    rest = store(remaining_pairs(classes, shared, roots, pairs, similarity), "near-remaining")
+    joined = linked_pairs(rest, texts, shingle, similarity)
+    roots = connected_components(roots.toDF("a", "b").union(joined))
     labels = classes.join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("component")
     )

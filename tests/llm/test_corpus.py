@@ -120,6 +120,21 @@ def test_near_duplicates_match_all_pairs(spark):
         assert {r.doc_id: r.component_id for r in got} == brute_components(texts, size)
 
 
+@pytest.mark.parametrize("chunk", [2048, 8])
+def test_one_link_joins_two_dense_groups(spark, monkeypatch, chunk):
+    # Made-up word sets: runs of 1,000 numbers, similar enough when their starts differ by 111 or less.
+    # Texts 0 and 20 are the only such pair across the groups, and each has many closer partners.
+    monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
+    starts = [10] + [0] * 19 + [115] + [125] * 19
+    texts = {
+        i: " ".join([f"own{i}", *(f"w{k}" for k in range(start, start + 1000))])
+        for i, start in enumerate(starts)
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(docs, shingle=1).collect()}
+    assert got == brute_components(texts, 1) == dict.fromkeys(texts, 0)
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
