@@ -14,7 +14,9 @@ such a member, and every copy meets it. Within a chunk a set first proposes
 only its closest partners; that connects most groups with a number of pairs in
 proportion to their members. A second pass makes the result whole: in buckets
 whose members are still in different groups, it compares every pair across
-groups that the first pass left out.
+groups that the first pass left out. There an odd sketch of the whole set helps:
+two such sketches never differ in more bits than the sets differ in shingles,
+so it rules out most pairs just below the similarity without losing a link.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ BANDS, ROWS = 32, 4  # two sets at 0.8 miss every band once in 20 million pairs
 SKETCH_BITS = 512
 # Sets at 0.8 differ in 46 bits on average with a deviation of 8; none in 100,000 exceeds this.
 MAX_BITS = 84
+WHOLE_BITS = 2048
 CHUNK = 2048
 PARTNERS = 4  # proposed by each set in the first pass
 
@@ -78,13 +81,20 @@ def shingle_sets(texts: pd.Series, size: int) -> list[np.ndarray]:
     return sets
 
 
+def _whole_sketch(hashes: np.ndarray) -> bytes:
+    """Odd sketch of a whole set: the parity of the number of hashes that fall on each bit."""
+    places = (hashes % np.uint64(WHOLE_BITS)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=WHOLE_BITS) & 1).astype(np.uint8)).tobytes()
+
+
 def _signatures(sets: list[np.ndarray]) -> pd.DataFrame:
-    """Size, digest, band keys and odd sketch of each set; empty sets have no band."""
+    """Size, digest, band keys and odd sketches of each set; empty sets have no band."""
     sizes = np.array([len(s) for s in sets], np.int64)
     out = pd.DataFrame({"n_shingles": sizes})
     out["digest"] = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
     out["bands"] = [np.zeros(0, np.int64)] * len(sets)
     out["sketch"] = None
+    out["whole"] = [_whole_sketch(s) for s in sets]
     full = np.flatnonzero(sizes)
     if not len(full):
         return out
@@ -196,6 +206,7 @@ def _pairs_across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     group, sketch = _groups_and_sketches(rows)
     node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
     size, stray = rows["n_shingles"].to_numpy(), rows["stray"].to_numpy(bool)
+    whole = np.frombuffer(b"".join(rows["whole"]), np.uint64).reshape(-1, WHOLE_BITS // 64)
     edges = np.searchsorted(group, np.arange(group[-1] + 2))
     found = [np.zeros((2, 0), np.int64)]
     for start, stop in zip(edges, edges[1:]):
@@ -211,6 +222,10 @@ def _pairs_across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
             i, j = np.nonzero(fits)
             i, j = part[i], members[j]
             close = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1) <= MAX_BITS
+            i, j = i[close], j[close]
+            # Similar sets differ in at most this share of their shingles, and in no more bits.
+            differing = np.bitwise_count(whole[i] ^ whole[j]).sum(axis=1, dtype=np.int64)
+            close = (100 + percent) * differing <= (100 - percent) * (size[i] + size[j])
             found.append(np.stack([node[i[close]], node[j[close]]]))
     a, b = np.concatenate(found, axis=1)
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
@@ -260,7 +275,7 @@ def remaining_pairs(
     dealt = (
         strays.union(others)
         .select(*kept, "stray", (F.col("y") * F.col("w") + F.col("x")).alias("chunk"))
-        .join(classes.select("node", "sketch", "n_shingles"), "node")
+        .join(classes.select("node", "sketch", "whole", "n_shingles"), "node")
         .repartition("band", "chunk")
         .sortWithinPartitions("band", "chunk")
     )
@@ -326,7 +341,7 @@ def group_near_duplicates(
             for_parts = [_signatures(shingle_sets(part, shingle)) for part in slices(batch)]
             yield pd.concat(for_parts or [_signatures([])], ignore_index=True)
 
-    kind = "n_shingles long, digest binary, bands array<long>, sketch binary"
+    kind = "n_shingles long, digest binary, bands array<long>, sketch binary, whole binary"
     key = row_key(docs["doc_id"], docs["text"])
     node = F.coalesce(
         docs["doc_id"].cast("long"), F.lit(NO_ID) + F.shiftrightunsigned(key, 2)
@@ -343,7 +358,7 @@ def group_near_duplicates(
     classes = store(
         signed.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("node", "bands", "sketch", "n_shingles")).alias("c"))
+        .agg(F.min(F.struct("node", "bands", "sketch", "whole", "n_shingles")).alias("c"))
         .select("digest", "c.*"),
         "near-classes",
     )
