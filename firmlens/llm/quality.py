@@ -47,7 +47,7 @@ MIN_WORDS = 100
 
 FEATURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " char_counts array<long>, word_counts array<long>"
+    " n_classed long, char_counts array<long>, word_counts array<long>"
 )
 
 
@@ -105,6 +105,7 @@ def _measure(texts: pd.Series) -> pd.DataFrame:
         words = text.encode("utf-8", "replace").split()
         lines = [line for line in text.split("\n") if line.strip(WHITESPACE)]
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        classes = np.bincount(table[codes], minlength=len(CLASSES) + 1)[: len(CLASSES)]
         common = np.fromiter(map(numbers.get, words, repeat(len(WORDS))), np.int64, len(words))
         hashes.append(np.fromiter(map(hash, words), np.int64, len(words)))
         lengths.append(len(words))
@@ -114,11 +115,14 @@ def _measure(texts: pd.Series) -> pd.DataFrame:
                 len(text) - sum(map(text.count, WHITESPACE)),
                 sum(map(text.count, SYMBOLS)),
                 len(lines) - len(set(lines)),
-                np.bincount(table[codes], minlength=len(CLASSES) + 1)[: len(CLASSES)],
+                classes.sum(),
+                classes,
                 np.bincount(common, minlength=len(WORDS) + 1),
             )
         )
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "char_counts", "word_counts"]
+    names = [
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_classed", "char_counts", "word_counts",
+    ]
     out = pd.DataFrame(rows, columns=names, index=texts.index)
     owner = np.repeat(np.arange(len(texts)), lengths)
     words_in_all = np.concatenate(hashes).astype(np.uint64) if hashes else np.zeros(0, np.uint64)
@@ -144,9 +148,11 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def _shares(counts: Column) -> Column:
-    """Counts as shares of their sum; all zero where there is nothing to count."""
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda acc, x: acc + x)
+def _shares(counts: Column, total: Column) -> Column:
+    """Counts as shares of their total; all zero where there is nothing to count.
+
+    The total is a column of its own: summed here, it would be summed for every count.
+    """
     return F.transform(counts, lambda x: F.when(total > 0, x / total).otherwise(0.0))
 
 
@@ -206,8 +212,8 @@ def rate_documents(
         "quality",
     ).select(
         "*",
-        _shares(F.col("f.char_counts")).alias("char_shares"),
-        _shares(F.col("f.word_counts")).alias("word_shares"),
+        _shares(F.col("f.char_counts"), F.col("f.n_classed")).alias("char_shares"),
+        _shares(F.col("f.word_counts"), F.col("f.n_words")).alias("word_shares"),
     )
     references = store(_references(measured, min_language_share), "quality-references")
     own = references.where("lang is not null").withColumnRenamed("lang", "known")
