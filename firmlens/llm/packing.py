@@ -16,6 +16,7 @@ across windows and partitions without a sequential pass.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
 from functools import cache
@@ -33,6 +34,7 @@ PACKET = 512
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 CACHED_WORDS = 600_000
+MARKS = string.punctuation.encode()
 
 
 def tokenizer_path() -> str:
@@ -59,26 +61,41 @@ def _words(text: str) -> list[bytes]:
     return (raw if b"<|" in raw else raw.lower()).split()
 
 
+def _ids_of(words: list[bytes], tokenizer) -> Iterator[bytes]:
+    """Each word's ids; words of the letters a-z alone go straight to the vocabulary's merges."""
+    plain = [w.isalpha() and w.islower() for w in words]
+    others = [w.decode() for w, p in zip(words, plain) if not p]
+    encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+    merge = tokenizer.model.tokenize
+    for word, p in zip(words, plain):
+        ids = [t.id for t in merge(word.decode())] if p else next(encoded).ids
+        yield array("I", ids).tobytes()
+
+
+def _without_marks(word: bytes) -> bytes:
+    """The word up to its closing marks, if the vocabulary always splits it there."""
+    stem = word.rstrip(MARKS)
+    splits = stem and b"<|" not in word and stem.decode()[-1].isalnum()
+    return stem if splits else word
+
+
 def _encode(texts: pd.Series, vocabulary: str, end_id: int) -> list[bytes]:
     """Each text's ids and the end id, as little-endian unsigned 32-bit integers.
 
     The vocabulary drops white space and never joins across it, so a text's ids
     are those of its words in turn; each distinct word is encoded once. Nor does
-    it join a letter or digit and the mark after it, so "word," is "word" and ",".
+    it join a letter or digit and the marks after it, so "word," is "word" and ",".
     """
     tokenizer, known = _tokenizer(vocabulary)
     split = [_words(t) for t in texts]
     if len(known) > CACHED_WORDS:
         known.clear()
     fresh = set(chain.from_iterable(split)).difference(known)
-    marked = [w for w in fresh if w.endswith((b",", b".")) and w[-2:-1].isalnum()]
-    fresh.difference_update(marked)
-    fresh.update(w[:-1] for w in marked)
-    fresh.update((b",", b"."))
-    plain = list(fresh.difference(known))
-    encoded = tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
-    known.update((w, array("I", e.ids).tobytes()) for w, e in zip(plain, encoded))
-    known.update([(w, known[w[:-1]] + known[w[-1:]]) for w in marked])
+    stems = {w: _without_marks(w) for w in fresh}
+    parts = {part for w, stem in stems.items() for part in (stem, w[len(stem) :]) if part}
+    parts = list(parts.difference(known))
+    known.update(zip(parts, _ids_of(parts, tokenizer)))
+    known.update((w, known[s] + known[w[len(s) :]]) for w, s in stems.items() if len(s) < len(w))
     end = array("I", [end_id]).tobytes()
     return [b"".join([known[w] for w in words]) + end for words in split]
 
