@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import ODD, SF, assert_same_rows
-from firmlens.plans import keywords, leaderboards, lines, profiles
+from firmlens.plans import insights, keywords, leaderboards, lines, profiles
 
 CASES = [
     ("top_weighted", leaderboards.run_top_weighted, leaderboards.TOP_WEIGHTED_SQL),
@@ -57,6 +57,9 @@ CASES = [
      keywords.KEYWORD_NET_SCORES_PER_SOURCE_SQL),
     ("derive_category_weights", keywords.run_derive_category_weights,
      keywords.DERIVE_CATEGORY_WEIGHTS_SQL),
+    ("review_surges", insights.run_review_surges, insights.REVIEW_SURGES_SQL),
+    ("firm_distinctive_terms", insights.run_firm_distinctive_terms,
+     insights.FIRM_DISTINCTIVE_TERMS_SQL),
 ]
 
 
