@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from firmlens.llm import (
@@ -281,3 +282,16 @@ def test_pipeline_runs_on_a_data_folder(spark):
 
     out = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert out.count() > 0 and "ids" in out.columns
+
+
+def test_words_and_their_marks_encode_as_whole_texts():
+    # Made-up texts in which marks, digits and special names meet words.
+    texts = [
+        "Don't stop's 'tis x's, 12,000.5$$ ... ,a ***", "a<|endoftext|>, b", "<|endoftext|>", "", " ",
+        "É, é. ñ!! é, …. “quoted”, x́*", "², Ⅷ. 中文, _a_ __ a_b_.",
+    ]
+    vocabulary = packing.read_vocabulary(packing.tokenizer_path())
+    tokenizer = packing._tokenizer(vocabulary)[0]
+    for text, ids in zip(texts, packing._encode(pd.Series(texts), vocabulary, 1)):
+        whole = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, np.uint32).tolist() == [*whole, 1]
