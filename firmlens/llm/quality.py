@@ -156,34 +156,16 @@ def _shares(counts: Column, total: Column) -> Column:
     return F.transform(counts, lambda x: F.when(total > 0, x / total).otherwise(0.0))
 
 
-def _references(measured: DataFrame, min_share: float) -> DataFrame:
-    """Mean histograms of each language that holds a given share of the rows, and of all rows.
-
-    The share bounds the number of references (at most 1 / min_share + 1), so
-    they can be sent to every task. The row of all documents has the language null.
-    """
+def _references(measured: DataFrame) -> DataFrame:
+    """Mean histograms of every language that has documents long enough to judge."""
     sizes = {"char": len(CLASSES), "word": len(WORDS) + 1}
     # Documents too short to judge would blur the references.
-    long_enough = measured.where(F.col("f.n_words") >= MIN_WORDS)
+    long_enough = measured.where((F.col("f.n_words") >= MIN_WORDS) & F.col("lang").isNotNull())
     means = [
         F.avg(F.col(f"{k}_shares")[i]).alias(f"{k}{i}") for k, n in sizes.items() for i in range(n)
     ]
-    by_language = long_enough.rollup("lang").agg(
-        F.grouping("lang").alias("overall"), F.count("*").alias("n"), *means
-    )
-    total = by_language.where("overall = 1").select(F.col("n").alias("total"))
-    arrays = [
-        F.array(*[F.col(f"{k}{i}") for i in range(n)]).alias(f"{k}_reference")
-        for k, n in sizes.items()
-    ]
-    return (
-        by_language.join(F.broadcast(total))
-        .where(
-            (F.col("overall") == 1)
-            | F.col("lang").isNotNull() & (F.col("n") >= min_share * F.col("total"))
-        )
-        .select("lang", *arrays)
-    )
+    arrays = [F.array(*[F.col(f"{k}{i}") for i in range(n)]).alias(k) for k, n in sizes.items()]
+    return long_enough.groupBy("lang").agg(*means).select("lang", F.struct(*arrays).alias("reference"))
 
 
 def rate_documents(
@@ -191,14 +173,14 @@ def rate_documents(
     keep: list[str] | None = None,
     max_char_distance: float = MAX_CHAR_DISTANCE,
     max_word_distance: float = MAX_WORD_DISTANCE,
-    min_language_share: float = 0.01,
 ) -> DataFrame:
     """Rate every document: ``doc`` (a struct of the columns named by ``keep``) and ``quality``.
 
     ``quality`` holds the counts, both distances (null below the minimum
     length), ``base_failed`` and ``kept``. Null texts count as empty and are
-    rejected, as is any document under 20 words. Languages with few documents,
-    and documents without one, are held against the mean of all documents.
+    rejected, as is any document under 20 words. A document without a language
+    is held against the nearest reference of any language. Where there is no
+    reference, the distances are null and only the counts decide.
     Repeated rows are rated alike; an empty table gives an empty result.
     """
     columns = docs.columns if keep is None else keep
@@ -215,23 +197,27 @@ def rate_documents(
         _shares(F.col("f.char_counts"), F.col("f.n_classed")).alias("char_shares"),
         _shares(F.col("f.word_counts"), F.col("f.n_words")).alias("word_shares"),
     )
-    references = store(_references(measured, min_language_share), "quality-references")
-    own = references.where("lang is not null").withColumnRenamed("lang", "known")
-    overall = references.where("lang is null").select(
-        F.col("char_reference").alias("char_all"), F.col("word_reference").alias("word_all")
-    )
-    joined = measured.join(F.broadcast(own), F.col("lang") == F.col("known"), "left").join(
-        F.broadcast(overall), how="left"
+    references = store(_references(measured), "quality-references")
+    # What a document is held against: its language's reference, or all of them if it has none.
+    own = references.select(F.col("lang").alias("known"), F.array("reference").alias("references"))
+    every = references.select(
+        F.lit(None).cast("string").alias("known"), F.collect_list("reference").alias("references")
     )
+    joined = measured.join(own.union(every), F.col("lang").eqNullSafe(F.col("known")), "left")
     f = F.col("f")
-    char_distance = F.when(
-        f["word_chars"] >= MIN_CHARS,
-        js_distance(F.col("char_shares"), F.coalesce("char_reference", "char_all")),
-    )
-    word_distance = F.when(
-        f["n_words"] >= MIN_WORDS,
-        js_distance(F.col("word_shares"), F.coalesce("word_reference", "word_all")),
-    )
+
+    def compare(reference: Column) -> Column:
+        char = F.when(
+            f["word_chars"] >= MIN_CHARS, js_distance(F.col("char_shares"), reference["char"])
+        )
+        word = F.when(
+            f["n_words"] >= MIN_WORDS, js_distance(F.col("word_shares"), reference["word"])
+        )
+        # One reference has to pass both tests, so the nearest is the one that comes closest to that.
+        excess = F.greatest(char - max_char_distance, word - max_word_distance)
+        return F.struct(excess.alias("excess"), char.alias("char"), word.alias("word"))
+
+    nearest = F.array_min(F.transform("references", compare))
     failed = (f["n_words"] < 20) | (100 * f["n_repeat_words"] > 30 * f["n_words"])
     strays = (F.coalesce("char_distance", F.lit(0.0)) > max_char_distance) | (
         F.coalesce("word_distance", F.lit(0.0)) > max_word_distance
@@ -240,9 +226,14 @@ def rate_documents(
     return joined.select(
         "doc",
         *[f[c].alias(c) for c in counts],
-        char_distance.alias("char_distance"),
-        word_distance.alias("word_distance"),
+        nearest.alias("nearest"),
         failed.alias("base_failed"),
+    ).select(
+        "doc",
+        *counts,
+        "base_failed",
+        F.col("nearest.char").alias("char_distance"),
+        F.col("nearest.word").alias("word_distance"),
     ).select(
         "doc",
         F.struct(

@@ -277,6 +277,26 @@ def test_quality_counts_match_plain_python(spark):
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", r.text))
 
 
+def test_rare_and_missing_languages_are_held_against_fitting_references(spark):
+    rng = np.random.default_rng(3)
+
+    def prose(lang):
+        # Made-up text: half function words of the language, half invented words.
+        common = quality.COMMON_WORDS[lang].split()
+        return " ".join(rng.choice(common) if rng.random() < 0.5 else f"{rng.choice(list('bcdfg'))}alomir"
+                        for _ in range(400))
+
+    listing = " ".join(f"w{i}" for i in rng.permutation(400))
+    rows = [(i, prose("en"), "en") for i in range(400)] + [(1000 + i, prose("de"), "de") for i in range(3)]
+    rows += [(2000, prose("de"), None), (2001, prose("en"), None), (2002, listing, None), (2003, listing, "en")]
+    # A language whose only document is too short for a reference.
+    rows += [(2004, "ett och att det som en på är av för " + " ".join(f"{c}alomir" for c in "abcdefghijklmnopqrstuvwxyz"), "sv")]
+    got = quality.rate_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    rated = {r.doc_id: r for r in got.select("doc.doc_id", "quality.*").collect()}
+    assert [i for i, r in rated.items() if not r.kept] == [2002, 2003]
+    assert rated[2004].char_distance is None and rated[2000].word_distance < 0.2
+
+
 def test_pipeline_runs_on_a_data_folder(spark):
     import corpus_pipeline
 
