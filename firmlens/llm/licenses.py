@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from firmlens.llm.corpus import documents, text_of
 
-# Identifier and normalised wording of sentences in common licence notices.
+# Identifier and normalised wording of sentences in common licence notices. A sentence
+# that has a semicolon or colon within it is listed in the parts that SENTENCE_END yields.
 SENTENCES = (
     ("apache notice", "licensed under the apache license version 2 0"),
+    ("apache notice", "licensed under the apache license version 2 0 the license"),
     (
         "apache notice",
         "licensed under the apache license version 2 0 the license you may not use this file"
@@ -68,6 +70,25 @@ SENTENCES = (
     ("gpl3 notice", "this work is licensed under the gnu general public license version 3"),
     ("gpl3 notice", "licensed under the gnu general public license version 3"),
     ("gpl2 notice", "licensed under the gnu general public license version 2"),
+    (
+        "gpl terms",
+        "you can redistribute it and or modify it under the terms of the gnu general public license"
+        " as published by the free software foundation",
+    ),
+    ("version 3 or later", "either version 3 of the license or at your option any later version"),
+    ("version 2 or later", "either version 2 of the license or at your option any later version"),
+    (
+        "gpl3 later",
+        "you can redistribute it and or modify it under the terms of the gnu general public license"
+        " as published by the free software foundation either version 3 of the license or at your"
+        " option any later version",
+    ),
+    (
+        "gpl2 later",
+        "you can redistribute it and or modify it under the terms of the gnu general public license"
+        " as published by the free software foundation either version 2 of the license or at your"
+        " option any later version",
+    ),
     (
         "gpl3 later",
         "this program is free software you can redistribute it and or modify it under the terms of"
@@ -95,7 +116,9 @@ RULES = (
     ("MIT", ("mit notice",)),
     ("ISC", ("isc grant",)),
     ("GPL-3.0-or-later", ("gpl3 later",)),
+    ("GPL-3.0-or-later", ("gpl terms", "version 3 or later")),
     ("GPL-2.0-or-later", ("gpl2 later",)),
+    ("GPL-2.0-or-later", ("gpl terms", "version 2 or later")),
     ("GPL-3.0-only", ("gpl3 notice",)),
     ("GPL-2.0-only", ("gpl2 notice",)),
     ("Apache-2.0", ("apache notice",)),

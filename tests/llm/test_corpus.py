@@ -263,6 +263,73 @@ def test_licence_rules_take_the_longest_run(spark):
     assert got == {1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: [], 4: ["MIT"], 5: []}
 
 
+BSD = """Copyright (c) 2020, The Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+GNU = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+"""
+HEADERS = [
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""),
+    ("GPL-2.0-or-later", GNU.format(";", ";", 2)),
+    ("GPL-2.0-or-later", GNU.format(";", ",", 2)),
+    ("GPL-3.0-or-later", GNU.format(":", ",", 3)),
+    ("GPL-3.0-or-later", GNU.format(";", ";", 3).replace("    ", "# ")),
+    ("Apache-2.0", """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ */"""),
+    ("MIT", """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
+    ("CC-BY-4.0", "This work is licensed under a\nCreative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+]
+
+
+def test_licences_are_known_by_their_real_headers(spark):
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(HEADERS)], "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licenses.scan_licences(docs).collect()}
+    assert [got[i] for i in range(len(HEADERS))] == [[name] for name, _ in HEADERS]
+    assert {name for name, _ in licenses.RULES} == {name for name, _ in HEADERS}
+
+
 def test_quality_counts_match_plain_python(spark):
     rows = [(i, t, "en") for i, t in enumerate([
         " ".join(["a b c d e f g h i"] * 3), words(50, 1), "x\nx\n\ny # $", words(40, 2) + "\n" + words(40, 2)])]
