@@ -31,7 +31,8 @@ def running_sums(
     """Add ``<value><suffix>`` = sum of ``value`` over earlier rows of the group.
 
     ``order`` must be an integral column, unique within the group. With
-    ``inclusive`` the current row is counted, otherwise only earlier rows.
+    ``inclusive`` the current row is counted, otherwise only earlier rows. Rows
+    whose group is null form a group of their own.
     """
     blocked = df.withColumn("_block", F.floor(F.col(order) / F.lit(block_size)))
     totals = blocked.groupBy(group, "_block").agg(
@@ -41,8 +42,8 @@ def running_sums(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        group,
-        "_block",
+        F.col(group).alias("_of_group"),
+        F.col("_block").alias("_of_block"),
         *[
             F.coalesce(F.sum(f"_bt_{v}").over(before_block), F.lit(0)).alias(f"_off_{v}")
             for v in values
@@ -54,7 +55,8 @@ def running_sums(
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
-    joined = blocked.join(offsets, [group, "_block"], "left")
+    same_block = F.col(group).eqNullSafe(F.col("_of_group")) & (F.col("_block") == F.col("_of_block"))
+    joined = blocked.join(offsets, same_block, "left")
     return joined.select(
         *df.columns,
         *[

@@ -158,6 +158,15 @@ def test_packing_round_trip(spark):
         assert end == 256 or number == max(windows)
 
 
+def test_documents_without_a_source_get_places_of_their_own(spark):
+    # Row numbers as rows of three partitions have them.
+    rows = [((part << 33) + i, None, 10) for part in range(3) for i in range(5)]
+    pieces = packing.pack(spark.createDataFrame(rows, "row long, source string, tokens long"), window=40)
+    places = sorted((p.sequence_id * 40 + p.offset, p.length) for p in pieces.collect())
+    assert [at for at, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+    assert sum(n for _, n in places) == 150
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, words(5 + i * 7 % 90, i), f"s{i % 4}") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
