@@ -2,7 +2,9 @@
 
 Seeds are hashes of eight consecutive words, thinned out so that any run of 23
 common words still shares one. A seed found in several documents is linked to
-its first occurrence, in order of doc_id, never to all the others. The links
+its first occurrence, in order of doc_id, never to all the others. A passage may
+consist of pieces that first occur in different documents; where the seeds of two
+such pieces meet, the run of seeds is linked to its own first occurrence. The links
 between two documents are chained: a chain is a series of seeds that ascends in
 both, scored by its seeds less the gaps between them, and a Fenwick tree finds
 the best predecessor of each seed. Chains are then aligned word by word, which
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlens.llm.corpus import documents, row_key, slices, store, text_of
@@ -194,6 +196,47 @@ def _fragments(docs: DataFrame, node: Column, ranges: DataFrame) -> DataFrame:
     )
 
 
+def _first_links(seeds: DataFrame) -> DataFrame:
+    """(seed, node, at, first, first_at): each seed's place beside that in the first document with it."""
+    repeated = (
+        seeds.groupBy("seed")
+        .agg(F.min(F.struct("node", "at")).alias("f"), F.max("node").alias("last"))
+        .where("f.node != last")
+        .select("seed", F.col("f.node").alias("first"), F.col("f.at").alias("first_at"))
+    )
+    return seeds.join(repeated, "seed").where("node != first").select(
+        "seed", "node", "at", "first", "first_at"
+    )
+
+
+def _seams(links: DataFrame) -> DataFrame:
+    """(seed, node, at): runs of two and three linked seeds that do not follow one earlier document."""
+    in_order = Window.partitionBy("node").orderBy("at", "seed")
+    link = F.struct("seed", "at", "first", (F.col("at") - F.col("first_at")).alias("shift"))
+    runs = links.select(
+        "node", link.alias("a"), F.lead(link, 1).over(in_order).alias("b"),
+        F.lead(link, 2).over(in_order).alias("c"),
+    )
+
+    def near(x: str, y: str) -> Column:
+        # Neighbours among the kept seeds of a text are never further apart.
+        return F.col(f"{y}.at") - F.col(f"{x}.at") <= SPACING
+
+    def turns(x: str, y: str) -> Column:
+        return (F.col(f"{x}.first") != F.col(f"{y}.first")) | (
+            F.col(f"{x}.shift") != F.col(f"{y}.shift")
+        )
+
+    two = F.when(near("a", "b") & turns("a", "b"), F.xxhash64("a.seed", "b.seed"))
+    three = F.when(
+        near("a", "b") & near("b", "c") & (turns("a", "b") | turns("b", "c")),
+        F.xxhash64("a.seed", "b.seed", "c.seed"),
+    )
+    return runs.select(
+        F.explode(F.array_compact(F.array(two, three))).alias("seed"), "node", F.col("a.at").alias("at")
+    )
+
+
 ALIGNED = "start long, stop long, other_start long, other_stop long, matched long"
 
 
@@ -230,18 +273,12 @@ def shared_passages(
         ),
         "passage-seeds",
     )
-    place = F.struct("node", "at")
-    repeated = (
-        seeds.groupBy("seed")
-        .agg(F.min(place).alias("f"), F.max("node").alias("last"))
-        .where("f.node != last")
-        .select("seed", F.col("f.node").alias("first"), F.col("f.at").alias("first_at"))
-    )
+    single = store(_first_links(seeds), "passage-links")
     links = (
-        seeds.join(repeated, "seed")
-        .where("node != first")
-        .select("node", "first", "at", "first_at")
+        single.drop("seed")
+        .union(_first_links(store(_seams(single), "passage-seams")).drop("seed"))
         .repartition("node")
+        .dropDuplicates()
         .sortWithinPartitions("node", "first", "at", "first_at")
     )
     chains = links.mapInPandas(

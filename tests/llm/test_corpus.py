@@ -272,6 +272,19 @@ def test_licence_rules_take_the_longest_run(spark):
     assert got == {1: ["BSD-3-Clause"], 2: ["BSD-2-Clause"], 3: [], 4: ["MIT"], 5: []}
 
 
+def test_passages_of_pieces_known_from_elsewhere_are_found(spark):
+    rows = []
+    for i in range(40):
+        pieces = [words(20, 1000 + 10 * i + k) for k in range(3)] if i % 2 else [
+            words(26, 1000 + 10 * i + k) for k in range(2)]
+        texts = [*pieces, " ".join(pieces), " ".join(pieces)]
+        rows += [(10 * i + k, f"{words(60, 5000 + 20 * i + k)} {t} {words(60, 5010 + 20 * i + k)}")
+                 for k, t in enumerate(texts, 5 - len(pieces))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, r.other_id) for r in passages.shared_passages(docs).collect()]
+    assert sorted(found) == [(10 * i + 6, 10 * i + 5) for i in range(40)]
+
+
 BSD = """Copyright (c) 2020, The Authors
 All rights reserved.
 
