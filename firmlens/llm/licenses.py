@@ -9,11 +9,28 @@ happens within a row, so the scan needs no shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.llm.corpus import documents, text_of
 
+# Parts of a normalised sentence that differ from one notice to the next, and what they are read as.
+VARIABLE = (
+    (r"^(?:neither the names? of .*)?nor the names? of (?:its|any|their) contributors", "no names"),
+    (r"^the names? of .* may not be used to endorse", "no names may be used to endorse"),
+    (
+        r"^(?:(?:(?!(?:if|unless|when|whether|that|no|not|nothing|none) )[a-z0-9]+ ){1,6}(?:is|are) )?"
+        r"(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of (?:the )?)?",
+        "licensed under ",
+    ),
+    (r" see (?:the )?licen[cs]e[a-z0-9 ]*$", ""),
+)
+FREE = "you can redistribute it and or modify it under the terms of the gnu"
+FOUNDATION = "public license as published by the free software foundation"
+LATER = "either version {} of the license or at your option any later version"
+
 # Identifier and normalised wording of sentences in common licence notices. A sentence
 # that has a semicolon or colon within it is listed in the parts that SENTENCE_END yields.
 SENTENCES = (
@@ -101,6 +118,33 @@ SENTENCES = (
         " the gnu general public license as published by the free software foundation either"
         " version 2 of the license or at your option any later version",
     ),
+    ("version 2.1 or later", LATER.format("2 1")),
+    ("lgpl terms", f"{FREE} lesser general {FOUNDATION}"),
+    ("lgpl2.1 later", f"{FREE} lesser general {FOUNDATION} {LATER.format('2 1')}"),
+    ("lgpl3 later", f"{FREE} lesser general {FOUNDATION} {LATER.format('3')}"),
+    ("lgpl2.1 notice", "licensed under the gnu lesser general public license version 2 1"),
+    ("lgpl3 notice", "licensed under the gnu lesser general public license version 3"),
+    ("agpl terms", f"{FREE} affero general {FOUNDATION}"),
+    ("agpl3 later", f"{FREE} affero general {FOUNDATION} {LATER.format('3')}"),
+    ("agpl3 notice", "licensed under the gnu affero general public license version 3"),
+    (
+        "mpl notice",
+        "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla"
+        " org mpl 2 0",
+    ),
+    (
+        "mpl notice",
+        "if a copy of the mpl was not distributed with this file you can obtain one at https mozilla"
+        " org mpl 2 0",
+    ),
+    ("mpl notice", "licensed under the mozilla public license version 2 0"),
+    ("mpl notice", "licensed under the mozilla public license 2 0"),
+    (
+        "cc0 notice",
+        "you should have received a copy of the cc0 public domain dedication along with this software",
+    ),
+    ("cc0 notice", "licensed under cc0 1 0"),
+    ("cc0 notice", "licensed under cc0 1 0 universal"),
     ("cc by notice", "licensed under cc by 4 0"),
     ("cc by notice", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("cc by sa notice", "licensed under cc by sa 4 0"),
@@ -119,6 +163,17 @@ RULES = (
     ("GPL-3.0-or-later", ("gpl terms", "version 3 or later")),
     ("GPL-2.0-or-later", ("gpl2 later",)),
     ("GPL-2.0-or-later", ("gpl terms", "version 2 or later")),
+    ("LGPL-3.0-or-later", ("lgpl3 later",)),
+    ("LGPL-3.0-or-later", ("lgpl terms", "version 3 or later")),
+    ("LGPL-2.1-or-later", ("lgpl2.1 later",)),
+    ("LGPL-2.1-or-later", ("lgpl terms", "version 2.1 or later")),
+    ("AGPL-3.0-or-later", ("agpl3 later",)),
+    ("AGPL-3.0-or-later", ("agpl terms", "version 3 or later")),
+    ("LGPL-3.0-only", ("lgpl3 notice",)),
+    ("LGPL-2.1-only", ("lgpl2.1 notice",)),
+    ("AGPL-3.0-only", ("agpl3 notice",)),
+    ("MPL-2.0", ("mpl notice",)),
+    ("CC0-1.0", ("cc0 notice",)),
     ("GPL-3.0-only", ("gpl3 notice",)),
     ("GPL-2.0-only", ("gpl2 notice",)),
     ("Apache-2.0", ("apache notice",)),
@@ -129,20 +184,30 @@ RULES = (
 
 # A sentence ends at a mark before white space (a semicolon or colon too) or at a blank line.
 SENTENCE_END = r"[.;:!?]+(?:\s+|$)|\n\s*\n"
-HINT = "(?i)licen[cs]e|permission|redistribut"
+HINT = r"(?i)licen[cs]e|permission|redistribut|public\s+domain|\bmpl\b|released\s+under"
 
 
 def _normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    for part, read_as in VARIABLE:
+        words = F.regexp_replace(words, part, read_as)
+    return words
+
+
+def _known_wording(words: str) -> str:
+    for part, read_as in VARIABLE:
+        words = re.sub(part, read_as, words)
+    return words
 
 
 def _identifiers(sentences: Column) -> Column:
     """Identifiers of the known sentences, in order."""
-    known = F.create_map(*[F.lit(x) for name, words in SENTENCES for x in (words, name)])
+    names = {_known_wording(words): name for name, words in SENTENCES}
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
     longest = max(len(words) for _, words in SENTENCES)
     named = F.transform(
         # Numbering, comment marks and quotes may add to a sentence's length.
-        F.filter(sentences, lambda s: F.length(s) <= 2 * longest),
+        F.filter(sentences, lambda s: (F.length(s) <= 2 * longest) & s.rlike(HINT)),
         lambda s: F.try_element_at(known, _normalised(s)),
     )
     return F.filter(named, lambda x: x.isNotNull())

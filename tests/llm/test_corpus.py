@@ -285,6 +285,7 @@ def test_passages_of_pieces_known_from_elsewhere_are_found(spark):
     assert sorted(found) == [(10 * i + 6, 10 * i + 5) for i in range(40)]
 
 
+# Licence headers in their published wording; holders and projects are made up for the test.
 BSD = """Copyright (c) 2020, The Authors
 All rights reserved.
 
@@ -340,6 +341,23 @@ copyright notice and this permission notice appear in all copies.
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
     ("CC-BY-4.0", "This work is licensed under a\nCreative Commons Attribution 4.0 International License."),
+    ("BSD-3-Clause", BSD + """
+   * Neither the name of Example Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""),
+    ("MIT", "This project is licensed under the MIT License - see the LICENSE.md file for details."),
+    ("LGPL-2.1-or-later", GNU.format(";", ";", "2.1").replace("GNU", "GNU Lesser")),
+    ("LGPL-3.0-or-later", GNU.format(":", ",", 3).replace("GNU", "GNU Lesser")),
+    ("AGPL-3.0-or-later", GNU.format(":", ",", 3).replace("GNU", "GNU Affero")),
+    ("LGPL-2.1-only", "The library is released under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-3.0-only", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0-only", "Licensed under the terms of the GNU Affero General Public License, version 3."),
+    ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""),
+    ("CC0-1.0", """You should have received a copy of the CC0 Public Domain Dedication along
+with this software. If not, see <http://creativecommons.org/publicdomain/zero/1.0/>."""),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
@@ -352,6 +370,14 @@ def test_licences_are_known_by_their_real_headers(spark):
     assert {name for name, _ in licenses.RULES} == {name for name, _ in HEADERS}
 
 
+def test_denied_licences_are_not_stated(spark):
+    # Made-up notices.
+    texts = ["This project is not licensed under the MIT License.", "Nothing here is licensed under the MIT License.",
+             "It is not true that this is licensed under the MIT License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licences for r in licenses.scan_licences(docs).collect()] == [[], [], []]
+
+
 def test_quality_counts_match_plain_python(spark):
     rows = [(i, t, "en") for i, t in enumerate([
         " ".join(["a b c d e f g h i"] * 3), words(50, 1), "x\nx\n\ny # $", words(40, 2) + "\n" + words(40, 2)])]
