@@ -1,15 +1,15 @@
 """Standard CSV parsing of export files held as (file_name, line_no, line) rows.
 
 Rules: comma separator, double-quote quoting, a doubled quote inside quotes is
-one quote, quoted fields may hold commas and line breaks. Spark's own CSV
-parser (``from_csv``) reads the fields of each record.
-
-Records that span lines are assembled without reading a file in one task: a
-line continues the previous record exactly when an odd number of quote
-characters precede it in the file, which is a running sum (see
-``operators.sequences``), and the lines of one record are then grouped by
-their record number. Intermediate results that several later steps read are
-checkpointed, so the input is parsed once.
+one quote, quoted fields may hold commas and line breaks. A quote inside a
+field that does not start with one is an ordinary character, and text after a
+closing quote belongs to the field, as in Python's ``csv`` module.
+
+Records that span lines are assembled without reading a file in one task. What
+a line does to the reader depends only on whether it starts inside quotes, so
+every line is a function of that state (see ``operators.sequences``). Lines
+that start outside quotes start a record. A field whose quote never closes runs
+to the end of its file, as one value.
 """
 
 from __future__ import annotations
@@ -21,31 +21,35 @@ from pyspark.sql import functions as F
 
 from firmlens.functions.ratings import parse_rating
 from firmlens.functions.text import remove_trailing_cr
-from firmlens.operators.sequences import running_sums
+from firmlens.operators.sequences import running_sums, running_switch
 from firmlens.schema import CANONICAL_COLUMNS, LEGACY_COLUMNS, LEGACY_RATING_COLUMNS, RATING_COLUMNS
 from firmlens.session import cut_lineage
 
-# Options under which an unquoted empty field is null and a quoted one is ''.
-_CSV = {"quote": '"', "escape": '"', "nullValue": "\u0001", "emptyValue": ""}
+# A quoted field up to its closing quote.
+_QUOTED = r'"(?:[^"]++|"")*+'
 
 # One field of a record that has a comma put before it.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
+FIELD_PATTERN = rf",({_QUOTED}(?:\"[^,]*+)?|[^,]*+)"
 
-# Columns a header may have; fields beyond are not read.
-MAX_FIELDS = 64
+# A line that starts a field and ends inside quotes.
+OPEN_PATTERN = rf'^(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+{_QUOTED}$'
 
 
-def csv_fields(text: Column, count: int) -> Column:
-    """The first ``count`` fields of one CSV record as an array; fields it lacks are null."""
-    schema = ", ".join(f"f{i} string" for i in range(count))
-    row = F.from_csv(text, F.lit(schema), _CSV)
-    # A lambda over a one-element array binds the parsed record, so it is parsed once.
-    return F.transform(F.array(row), lambda r: F.array(*[r[f"f{i}"] for i in range(count)]))[0]
+def csv_fields(text: Column) -> Column:
+    """The fields of one CSV record as an array; an unquoted empty field is null, a quoted one ''."""
 
+    def unquoted(raw: Column) -> Column:
+        inside = F.regexp_extract(raw, f"^({_QUOTED})", 1)
+        after = F.substring(raw, F.length(inside) + 2, F.length(raw))
+        value = F.concat(F.replace(F.substring(inside, F.lit(2), F.length(raw)), F.lit('""'), F.lit('"')), after)
+        return F.when(raw.startswith('"'), value).when(raw != "", raw)
 
-def field_count(text: Column) -> Column:
-    """Number of fields of one CSV record."""
-    return F.regexp_count(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1), unquoted)
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return F.contains(text, F.lit('"')) & text.rlike(OPEN_PATTERN)
 
 
 def file_kind(kind: str) -> Column:
@@ -71,7 +75,7 @@ def parse_typed_lines(
     text = remove_trailing_cr("line")
     parsed = lines.select("file_name", "line_no", text.alias("_t")).filter(
         F.col("_t") != ""
-    ).select("file_name", "line_no", csv_fields(F.col("_t"), len(columns)).alias("_f"))
+    ).select("file_name", "line_no", csv_fields(F.col("_t")).alias("_f"))
     out = []
     for i, name in enumerate(columns):
         # Empty and NULL mean missing whether or not the field was quoted.
@@ -96,16 +100,21 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     numbers the non-blank ones (blank lines are not records of their own).
     """
     text = remove_trailing_cr("line")
-    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-    base = lines.select("file_name", "line_no", text.alias("_t"), quotes.alias("_q"))
-    with_q = running_sums(base, "file_name", "line_no", ["_q"], inclusive=False)
-    # The next running sum reads its input twice: materialise it once.
-    starts = cut_lineage(with_q).select(
+    inside = running_switch(
+        lines.select("file_name", "line_no", text.alias("_t")),
+        "file_name",
+        "line_no",
+        from_off=ends_in_quotes(F.col("_t")),
+        # A line inside quotes reads as one that starts with the opening quote.
+        from_on=~F.contains("_t", F.lit('"')) | ends_in_quotes(F.concat(F.lit('"'), "_t")),
+        name="_inside",
+    )
+    starts = inside.select(
         "file_name",
         "line_no",
         "_t",
-        (F.col("_q_cum") % 2 == 0).cast("int").alias("_s"),
-        ((F.col("_q_cum") % 2 == 0) & (F.col("_t") != "")).cast("int").alias("_nb"),
+        (~F.col("_inside")).cast("int").alias("_s"),
+        (~F.col("_inside") & (F.col("_t") != "")).cast("int").alias("_nb"),
     )
     numbered = running_sums(starts, "file_name", "line_no", ["_s", "_nb"], inclusive=True)
     return numbered.groupBy("file_name", F.col("_s_cum").alias("record_seq")).agg(
@@ -135,16 +144,15 @@ def parse_header_records(lines: DataFrame, skip_long: bool = False) -> DataFrame
         .select(
             "file_name",
             "nonblank_seq",
-            csv_fields(F.col("text"), MAX_FIELDS).alias("_f"),
-            field_count(F.col("text")).alias("_n"),
+            csv_fields(F.col("text")).alias("_f"),
         )
     )
     headers = records.filter(F.col("nonblank_seq") == 1).select(
-        "file_name", F.col("_f").alias("_h"), F.col("_n").alias("_width")
+        "file_name", F.col("_f").alias("_h")
     )
     body = records.filter(F.col("nonblank_seq") > 1).join(headers, "file_name")
     if skip_long:
-        body = body.filter(F.col("_n") <= F.col("_width"))
+        body = body.filter(F.size("_f") <= F.size("_h"))
     cols = []
     for name in CANONICAL_COLUMNS:
         idx = F.array_position("_h", name)

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import SF
 from firmlens.operators.csv_records import assemble_records, parse_header_records, parse_typed_lines
-from firmlens.operators.sequences import running_sums
+from firmlens.operators.sequences import running_sums, running_switch
 from firmlens.plans.csv_files import export_roundtrip
 from firmlens.schema import CANONICAL_COLUMNS, LINES_SCHEMA
 from firmlens.session import work_dir
@@ -126,6 +126,54 @@ def test_fields_agree_with_the_csv_module(spark):
     assert second == ["a", "", "end", None]
 
 
+def test_stray_quotes_cost_no_record(spark):
+    import csv
+    import io
+    import random
+
+    # Made-up files: random quotes, commas and breaks, so that quotes open, close and stray anywhere.
+    rng = random.Random(11)
+    pieces = ['"', '"', '""', ",", ",", "a", "b c", '5" screen', "", "x"]
+    files = {
+        f"exports/raw-{i}.csv": [HEADER]
+        + ["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(rng.randint(1, 40))]
+        for i in range(60)
+    }
+    files["exports/raw-x.csv"] = [HEADER, 'A,5" screen,x', "B,c,d", 'E,"open ""f"" x', 'g" tail,h', "I"]
+    expected = {}
+    for name, file_lines in files.items():
+        records = [r for r in csv.reader(io.StringIO("\n".join(file_lines))) if r]
+        for i, record in enumerate(records[1:], 1):
+            padded = (record + [""] * 18)[:18]
+            expected[(name, i)] = tuple(padded)
+    got = {
+        (r.file_name, r.record_no): tuple(r[c] or "" for c in CANONICAL_COLUMNS)
+        for r in parse_header_records(lines_df(spark, files)).collect()
+    }
+    assert got == expected
+
+
+def test_running_switch_matches_a_loop(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(g, i, rng.random() < 0.4, rng.random() < 0.6) for g in ("a", "b", None) for i in range(90)]
+    df = spark.createDataFrame(rows, "g string, o long, off boolean, on boolean")
+    out = running_switch(df, "g", "o", F.col("off"), F.col("on"), "state", block_size=7)
+    got = {(r.g, r.o): r.state for r in out.collect()}
+    for g in ("a", "b", None):
+        state = False
+        for _, i, off, on in (r for r in rows if r[0] == g):
+            assert got[(g, i)] == state
+            state = on if state else off
+
+
+def test_header_may_have_any_number_of_columns(spark):
+    header = ",".join([f"x{i}" for i in range(200)] + ["firm"])
+    body = [header, ",".join(["v"] * 200 + ["Acme"])]
+    assert parse_header_records(lines_df(spark, {"e/raw-1.csv": body})).first().firm == "Acme"
+
+
 def test_integers_beyond_a_bigint_stay_text(spark):
     from firmlens.plans.csv_files import infer_column_types
 
