@@ -10,8 +10,7 @@ appends the groups it changed, with their running totals, to
 (``read_latest``). A replayed batch appends the same totals again, and the
 reader keeps one row per key, so nothing is counted twice and nothing written
 earlier is removed. Only changed groups are written per batch, never the
-whole state. Every ``COMPACT_EVERY`` batches the current table is written as
-a snapshot, so readers start from it instead of rescanning the whole log.
+whole state.
 """
 
 from __future__ import annotations
@@ -55,9 +54,6 @@ def _change_log_writer(path: str):
     return write_batch
 
 
-COMPACT_EVERY = 20
-
-
 def run_change_log(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
     """Run a streaming aggregation to the end, logging changed groups per batch."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(_change_log_writer(sink))
@@ -67,35 +63,17 @@ def run_change_log(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
 def run_and_read(
     aggregated: DataFrame, sink: str, checkpoint: str, keys: Sequence[str], schema: T.StructType
 ) -> DataFrame:
-    """Run to the end, snapshot the log when enough batches accumulated, read the current table."""
-    spark = aggregated.sparkSession
+    """Run to the end, then read the current table."""
     run_change_log(aggregated, sink, checkpoint)
-    compact_change_log(spark, sink, keys, schema, every=COMPACT_EVERY)
-    return read_latest(spark, sink, keys, schema)
-
-
-MANIFEST_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
-
-
-def last_snapshot(spark: SparkSession, sink: str) -> int | None:
-    """Batch id covered by the latest committed snapshot (the manifest has one row per snapshot)."""
-    return read_or_empty(spark, f"{sink}/_manifest", MANIFEST_SCHEMA).agg(F.max("upto")).first()[0]
+    return read_latest(aggregated.sparkSession, sink, keys, schema)
 
 
 def read_latest(
     spark: SparkSession, sink: str, keys: Sequence[str], schema: T.StructType
 ) -> DataFrame:
-    """Current value of every key: its row from the latest batch that changed it.
-
-    Reading starts from the latest committed snapshot and adds only the batch
-    folders after it (the ``batch_id`` filter prunes the older folders).
-    """
+    """Current value of every key: its row from the latest batch that changed it."""
     log_schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     log = read_or_empty(spark, sink, log_schema)
-    upto = last_snapshot(spark, sink)
-    if upto is not None:
-        base = read_or_empty(spark, f"{sink}/_snapshots/upto={upto}", log_schema)
-        log = base.unionByName(log.filter(F.col("batch_id") > upto))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), "batch_id")
     if keys:
@@ -103,32 +81,6 @@ def read_latest(
     return log.agg(latest.alias("_v")).select("_v.*")
 
 
-def compact_change_log(
-    spark: SparkSession, sink: str, keys: Sequence[str], schema: T.StructType, every: int = 1
-) -> int | None:
-    """Snapshot the current table when ``every`` or more batches arrived since the last one.
-
-    The snapshot is written to ``<sink>/_snapshots/upto=<n>`` and committed by
-    appending ``n`` to the manifest; a snapshot without its manifest row is
-    ignored by readers. Nothing is deleted: older batch folders stay but are
-    no longer read. Returns the batch id of the latest snapshot.
-    """
-    upto = last_snapshot(spark, sink)
-    log_schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    recent = read_or_empty(spark, sink, log_schema)
-    if upto is not None:
-        recent = recent.filter(F.col("batch_id") > upto)
-    newest = recent.agg(F.max("batch_id"), F.countDistinct("batch_id")).first()
-    if newest[0] is None or newest[1] < every:
-        return upto
-    current = read_latest(spark, sink, keys, schema).withColumn("batch_id", F.lit(newest[0]))
-    current.write.mode("errorifexists").parquet(f"{sink}/_snapshots/upto={newest[0]}")
-    spark.createDataFrame([(int(newest[0]),)], MANIFEST_SCHEMA).write.mode("append").parquet(
-        f"{sink}/_manifest"
-    )
-    return int(newest[0])
-
-
 # Jobs -----------------------------------------------------------------------
 
 # Running per-firm totals kept by the leaderboard-style streams.

@@ -108,42 +108,15 @@ def test_append_new_files_once_per_file(spark):
     assert once.count() == expected.filter(F.col("file_name") == clean_files[0]).count()
 
 
-def test_compacted_change_log_reads_the_same(spark):
-    from pyspark.sql import types as T
-
-    base = work_dir(spark, "compact-test")
-    reviews = spark.read.parquet(f"{SF}/review_store.parquet")
-    split_into_arrivals(reviews, f"{base}/src")
-    sink, ck = f"{base}/board", f"{base}/ck"
-    schema = T.StructType([
-        T.StructField("firm", T.StringType()),
-        T.StructField("review_count", T.LongType()),
-        T.StructField("total", T.DoubleType()),
-    ])
-    jobs.stream_firm_leaderboard(spark, f"{base}/src/arrival-[0]", sink, ck)
-    before = jobs.read_latest(spark, sink, ["firm"], schema)
-    assert jobs.compact_change_log(spark, sink, ["firm"], schema) is not None
-    assert_same_rows(jobs.read_latest(spark, sink, ["firm"], schema).toPandas(), before.toPandas())
-    # Batches after the snapshot are added on top of it.
-    board = jobs.stream_firm_leaderboard(spark, f"{base}/src/arrival-[0-2]", sink, ck)
-    expected = leaderboards.weighted_board(reviews).select("firm", "review_count", "weighted_rating")
-    assert_same_rows(board.toPandas(), expected.toPandas())
-    # Fewer new batches than asked for: no new snapshot.
-    upto = jobs.last_snapshot(spark, sink)
-    assert jobs.compact_change_log(spark, sink, ["firm"], schema, every=100) == upto
-
-
-def test_one_file_per_micro_batch(spark, monkeypatch):
+def test_one_file_per_micro_batch(spark):
     base = work_dir(spark, "multi-batch-test")
     reviews = spark.read.parquet(f"{SF}/review_store.parquet")
     split_into_arrivals(reviews, f"{base}/src", parts=4)
-    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
     src = f"{base}/src/arrival-[0-3]"
     board = jobs.stream_firm_leaderboard(spark, src, f"{base}/b", f"{base}/ckb", max_files_per_trigger=1)
     months = jobs.stream_monthly_review_counts(
         spark, src, f"{base}/m", f"{base}/ckm", max_files_per_trigger=1)
     kw = jobs.stream_keyword_scores(spark, src, f"{base}/k", f"{base}/ckk", max_files_per_trigger=1)
-    assert jobs.last_snapshot(spark, f"{base}/b") is not None
     expected = leaderboards.weighted_board(reviews).select("firm", "review_count", "weighted_rating")
     assert_same_rows(board.toPandas(), expected.toPandas())
     assert_same_rows(kw.toPandas(), keyword_net_scores(reviews).toPandas())
