@@ -1,18 +1,22 @@
 """Language-model scores from a probabilistic suffix tree.
 
 The model spells texts: it predicts each byte from the bytes before it, where a
-text is its words in turn and then an end mark. Contexts have variable length. A longer context is kept only if it is frequent enough and if
-what follows it diverges from what follows its suffix; each prediction uses the
-longest kept suffix of what has been read. Its distribution is smoothed with
-that of the next shorter one, down to the uniform distribution.
-
-Spark counts the contexts of the whole corpus. Those that make up less than a
-given share of all predictions are left out, which bounds the tree whatever
-the size of the corpus, so every task can hold it.
+text is its words in turn and then an end mark. Contexts have variable length.
+A longer context is kept only if what follows it diverges from what follows its
+suffix; each prediction uses the longest kept suffix of what has been read. Its
+distribution is smoothed with that of the next shorter one, down to the uniform
+distribution.
+
+The tree grows with the corpus and is never in one place. Documents are cut into
+blocks, and a block lists its distinct words and grams (a byte with the bytes
+before it). These lists are dealt by key over buckets, where the counts of all
+blocks meet. The tree is built from the counted grams in parts that share their
+last bytes, and every bucket sends each block the values it listed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import chain
 
@@ -26,200 +30,207 @@ from pyspark.sql import functions as F
 from firmlens.llm.corpus import documents, slices, store, text_of
 
 DEPTH = 5  # longest context, in bytes; contexts and the byte after them fit in one integer
-MIN_SHARE = 1e-7  # of all predictions: at most ten million entries of each length
+MIN_COUNT = 2  # how often a byte must follow a context to have a chance of its own there
 MIN_GAIN = 4.0  # bits by which a context must improve on its suffix over the corpus
 FOLDS, HELD_OUT = 5, 1
-END = 0  # stands for the end of a text among word hashes
-BLOCK = 8_000_000  # characters whose words are looked up together
-CHUNK = 1_000_000  # characters whose grams are held at once
+BLOCK = 32_000_000  # characters whose words and grams are listed together
+CHUNK = 2_000_000  # characters that are spelled out at once
+BLOCKS_A_BUCKET = 4  # buckets grow in number with the blocks, not in size
+GRAMS_A_PART = 500_000
+MIX = 0x9E3779B97F4A7C15  # odd, so multiplying by it spreads grams over buckets and can be undone
+UNMIX = pow(MIX, -1, 1 << 64)
 
 
-def _words(text: str) -> list[bytes]:
+def split_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split()
 
 
-def _grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of " word word ... word\\n" but the first, with up to DEPTH bytes before it.
+def spell(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of every byte of "word word ... word\\n" for each text, and how many each text has.
 
-    The bytes of a gram fill an integer from the right. Also returns how many each text has.
+    A gram holds the byte and the DEPTH bytes before it, which fill an integer
+    from the right. A space and then zeros come before a text.
     """
-    lines = [b" " + b" ".join(words) + b"\n" for words in texts]
-    symbols = np.frombuffer(b"".join(lines), np.uint8).astype(np.int64)
+    lines = [b"\0" * DEPTH + b" " + b" ".join(words) + b"\n" for words in texts]
+    one = np.frombuffer(b"".join(lines), np.uint8).astype(np.uint64)
+    two, six = one.copy(), np.zeros_like(one)
+    two[1:] |= one[:-1] << np.uint64(8)
+    six |= two
+    six[2:] |= two[:-2] << np.uint64(16)
+    six[4:] |= two[:-4] << np.uint64(32)
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    inner = np.ones(len(one), bool)
     starts = np.cumsum(lengths) - lengths
-    grams = symbols.copy()
-    for back in range(1, DEPTH + 1):
-        before = np.zeros_like(symbols)
-        before[back:] = symbols[:-back]
-        for i in range(back):  # nothing comes before a text
-            before[np.minimum(starts + i, len(before) - 1)] = 0
-        grams |= before << (8 * back)
-    inner = np.ones(len(symbols), bool)
-    inner[starts] = False
-    return grams[inner], lengths - 1
-
-
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        for texts in slices(batch["text"], CHUNK):
-            own, n = np.unique(_grams([_words(t) for t in texts])[0], return_counts=True)
-            keys, which = np.unique(np.r_[keys, own], return_inverse=True)
-            counts = np.bincount(which, np.r_[counts, n]).astype(np.int64)
-            if len(keys) > 1_500_000:
-                yield pd.DataFrame({"gram": keys, "n": counts})
-                keys, counts = keys[:0], counts[:0]
-    yield pd.DataFrame({"gram": keys, "n": counts})
-
-
-class SuffixTree:
-    """Kept contexts and the smoothed chances of the bytes after them, as sorted arrays."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """``grams`` are sorted and hold, with every context, all its suffixes."""
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order].astype(np.float64)
-        levels = [
-            (grams >= 1 << (8 * k)) & (grams < 1 << (8 * (k + 1))) for k in range(DEPTH + 1)
-        ]
-        self.levels: list[tuple[np.ndarray, ...]] = []
-        for k, level in enumerate(levels):
-            own, n = grams[level], counts[level]
-            if not len(own):
-                break
-            contexts, at = np.unique(own >> 8, return_inverse=True)
-            listed = np.bincount(at, n)
-            kinds = np.bincount(at).astype(np.float64)
-            if k:
-                # How often a context occurs is the count of its own last byte one level up.
-                before, before_n = grams[levels[k - 1]], counts[levels[k - 1]]
-                whole = np.maximum(before_n[np.searchsorted(before, contexts)], listed)
-            else:
-                whole = listed
-            # What rare bytes took, and one for each listed byte, goes to the shorter context.
-            escape = (whole - listed + kinds) / (whole + kinds)
-            shorter = self.chances(own & ((1 << (8 * k)) - 1)) if k else np.full(len(own), 1 / 256)
-            chance = n / (whole + kinds)[at] + escape[at] * shorter
-            if k:
-                gain = np.bincount(at, n * np.log2(chance / shorter))
-                kept = gain >= MIN_GAIN
-                # A context stays reachable only through its suffix.
-                if k > 1:
-                    parent = self.levels[k - 1][0]
-                    suffix = contexts & ((1 << (8 * (k - 1))) - 1)
-                    i = np.searchsorted(parent, suffix).clip(0, max(len(parent) - 1, 0))
-                    kept &= parent[i] == suffix if len(parent) else False
-                inside = kept[at]
-                contexts, escape = contexts[kept], escape[kept]
-                own, chance = own[inside], chance[inside]
-            self.levels.append((contexts, escape, own, chance))
-            if not len(contexts):
-                break
-
-    def chances(self, grams: np.ndarray) -> np.ndarray:
-        """The chance of each gram's last byte after its other bytes."""
-        out = np.full(len(grams), 1 / 256)
-        for k, (contexts, escape, own, chance) in enumerate(self.levels):
-            if not len(contexts):
-                break
-            # Grams shorter than the level have no such context and keep what they have.
-            part = grams & ((1 << (8 * (k + 1))) - 1)
-            i = np.searchsorted(contexts, part >> 8).clip(0, len(contexts) - 1)
-            known = (contexts[i] == part >> 8) & ((part >> 8 * k > 0) if k else True)
-            if k:
-                known &= part >= 1 << (8 * k)
-            j = np.searchsorted(own, part).clip(0, len(own) - 1)
-            listed = own[j] == part
-            out = np.where(known, np.where(listed, chance[j], escape[i] * out), out)
-        return out
-
-    def text_scores(self, texts: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of each text, its end included."""
-        grams, lengths = _grams(texts)
-        keys, which = np.unique(grams, return_inverse=True)
-        logs = np.log10(self.chances(keys))[which]
-        return np.add.reduceat(logs, np.cumsum(lengths) - lengths)
-
-
-def fit_suffix_tree(texts: DataFrame, min_share: float = MIN_SHARE) -> SuffixTree:
-    """Learn the tree from every row of ``texts`` (text).
-
-    At most ``1 / min_share`` entries of each length reach the driver.
-    """
-    longest = store(
-        texts.select(text_of().alias("text"))
-        .mapInPandas(_count_grams, "gram long, n long")
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n")),
-        "suffix-grams",
-    )
-    total = longest.agg(F.sum("n")).first()[0] or 0
-    # A gram counts for each of its suffixes, which end in the same byte.
-    suffixes = F.array(*[F.col("gram").bitwiseAND((1 << (8 * k)) - 1) for k in range(1, DEPTH + 2)])
-    frequent = (
-        longest.select(F.explode(F.array_distinct(suffixes)).alias("gram"), "n")
-        .groupBy("gram")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= min_share * total)
-        .toPandas()
-    )
-    return SuffixTree(frequent["gram"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64))
+    for i in range(DEPTH + 1):
+        inner[starts + i] = False
+    return six[inner], lengths - DEPTH - 1
+
+
+def add_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, with the sums of their counts."""
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int64)
+
+
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 BLOCKS = (
-    "block string, doc_ids array<long>, held_out array<boolean>, lengths binary, scores binary,"
-    " words binary, training binary, tokens binary"
+    "block string, doc_ids array<long>, held_out array<boolean>, texts array<string>,"
+    " words binary, word_counts binary, grams binary, gram_counts binary"
 )
 
 
-def _encode_blocks(tree: SuffixTree):
-    """Turn documents into blocks: distinct word hashes, each token's place among them, tree scores."""
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = 0
-        for batch in batches:
-            for texts in slices(batch["text"], BLOCK):
-                rows = batch.loc[texts.index]
-                split = [_words(t) for t in texts]
-                place = {w: i for i, w in enumerate(set(chain.from_iterable(split)))}
-                words = list(place)
+def _list_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Blocks of documents with their distinct words and grams and how often training texts have them."""
+    number = 0
+    for batch in batches:
+        for texts in slices(batch["text"], BLOCK):
+            rows = batch.loc[texts.index]
+            words, word_counts, grams, gram_counts = [], [], [], []
+            for chunk in slices(texts, CHUNK):
+                learns = ~rows.loc[chunk.index, "held_out"].to_numpy(bool)
+                split = [split_words(t) for t in chunk]
                 lengths = np.fromiter(map(len, split), np.int64, len(split))
-                sizes = [len(part) for part in slices(texts, CHUNK)]
-                starts = np.cumsum([0, *sizes])
-                scores = np.concatenate(
-                    [tree.text_scores(split[a : a + n]) for a, n in zip(starts, sizes)]
-                )
+                place = {w: i for i, w in enumerate(set(chain.from_iterable(split)))}
                 tokens = np.fromiter(
-                    map(place.__getitem__, chain.from_iterable(split)), np.uint32, lengths.sum()
+                    map(place.__getitem__, chain.from_iterable(split)), np.int64, lengths.sum()
                 )
-                owner = np.repeat(np.arange(len(split)), lengths)
-                learns = ~rows["held_out"].to_numpy(bool)
-                training = np.bincount(tokens[learns[owner]], minlength=len(words))
-                hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-                number += 1
+                words.append(_word_hashes(list(place)))
+                word_counts.append(np.bincount(tokens, np.repeat(learns, lengths), len(place)))
+                every, sizes = spell(split)
+                codes, distinct = pd.factorize(every)
+                grams.append(distinct * np.uint64(MIX))
+                gram_counts.append(np.bincount(codes, np.repeat(learns, sizes), len(distinct)))
+            listed = [x.tobytes() for pair in ((words, word_counts), (grams, gram_counts)) for x in add_counts(*pair)]
+            number += 1
+            ids = [None if pd.isna(i) else int(i) for i in rows["doc_id"]]
+            block = f"{TaskContext.get().partitionId()}-{number}"
+            yield pd.DataFrame(
+                [(block, ids, rows["held_out"].tolist(), texts.tolist(), *listed)],
+                columns=["block", "doc_ids", "held_out", "texts", "words", "word_counts", "grams", "gram_counts"],
+            )
+
+
+def _deal(blocks: DataFrame, keys: str, counts: str, bits: int) -> DataFrame:
+    """(bucket, block, keys, counts): each block's sorted list cut at the first bits of the keys."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                own, n = np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int64)
+                bucket = (own >> np.uint64(64 - bits)).astype(np.int64)
+                names, starts = np.unique(bucket, return_index=True)
+                ends = np.append(starts[1:], len(own))
                 yield pd.DataFrame(
                     {
-                        "block": [f"{TaskContext.get().partitionId()}-{number}"],
-                        "doc_ids": [[None if pd.isna(i) else int(i) for i in rows["doc_id"]]],
-                        "held_out": [rows["held_out"].tolist()],
-                        "lengths": [lengths.tobytes()],
-                        "scores": [scores.tobytes()],
-                        "words": [hashes.tobytes()],
-                        "training": [training.astype(np.int64).tobytes()],
-                        "tokens": [tokens.tobytes()],
+                        "bucket": names,
+                        "block": row.block,
+                        "keys": [own[a:b].tobytes() for a, b in zip(starts, ends)],
+                        "counts": [n[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, ends)],
                     }
                 )
 
-    return encode
+    listed = blocks.select("block", F.col(keys).alias("keys"), F.col(counts).alias("counts"))
+    return listed.mapInPandas(cut, "bucket long, block string, keys binary, counts binary")
 
 
-def _unpack_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            words = np.frombuffer(row.words, np.int64)
-            yield pd.DataFrame(
-                {"block": row.block, "word": words, "n": np.frombuffer(row.training, np.int64)}
-            )
+def _merge(dealt: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return add_counts(
+        [np.frombuffer(k, np.uint64) for k in dealt["keys"]],
+        [np.frombuffer(c, np.uint32) for c in dealt["counts"]],
+    )
+
+
+REPLIES = "block string, bucket long, answers binary, distinct long, total long"
+
+
+def _count_words(dealt: pd.DataFrame) -> pd.DataFrame:
+    """Tell each block how often all training texts have its words; the first row also sums up the bucket."""
+    keys, counts = _merge(dealt)
+    answers = [counts[np.searchsorted(keys, np.frombuffer(k, np.uint64))].tobytes() for k in dealt["keys"]]
+    first = np.arange(len(dealt)) == 0
+    return pd.DataFrame(
+        {
+            "block": dealt["block"],
+            "bucket": dealt["bucket"],
+            "answers": answers,
+            "distinct": np.where(first, (counts > 0).sum(), 0),
+            "total": np.where(first, counts.sum(), 0),
+        }
+    )
+
+
+def _count_grams(dealt: pd.DataFrame) -> pd.DataFrame:
+    keys, counts = _merge(dealt)
+    return pd.DataFrame({"gram": (keys * np.uint64(UNMIX)).astype(np.int64), "n": counts})
+
+
+def grow_tree(grams: np.ndarray, counts: np.ndarray, chances: np.ndarray, lengths: range) -> np.ndarray:
+    """The chance of each gram's last byte, once contexts of these ``lengths`` are added to shorter ones.
+
+    ``grams`` are distinct and hold all that share a context; ``chances`` are
+    those under the shorter contexts. Grams that never occur in training have
+    a count of zero and get a chance as well.
+    """
+    alive = np.ones(len(grams), bool)  # a context is reached only through its suffix
+    for k in lengths:
+        own, first, at = np.unique(grams & ((1 << (8 * (k + 1))) - 1), return_index=True, return_inverse=True)
+        n = np.bincount(at, counts, len(own))
+        shorter = chances[first]
+        contexts, of = np.unique(own >> 8, return_inverse=True)
+        listed = n >= MIN_COUNT
+        whole = np.bincount(of, n, len(contexts))
+        kinds = np.bincount(of, listed, len(contexts))
+        # What rare bytes took, and one for each listed byte, goes to the shorter context.
+        rest = whole - np.bincount(of, n * listed, len(contexts)) + kinds
+        base = np.maximum(whole + kinds, 1)
+        chance = np.where(listed, n, 0) / base[of] + (rest / base)[of] * shorter
+        gain = np.bincount(of[listed], (n * np.log2(np.maximum(chance, 1e-300) / shorter))[listed], len(contexts))
+        kept = (kinds > 0) if k == 0 else (gain >= MIN_GAIN)
+        alive &= kept[of][at]
+        chances = np.where(alive, chance[at], chances)
+    return chances
+
+
+def gram_chances(counted: DataFrame, bits: int) -> DataFrame:
+    """(bucket, gram, chance) of every row of ``counted`` (gram, n): the whole tree, as its predictions.
+
+    Contexts of up to one byte have at most 65,792 entries, whatever the
+    corpus; they are worked out first. Longer ones are grown in parts that share
+    the last two bytes of context.
+    """
+    pairs = counted.groupBy(F.col("gram").bitwiseAND(0xFFFF).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    pairs = pairs.sort_values("gram")
+    short = pairs["gram"].to_numpy(np.int64)
+    short_chances = grow_tree(short, pairs["n"].to_numpy(np.float64), np.full(len(short), 1 / 256), range(2))
+
+    def grow(part: pd.DataFrame) -> pd.DataFrame:
+        grams = part["gram"].to_numpy(np.int64)
+        start = short_chances[np.searchsorted(short, grams & 0xFFFF)]
+        chances = grow_tree(grams, part["n"].to_numpy(np.float64), start, range(2, DEPTH + 1))
+        bucket = (grams.astype(np.uint64) * np.uint64(MIX)) >> np.uint64(64 - bits)  # as in _deal
+        return pd.DataFrame({"bucket": bucket.astype(np.int64), "gram": grams, "chance": chances})
+
+    parts = max(8, counted.count() // GRAMS_A_PART)
+    context = F.shiftright("gram", 8).bitwiseAND(0xFFFF)
+    return counted.groupBy(F.pmod(F.xxhash64(context), F.lit(parts))).applyInPandas(
+        grow, "bucket long, gram long, chance double"
+    )
+
+
+def _send_chances(dealt: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """Tell each block the logarithms of the chances of its grams."""
+    keys = known["gram"].to_numpy(np.int64).astype(np.uint64) * np.uint64(MIX)
+    order = np.argsort(keys)
+    logs = np.log10(known["chance"].to_numpy()[order])
+    answers = [logs[np.searchsorted(keys[order], np.frombuffer(k, np.uint64))].astype("f4").tobytes() for k in dealt["keys"]]
+    return pd.DataFrame(
+        {"block": dealt["block"], "bucket": dealt["bucket"], "answers": answers, "distinct": 0, "total": 0}
+    )
 
 
 SCORES = (
@@ -245,45 +256,65 @@ def score_documents(docs: DataFrame) -> DataFrame:
         held_out.alias("held_out"),
         text_of(docs["text"]).alias("text"),
     )
-    tree = fit_suffix_tree(rows.where(~F.col("held_out")))
-    blocks = store(rows.mapInPandas(_encode_blocks(tree), BLOCKS), "score-blocks")
-    words = blocks.select("block", "words", "training").mapInPandas(
-        _unpack_words, "block string, word long, n long"
-    )
-    counts = store(
-        words.where("n > 0").groupBy("word").agg(F.sum("n").alias("c")), "score-words"
-    )
-    seen = counts.agg(F.count("*"), F.sum("c")).first()
-    texts = rows.where(~F.col("held_out")).count()
-    vocabulary, total = seen[0] + (texts > 0), (seen[1] or 0) + texts
+    blocks = store(rows.mapInPandas(_list_blocks, BLOCKS), "score-blocks")
+    size = blocks.agg(
+        F.count("*"), F.sum(F.size(F.filter("held_out", lambda h: ~h)))
+    ).first()
+    bits = max(3, math.ceil(math.log2(max(1, size[0] / BLOCKS_A_BUCKET))))
+    texts = size[1] or 0
+
+    words = _deal(blocks, "words", "word_counts", bits)
+    word_replies = store(words.groupBy("bucket").applyInPandas(_count_words, REPLIES), "score-words")
+    seen = word_replies.agg(F.sum("distinct"), F.sum("total")).first()
+    vocabulary, total = (seen[0] or 0) + (texts > 0), (seen[1] or 0) + texts
     spread = total + 0.5 * (vocabulary + 1)
 
-    def combine(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    grams = _deal(blocks, "grams", "gram_counts", bits)
+    counted = store(grams.groupBy("bucket").applyInPandas(_count_grams, "gram long, n long"), "suffix-grams")
+    chances = gram_chances(counted, bits)
+    gram_replies = (
+        grams.groupBy("bucket").cogroup(chances.groupBy("bucket")).applyInPandas(_send_chances, REPLIES)
+    )
+
+    def score(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         row = block.iloc[0]
-        words_, tokens = np.frombuffer(row.words, np.int64), np.frombuffer(row.tokens, np.uint32)
-        lengths = np.frombuffer(row.lengths, np.int64)
-        order = np.argsort(words_)
-        count = np.zeros(len(words_), np.float64)
-        at = np.searchsorted(words_[order], known["word"].to_numpy(np.int64))
-        count[order[at]] = known["c"].to_numpy(np.float64)
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        logs = np.log10((count + 0.5) / spread)[tokens]
-        end = np.log10((texts + 0.5) / spread)
-        return pd.DataFrame(
-            {
-                "doc_id": pd.array(row.doc_ids, "Int64"),
-                "held_out": row.held_out,
-                "n_tokens": lengths + 1,
-                "n_known": np.bincount(owner, count[tokens] > 0, len(lengths)).astype(np.int64)
-                + (texts > 0),
-                "train_tokens": total,
-                "base_score": np.bincount(owner, logs, len(lengths)) + end,
-                "score": np.frombuffer(row.scores, np.float64),
-            }
-        )
-
-    known = words.select("block", "word").join(counts, "word")
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(combine, SCORES)
+        replies = replies.sort_values("bucket")
+        counts = np.frombuffer(b"".join(replies.loc[replies["kind"] == "words", "answers"]), np.int64)
+        logs = np.frombuffer(b"".join(replies.loc[replies["kind"] == "grams", "answers"]), "f4").astype(np.float64)
+        hashes = np.frombuffer(row.words, np.uint64)
+        keys = np.frombuffer(row.grams, np.uint64)
+        out = []
+        for chunk in slices(pd.Series(row.texts, dtype=object), CHUNK):
+            split = [split_words(t) for t in chunk]
+            lengths = np.fromiter(map(len, split), np.int64, len(split))
+            distinct = list(set(chain.from_iterable(split)))
+            found = counts[np.searchsorted(hashes, _word_hashes(distinct))] if distinct else counts[:0]
+            count_of = dict(zip(distinct, found.tolist()))
+            count = np.fromiter(map(count_of.__getitem__, chain.from_iterable(split)), np.float64, lengths.sum())
+            owner = np.repeat(np.arange(len(split)), lengths)
+            every, sizes = spell(split)
+            codes, own = pd.factorize(every)
+            spelled = logs[np.searchsorted(keys, own * np.uint64(MIX))][codes]
+            out.append(
+                pd.DataFrame(
+                    {
+                        "n_tokens": lengths + 1,
+                        "n_known": np.bincount(owner, count > 0, len(split)).astype(np.int64) + (texts > 0),
+                        "train_tokens": total,
+                        "base_score": np.bincount(owner, np.log10((count + 0.5) / spread), len(split))
+                        + np.log10((texts + 0.5) / spread),
+                        "score": np.add.reduceat(spelled, np.cumsum(sizes) - sizes),
+                    }
+                )
+            )
+        scores = pd.concat(out, ignore_index=True)
+        scores.insert(0, "doc_id", pd.array(row.doc_ids, "Int64"))
+        scores.insert(1, "held_out", row.held_out)
+        return scores
+
+    replies = word_replies.withColumn("kind", F.lit("words")).union(gram_replies.withColumn("kind", F.lit("grams")))
+    needed = blocks.drop("word_counts", "gram_counts")
+    return needed.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(score, SCORES)
 
 
 def run_suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,10 +238,6 @@ def test_tree_is_a_distribution_and_learns_its_source(spark):
     stop = -(np.log10(1 / 3) / 3 + np.log10(2 / 3) * 2 / 3)
     entropy = 3 * (np.log10(8) + stop)
     assert -sum(r.score for r in held) <= 1.05 * entropy * sum(r.n_tokens for r in held)
-    tree = suffix_tree.fit_suffix_tree(docs)
-    for context in (b" ", b"ka", b"zz"):
-        start = int.from_bytes(context, "big") << 8
-        assert tree.chances(start + np.arange(1, 256)).sum() == pytest.approx(1, abs=0.02)
 
 
 def test_passages_with_edits_are_found(spark):
