@@ -4,8 +4,10 @@ Each text has a 64-bit fingerprint. A counting quotient filter stores
 fingerprints compactly: the leading bits (the quotient) name a slot, which
 keeps only the remaining bits, sorted, each with a count. Every partition
 builds its own filter; filters merge without loss by merging the sorted
-remainders of each slot and adding their counts. Fingerprints with a count
-above one may be copies, and only their texts are compared, byte by byte.
+remainders of each slot and adding their counts. Only slots in use are stored,
+so a filter's size follows the fingerprints it holds, not those of the corpus.
+Fingerprints with a count above one may be copies, and only their texts are
+compared, byte by byte.
 """
 
 from __future__ import annotations
@@ -20,16 +22,16 @@ from pyspark.sql import functions as F
 
 from firmlens.llm.corpus import ascii_lower, documents, store, text_of
 
-SLOT_BITS = 12
+SLOT_BITS = 17
 PER_SLOT = 8  # expected fingerprints of a slot, which sets the number of segments
-FILTER = "segment long, runs binary, remainders binary, counts binary"
+FILTER = "segment long, slots binary, runs binary, remainders binary, counts binary"
 
 
 def build_filter(fingerprints: np.ndarray, counts: np.ndarray, segment_bits: int) -> pd.DataFrame:
     """Sorted distinct fingerprints and their counts as one row per filter segment.
 
-    A segment covers the fingerprints that share their first bits. ``runs``
-    holds the number of remainders in each of its slots.
+    A segment covers the fingerprints that share their first bits. ``slots``
+    holds those of its slots that are in use, ``runs`` their numbers of remainders.
     """
     rest = 64 - segment_bits
     shift = np.uint64(rest - SLOT_BITS)
@@ -38,19 +40,25 @@ def build_filter(fingerprints: np.ndarray, counts: np.ndarray, segment_bits: int
     rows = []
     for name, start, stop in zip(names, starts, [*starts[1:], len(fingerprints)]):
         own = fingerprints[start:stop]
-        slots = (own >> shift) & np.uint64((1 << SLOT_BITS) - 1)
-        runs = np.bincount(slots.astype(np.int64), minlength=1 << SLOT_BITS).astype(np.uint32)
+        slots, runs = np.unique((own >> shift) & np.uint64((1 << SLOT_BITS) - 1), return_counts=True)
         remainders = own & np.uint64((1 << int(shift)) - 1)
         rows.append(
-            (int(name), runs.tobytes(), remainders.tobytes(), counts[start:stop].tobytes())
+            (
+                int(name),
+                slots.astype(np.uint32).tobytes(),
+                runs.astype(np.uint32).tobytes(),
+                remainders.tobytes(),
+                counts[start:stop].tobytes(),
+            )
         )
-    return pd.DataFrame(rows, columns=["segment", "runs", "remainders", "counts"])
+    return pd.DataFrame(rows, columns=["segment", "slots", "runs", "remainders", "counts"])
 
 
 def read_filter(row, segment_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints and counts that a filter segment holds."""
     shift = 64 - segment_bits - SLOT_BITS
-    slots = np.repeat(np.arange(1 << SLOT_BITS, dtype=np.uint64), np.frombuffer(row.runs, np.uint32))
+    used = np.frombuffer(row.slots, np.uint32).astype(np.uint64)
+    slots = np.repeat(used, np.frombuffer(row.runs, np.uint32))
     first = np.uint64((int(row.segment) << SLOT_BITS) << shift)
     keys = first | slots << np.uint64(shift) | np.frombuffer(row.remainders, np.uint64)
     return keys, np.frombuffer(row.counts, np.int64)
@@ -64,10 +72,14 @@ def merge_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return (keys[starts], np.add.reduceat(counts, starts)) if len(keys) else (keys, counts)
 
 
+def segment_bits(rows: float) -> int:
+    """First bits that name a filter's segments, for a corpus of so many rows."""
+    return max(0, math.ceil(math.log2(max(rows, 1) / (PER_SLOT << SLOT_BITS))))
+
+
 def repeated_fingerprints(hashed: DataFrame) -> DataFrame:
     """(fingerprint): those that occur more than once in ``hashed``, through merged filters."""
-    rows = hashed.count()
-    bits = max(0, math.ceil(math.log2(max(rows, 1) / (PER_SLOT << SLOT_BITS))))
+    bits = segment_bits(hashed.count())
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -117,20 +129,20 @@ def group_exact_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "exact-suspects",
     )
-    groups = suspects.groupBy("fingerprint", "text").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    compared = suspects.join(groups, ["fingerprint", "text"]).select(
-        "doc_id", "keep_id", "group_size", F.sha2("text", 256).alias("sha")
-    )
-    single = hashed.join(repeated, "fingerprint", "left_anti").select(
-        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "sha"
+    # Copies find their group by its digest, without their texts. The groups are stored first,
+    # which lets Spark split the copies of a very common text.
+    groups = store(
+        suspects.groupBy("fingerprint", "text")
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .select(F.sha2("text", 256).alias("sha"), "keep_id", "group_size"),
+        "exact-groups",
     )
-    return compared.union(single).select(
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return hashed.join(groups, "sha", "left").select(
         "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         F.col("sha").alias("text_sha256"),
     )
 
