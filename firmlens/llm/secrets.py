@@ -5,7 +5,7 @@ content. The ledger records every pair of content and rule version that has
 been scanned, with its findings. A run scans only pairs the ledger lacks, each
 content once however many versions hold it, and joins the findings back to
 every version. Changing a rule means raising its version: only that rule is
-then run again.
+then run again. The ledger is a table that each run reads and appends to.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.llm.corpus import documents, row_key, store, text_of
+from firmlens.session import checkpoint_root
+from firmlens.sources.tables import read_or_empty
 
 
 class Rule(NamedTuple):
@@ -61,8 +63,9 @@ def scan_unseen(
     """Scan what the ledger lacks.
 
     ``versions`` is (path, text). Returns (path, blob) for every version, and
-    the new ledger rows (blob, rule, version, spans); append them to the ledger
-    to keep them. Null texts count as empty.
+    the new ledger rows (blob, rule, version, spans). Null texts count as empty.
+    Rows that repeat path and text stay in the result, each content is scanned
+    once; an empty table gives empty results.
     """
     text = text_of(versions["text"])
     key = row_key(versions["path"], versions["text"])
@@ -125,20 +128,36 @@ def findings_by_version(
     current = ledger.sparkSession.createDataFrame(
         [(r.kind, r.version, i) for i, r in enumerate(rules)], "rule string, version int, place int"
     )
-    spans = (
+    # Stored first, which lets Spark split the versions of a very common content.
+    spans = store(
         ledger.where(F.size("spans") > 0)
         .join(F.broadcast(current), ["rule", "version"])
         .select("blob", "rule", "place", F.inline("spans"))
         .groupBy("blob")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "place", F.col("rule").alias("kind"), "end"))).alias("found"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "place", F.col("rule").alias("kind"), "end"))).alias("found")),
+        "secret-findings",
     )
     return paths.join(spans, "blob", "left").select("path", "found")
 
 
-def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: counts by kind, and the spans as kind:start:end."""
-    versions = documents(spark, data_dir).select(F.col("doc_id").alias("path"), "text")
-    found = findings_by_version(*scan_unseen(versions))
+def scan_with_ledger(versions: DataFrame, path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """(path, found) for every version, scanning only what the ledger at ``path`` lacks.
+
+    What is scanned is appended to the ledger, which the first run creates. A
+    run that stops before that is repeated by the next; runs at the same time may
+    both append a content, which does no harm.
+    """
+    spark = versions.sparkSession
+    schema = spark.createDataFrame([], LEDGER).schema
+    paths, scanned = scan_unseen(versions, read_or_empty(spark, path, schema), rules)
+    scanned.select(*schema.names).write.mode("append").parquet(path)
+    ledger = spark.read.schema(schema).parquet(path).dropDuplicates(["blob", "rule", "version"])
+    return findings_by_version(paths, ledger, rules)
+
+
+def secret_digest(versions: DataFrame, ledger_path: str) -> DataFrame:
+    """(doc_id, n_assign, n_access, n_hex, spans, base_sha256): counts by kind, spans as kind:start:end."""
+    found = scan_with_ledger(versions, ledger_path)
 
     def count(kind: str):
         return F.greatest(F.size(F.filter("found", lambda s: s["kind"] == kind)), F.lit(0))
@@ -151,3 +170,9 @@ def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         *[count(r.kind).cast("long").alias(f"n_{r.kind}") for r in RULES],
         F.array_join(named, ",").alias("spans"),
     ).select("*", F.sha2("spans", 256).alias("base_sha256"))
+
+
+def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document; the ledger lies in the shared work folder and serves later runs."""
+    versions = documents(spark, data_dir).select(F.col("doc_id").alias("path"), "text")
+    return secret_digest(versions, f"{checkpoint_root(spark)}/firmlens/secret-ledger")

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from conftest import ODD
 from firmlens.llm import (
     exact_duplicates,
     licenses,
@@ -21,7 +22,8 @@ from firmlens.llm import (
     secrets,
     suffix_tree,
 )
-
+from firmlens.llm.corpus import LOWER, UPPER
+from firmlens.session import work_dir
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, doc string, key int, size int"
 OPERATORS = {
     "quality": quality.rate_documents,
@@ -426,3 +428,44 @@ def test_words_and_their_marks_encode_as_whole_texts():
     for text, ids in zip(texts, packing._encode(pd.Series(texts), vocabulary, 1)):
         whole = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, np.uint32).tolist() == [*whole, 1]
+
+
+def test_filters_stay_small_in_a_large_corpus():
+    # What one task holds of corpora of 15 million and of 10 billion documents.
+    keys = np.unique(np.random.default_rng(8).integers(0, 2**64, 1_000_000, dtype=np.uint64))
+    sizes = []
+    for documents in (15e6, 10e9):
+        rows = exact_duplicates.build_filter(keys, np.ones(len(keys), np.int64), exact_duplicates.segment_bits(documents))
+        sizes.append(sum(len(x) for c in rows.columns[1:] for x in rows[c]) / len(keys))
+    assert max(sizes) < 26
+
+
+def test_exact_duplicates_match_plain_python(spark):
+    import hashlib
+
+    docs = spark.read.parquet(f"{ODD}/documents.parquet").select("doc_id", "text")
+    many = docs.union(docs.selectExpr("doc_id + 100000", "upper(text)").where("doc_id % 3 = 0"))
+    many = many.union(spark.range(200_000, 203_000).selectExpr("id", "'the same text'"))
+    groups = defaultdict(list)
+    for r in many.collect():
+        groups[(r.text or "").translate(str.maketrans(UPPER, LOWER))].append(r.doc_id)
+    expected = {
+        i: (i, max(ids), len(ids), i == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for i in ids
+    }
+    got = {r.doc_id: tuple(r) for r in exact_duplicates.group_exact_duplicates(many).collect()}
+    assert got == expected
+
+
+def test_second_scan_reads_the_stored_ledger(spark, monkeypatch):
+    # Credentials made up for the test.
+    rows = [(i, f"token: {'abcdefgh' * (i % 3 + 1)} AKIA{'Q' * 12}") for i in range(40)] + [(99, None)]
+    docs = spark.createDataFrame(rows, "path long, text string")
+    path = work_dir(spark, "ledger-test")
+    first = {r.path: r.found for r in secrets.scan_with_ledger(docs, path).collect()}
+    stored = spark.read.parquet(path).count()
+    assert stored == 4 * len(secrets.RULES)
+    second = {r.path: r.found for r in secrets.scan_with_ledger(docs, path).collect()}
+    assert second == first and spark.read.parquet(path).count() == stored
+    assert len(first[0]) == 2 and first[99] is None
