@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,8 @@ DEPTH = 5  # longest context, in bytes; contexts and the byte after them fit in
 MIN_COUNT = 2  # how often a byte must follow a context to have a chance of its own there
 MIN_GAIN = 4.0  # bits by which a context must improve on its suffix over the corpus
 FOLDS, HELD_OUT = 5, 1
-BLOCK = 32_000_000  # characters whose words and grams are listed together
-CHUNK = 2_000_000  # characters that are spelled out at once
+BLOCK = 16_000_000  # characters whose words and grams are listed together
+CHUNK = 1_000_000  # characters that are spelled out at once
 BLOCKS_A_BUCKET = 4  # buckets grow in number with the blocks, not in size
 GRAMS_A_PART = 500_000
 MIX = 0x9E3779B97F4A7C15  # odd, so multiplying by it spreads grams over buckets and can be undone
@@ -74,12 +75,24 @@ def add_counts(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
     return distinct, np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int64)
 
 
+def pack_lines(split: list[list[bytes]]) -> bytes:
+    """Texts as lines of words, compressed; the length comes first."""
+    lines = b"".join(b" ".join(words) + b"\n" for words in split)
+    return len(lines).to_bytes(8, "big") + pa.compress(lines, codec="zstd", asbytes=True)
+
+
+def unpack_lines(packed: bytes) -> list[list[bytes]]:
+    size = int.from_bytes(packed[:8], "big")
+    lines = pa.decompress(packed[8:], decompressed_size=size, codec="zstd", asbytes=True)
+    return [line.split() for line in lines.split(b"\n")[:-1]]
+
+
 def _word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 BLOCKS = (
-    "block string, doc_ids array<long>, held_out array<boolean>, texts array<string>,"
+    "block string, doc_ids array<long>, held_out array<boolean>, chunks array<binary>,"
     " words binary, word_counts binary, grams binary, gram_counts binary"
 )
 
@@ -90,7 +103,7 @@ def _list_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for texts in slices(batch["text"], BLOCK):
             rows = batch.loc[texts.index]
-            words, word_counts, grams, gram_counts = [], [], [], []
+            chunks, words, word_counts, grams, gram_counts = [], [], [], [], []
             for chunk in slices(texts, CHUNK):
                 learns = ~rows.loc[chunk.index, "held_out"].to_numpy(bool)
                 split = [split_words(t) for t in chunk]
@@ -99,6 +112,7 @@ def _list_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 tokens = np.fromiter(
                     map(place.__getitem__, chain.from_iterable(split)), np.int64, lengths.sum()
                 )
+                chunks.append(pack_lines(split))
                 words.append(_word_hashes(list(place)))
                 word_counts.append(np.bincount(tokens, np.repeat(learns, lengths), len(place)))
                 every, sizes = spell(split)
@@ -110,8 +124,8 @@ def _list_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ids = [None if pd.isna(i) else int(i) for i in rows["doc_id"]]
             block = f"{TaskContext.get().partitionId()}-{number}"
             yield pd.DataFrame(
-                [(block, ids, rows["held_out"].tolist(), texts.tolist(), *listed)],
-                columns=["block", "doc_ids", "held_out", "texts", "words", "word_counts", "grams", "gram_counts"],
+                [(block, ids, rows["held_out"].tolist(), chunks, *listed)],
+                columns=["block", "doc_ids", "held_out", "chunks", "words", "word_counts", "grams", "gram_counts"],
             )
 
 
@@ -284,8 +298,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         hashes = np.frombuffer(row.words, np.uint64)
         keys = np.frombuffer(row.grams, np.uint64)
         out = []
-        for chunk in slices(pd.Series(row.texts, dtype=object), CHUNK):
-            split = [split_words(t) for t in chunk]
+        for chunk in row.chunks:
+            split = unpack_lines(chunk)
             lengths = np.fromiter(map(len, split), np.int64, len(split))
             distinct = list(set(chain.from_iterable(split)))
             found = counts[np.searchsorted(hashes, _word_hashes(distinct))] if distinct else counts[:0]
