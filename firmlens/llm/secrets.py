@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.llm.corpus import documents, row_key, store, text_of
-from firmlens.session import checkpoint_root
+from firmlens.session import work_dir
 from firmlens.sources.tables import read_or_empty
 
 
@@ -172,7 +172,11 @@ def secret_digest(versions: DataFrame, ledger_path: str) -> DataFrame:
     ).select("*", F.sha2("spans", 256).alias("base_sha256"))
 
 
-def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document; the ledger lies in the shared work folder and serves later runs."""
+def run_secret_scan(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
+    """Secrets in every document, as counts by kind and spans.
+
+    Give the same ``ledger_path`` to every run to scan only what is new since;
+    without one the run starts a ledger of its own and scans everything.
+    """
     versions = documents(spark, data_dir).select(F.col("doc_id").alias("path"), "text")
-    return secret_digest(versions, f"{checkpoint_root(spark)}/firmlens/secret-ledger")
+    return secret_digest(versions, ledger_path or work_dir(spark, "secret-ledger"))
