@@ -13,9 +13,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to the smallest of them. Each step is
-    one aggregation and one join, so a node with millions of neighbours is
-    never gathered in one place, and the number of steps grows with the
-    logarithm of the graph, not with its diameter.
+    one aggregation and one join. The aggregated side is stored in between, which
+    lets Spark split the neighbours of a node that has very many. The number of
+    steps grows with the logarithm of the graph, not with its diameter.
     """
     pairs = edges.where("a != b").select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = pairs.union(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m"))
+        least = store(both.groupBy("u").agg(F.min("v").alias("m")), "components")
         larger = (
             both.where("v > u")
             .join(least, "u")
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         larger = store(larger, "components")
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        least = store(larger.groupBy("u").agg(F.min("v").alias("m")), "components")
         smaller = (
             larger.join(least, "u")
             .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))

@@ -38,12 +38,18 @@ def ascii_lower(column: Column) -> Column:
 
 
 def row_key(doc_id: Column, text: Column) -> Column:
-    """Identity of a document row: its id and text.
+    """Identity of a document row: a 128-bit digest of its id and text.
 
     Rows that repeat both are one document to the operators that join on this
     key; rows that share only the id stay apart, and so do rows without an id.
     """
-    return F.xxhash64(doc_id, text)
+    parts = F.coalesce(doc_id.cast("string"), F.lit("")), F.coalesce(F.concat(F.lit(" "), text), F.lit(""))
+    return F.unhex(F.md5(F.concat(*parts)))
+
+
+def row_number_for(key: Column) -> Column:
+    """A number from 0 to 2^62 for a row key, for rows that lack an id."""
+    return F.shiftrightunsigned(F.xxhash64(key), 2)
 
 
 def store(df: DataFrame, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ BLANK = r"^[\x20\x09-\x0D]*$"
 
 
 def _line_windows(keyed: DataFrame) -> DataFrame:
-    """(key, doc_id, at, lines, hash): the line numbers and hash of each window.
+    """(key, doc_id, at, lines, hash, hash2): the line numbers and 128-bit hash of each window.
 
     Blank lines belong to no window: passages match across differing blank lines.
     """
@@ -29,7 +29,7 @@ def _line_windows(keyed: DataFrame) -> DataFrame:
         "key", "doc_id", F.filter(numbered, lambda s: ~s["x"].rlike(BLANK)).alias("l")
     ).where(F.size("l") >= LINES)
     hashed = filled.select(
-        "key", "doc_id", F.transform("l", lambda s: F.struct(s["i"], F.xxhash64(s["x"]))).alias("l")
+        "key", "doc_id", F.transform("l", lambda s: F.struct(s["i"], F.xxhash64(s["x"]), F.xxhash64(F.lit(1), s["x"]))).alias("l")
     )
     windows = F.transform(
         F.sequence(F.lit(0), F.size("l") - LINES),
@@ -37,6 +37,7 @@ def _line_windows(keyed: DataFrame) -> DataFrame:
             at.alias("at"),
             F.transform(F.slice("l", at + 1, LINES), lambda s: s["i"]).alias("lines"),
             F.xxhash64(F.transform(F.slice("l", at + 1, LINES), lambda s: s["col2"])).alias("hash"),
+            F.xxhash64(F.transform(F.slice("l", at + 1, LINES), lambda s: s["col3"])).alias("hash2"),
         ),
     )
     return hashed.select("key", "doc_id", F.inline(windows))
@@ -52,16 +53,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     windows = store(_line_windows(keyed), "line-windows")
     # Documents without an id come last; the key breaks ties between equal ids.
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "at")
-    first = (
-        windows.groupBy("hash")
+    # Stored first, which lets Spark split the places of a very common window.
+    first = store(
+        windows.groupBy("hash", "hash2")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first != last")
         .select(
-            "hash", F.col("first.key").alias("first_key"), F.col("first.at").alias("first_at")
-        )
+            "hash", "hash2", F.col("first.key").alias("first_key"), F.col("first.at").alias("first_at")
+        ),
+        "line-firsts",
     )
     ahead = F.when(F.col("key") == F.col("first_key"), F.col("first_at") + LINES - F.col("at"))
-    later = windows.join(first, "hash").where(
+    later = windows.join(first, ["hash", "hash2"]).where(
         (F.col("key") != F.col("first_key")) | (F.col("at") > F.col("first_at"))
     )
     covered = later.select(

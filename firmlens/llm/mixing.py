@@ -105,9 +105,11 @@ def land(chance: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _settle_block(rows: pd.DataFrame) -> pd.DataFrame:
     """Cube flight over one block; the landing too where the block is its source's last."""
-    # Smallest first: the landing can then choose among the largest documents,
-    # whose sums come close to any total.
+    # Documents of all sizes come last: the landing chooses among them, and
+    # their sums come close to any total.
     rows = rows.sort_values(["size", "place", "doc_id"], ignore_index=True)
+    late = np.isin(np.arange(len(rows)), np.linspace(0, len(rows) - 1, LANDING).astype(int))
+    rows = rows.iloc[np.argsort(late, kind="stable")].reset_index(drop=True)
     words = rows["size"].to_numpy(np.float64)
     seed = int(rows["place"].min()) & 0x7FFFFFFF
     last = bool(rows["last"].iloc[0])

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlens.llm.components import connected_components
-from firmlens.llm.corpus import documents, row_key, slices, store, text_of
+from firmlens.llm.corpus import documents, row_key, row_number_for, slices, store, text_of
 
 SHINGLE = 5
 SIMILARITY = 0.8  # shared shingles over all shingles of two sets
@@ -172,7 +172,8 @@ def _closest_pairs(rows: pd.DataFrame) -> pd.DataFrame:
 def shared_buckets(classes: DataFrame) -> DataFrame:
     """(band, node, n): the buckets of each set that hold others too, with their number of sets."""
     members = classes.select("node", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored first, which lets Spark split the sets of a very common band.
+    sizes = store(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "near-sizes")
     return store(members.join(sizes, "band"), "near-buckets")
 
 
@@ -248,7 +249,7 @@ def remaining_pairs(
         .select("band", "node", "n", F.coalesce("root", "node").alias("component")),
         "near-members",
     )
-    split = (
+    split = store(
         members.groupBy("band", "component")
         .agg(F.count("*").alias("m"))
         .groupBy("band")
@@ -256,7 +257,8 @@ def remaining_pairs(
             F.max_by("component", F.struct("m", "component")).alias("main"),
             (F.sum("m") - F.max("m")).alias("strays"),
         )
-        .where("strays > 0")
+        .where("strays > 0"),
+        "near-split",
     )
     open_ = members.join(split, "band")
     rows, columns = (F.ceil(F.col(n) / CHUNK).cast("long") for n in ("strays", "n"))
@@ -344,7 +346,7 @@ def group_near_duplicates(
     kind = "n_shingles long, digest binary, bands array<long>, sketch binary, whole binary"
     key = row_key(docs["doc_id"], docs["text"])
     node = F.coalesce(
-        docs["doc_id"].cast("long"), F.lit(NO_ID) + F.shiftrightunsigned(key, 2)
+        docs["doc_id"].cast("long"), F.lit(NO_ID) + row_number_for(key)
     )
     signed = store(
         docs.select(

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmlens.llm.corpus import documents, row_key, slices, store, text_of
+from firmlens.llm.corpus import documents, row_key, row_number_for, slices, store, text_of
 
 SEED = 8
 SPACING = 16  # of this many neighbouring seeds, the least is kept
@@ -198,11 +198,13 @@ def _fragments(docs: DataFrame, node: Column, ranges: DataFrame) -> DataFrame:
 
 def _first_links(seeds: DataFrame) -> DataFrame:
     """(seed, node, at, first, first_at): each seed's place beside that in the first document with it."""
-    repeated = (
+    # Stored first, which lets Spark split the places of a very common seed.
+    repeated = store(
         seeds.groupBy("seed")
         .agg(F.min(F.struct("node", "at")).alias("f"), F.max("node").alias("last"))
         .where("f.node != last")
-        .select("seed", F.col("f.node").alias("first"), F.col("f.at").alias("first_at"))
+        .select("seed", F.col("f.node").alias("first"), F.col("f.at").alias("first_at")),
+        "passage-firsts",
     )
     return seeds.join(repeated, "seed").where("node != first").select(
         "seed", "node", "at", "first", "first_at"
@@ -266,7 +268,7 @@ def shared_passages(
     only with the first document that has such a run.
     """
     key = row_key(docs["doc_id"], docs["text"])
-    node = F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID) + F.shiftrightunsigned(key, 2))
+    node = F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID) + row_number_for(key))
     seeds = store(
         docs.select(node.alias("node"), text_of(docs["text"]).alias("text")).mapInPandas(
             _find_seeds, "node long, seed long, at int"
