@@ -33,7 +33,8 @@ WINDOW = 2048
 PACKET = 512
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+HELD_WORDS = 300_000
+LATIN_END = "\u0250"  # letters below have one form only, and every version of Unicode knows them
 MARKS = string.punctuation.encode()
 
 
@@ -43,12 +44,57 @@ def tokenizer_path() -> str:
 
 
 @cache
-def _tokenizer(vocabulary: str):
-    """The tokenizer, and the ids of the words met so far in this Python process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+def _byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: printable ones as themselves, others as later letters."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
 
-    return Tokenizer.from_str(vocabulary), {}
+
+class WordIds(dict):
+    """The ids of words as little-endian unsigned 32-bit integers, encoded when first asked for.
+
+    Words asked for lately stay: once this many are held, those not asked for
+    since the last time are forgotten.
+    """
+
+    def __init__(self, vocabulary: str, held: int = HELD_WORDS):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.merge = self.tokenizer.model.tokenize
+        self.held, self.earlier = held, {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.earlier.get(word)
+        if ids is None:
+            ids = self._merged(word.lower().decode()) if word.isalpha() else self._encode(word)
+        if len(self) >= self.held:
+            self.earlier = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def _merged(self, letters: str) -> bytes:
+        """Plain words need nothing but the vocabulary's merges."""
+        return array("I", [t.id for t in self.merge(letters)]).tobytes()
+
+    def _encode(self, word: bytes) -> bytes:
+        stem = _without_marks(word)
+        if len(stem) < len(word):
+            return self[stem] + self[word[len(stem) :]]
+        text = word.decode().lower()
+        if text.isalpha() and max(text) < LATIN_END:
+            return self._merged(text.encode().decode("latin-1").translate(_byte_letters()))
+        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
+
+@cache
+def _word_ids(vocabulary: str) -> WordIds:
+    """One for each Python process."""
+    return WordIds(vocabulary)
 
 
 def _words(text: str) -> list[bytes]:
@@ -61,17 +107,6 @@ def _words(text: str) -> list[bytes]:
     return (raw if b"<|" in raw else raw.lower()).split()
 
 
-def _ids_of(words: list[bytes], tokenizer) -> Iterator[bytes]:
-    """Each word's ids; words of the letters a-z alone go straight to the vocabulary's merges."""
-    plain = [w.isalpha() and w.islower() for w in words]
-    others = [w.decode() for w, p in zip(words, plain) if not p]
-    encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
-    merge = tokenizer.model.tokenize
-    for word, p in zip(words, plain):
-        ids = [t.id for t in merge(word.decode())] if p else next(encoded).ids
-        yield array("I", ids).tobytes()
-
-
 def _without_marks(word: bytes) -> bytes:
     """The word up to its closing marks, if the vocabulary always splits it there."""
     stem = word.rstrip(MARKS)
@@ -83,21 +118,12 @@ def _encode(texts: pd.Series, vocabulary: str, end_id: int) -> list[bytes]:
     """Each text's ids and the end id, as little-endian unsigned 32-bit integers.
 
     The vocabulary drops white space and never joins across it, so a text's ids
-    are those of its words in turn; each distinct word is encoded once. Nor does
+    are those of its words in turn. Nor does
     it join a letter or digit and the marks after it, so "word," is "word" and ",".
     """
-    tokenizer, known = _tokenizer(vocabulary)
-    split = [_words(t) for t in texts]
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    fresh = set(chain.from_iterable(split)).difference(known)
-    stems = {w: _without_marks(w) for w in fresh}
-    parts = {part for w, stem in stems.items() for part in (stem, w[len(stem) :]) if part}
-    parts = list(parts.difference(known))
-    known.update(zip(parts, _ids_of(parts, tokenizer)))
-    known.update((w, known[s] + known[w[len(s) :]]) for w, s in stems.items() if len(s) < len(w))
+    ids_of = _word_ids(vocabulary).__getitem__
     end = array("I", [end_id]).tobytes()
-    return [b"".join([known[w] for w in words]) + end for words in split]
+    return [b"".join(map(ids_of, _words(t))) + end for t in texts]
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:

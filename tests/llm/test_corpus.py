@@ -424,7 +424,7 @@ def test_words_and_their_marks_encode_as_whole_texts():
         "É, é. ñ!! é, …. “quoted”, x́*", "², Ⅷ. 中文, _a_ __ a_b_.",
     ]
     vocabulary = packing.read_vocabulary(packing.tokenizer_path())
-    tokenizer = packing._tokenizer(vocabulary)[0]
+    tokenizer = packing.WordIds(vocabulary).tokenizer
     for text, ids in zip(texts, packing._encode(pd.Series(texts), vocabulary, 1)):
         whole = tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, np.uint32).tolist() == [*whole, 1]
