@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,7 @@ MIN_GAIN = 4.0  # bits by which a context must improve on its suffix over the co
 FOLDS, HELD_OUT = 5, 1
 BLOCK = 16_000_000  # characters whose words and grams are listed together
 CHUNK = 1_000_000  # characters that are spelled out at once
-BLOCKS_A_BUCKET = 4  # buckets grow in number with the blocks, not in size
+BUCKET = 16_000_000  # bytes of keys; buckets grow in number with the corpus, not in size
 GRAMS_A_PART = 500_000
 MIX = 0x9E3779B97F4A7C15  # odd, so multiplying by it spreads grams over buckets and can be undone
 UNMIX = pow(MIX, -1, 1 << 64)
@@ -87,8 +88,25 @@ def unpack_lines(packed: bytes) -> list[list[bytes]]:
     return [line.split() for line in lines.split(b"\n")[:-1]]
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+class Chunk(NamedTuple):
+    """Texts as numbers: their words and grams in turn, each by its place among the distinct ones."""
+
+    lengths: np.ndarray  # words of each text
+    tokens: np.ndarray
+    words: np.ndarray  # hashes of the distinct words
+    sizes: np.ndarray  # grams of each text
+    codes: np.ndarray
+    grams: np.ndarray  # the distinct grams, mixed
+
+
+def read_chunk(split: list[list[bytes]]) -> Chunk:
+    lengths = np.fromiter(map(len, split), np.int64, len(split))
+    place = {w: i for i, w in enumerate(set(chain.from_iterable(split)))}
+    tokens = np.fromiter(map(place.__getitem__, chain.from_iterable(split)), np.int32, lengths.sum())
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, place), np.uint64, len(place))
+    every, sizes = spell(split)
+    codes, grams = pd.factorize(every)
+    return Chunk(lengths, tokens, words, sizes, codes.astype(np.int32), grams * np.uint64(MIX))
 
 
 BLOCKS = (
@@ -107,18 +125,12 @@ def _list_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for chunk in slices(texts, CHUNK):
                 learns = ~rows.loc[chunk.index, "held_out"].to_numpy(bool)
                 split = [split_words(t) for t in chunk]
-                lengths = np.fromiter(map(len, split), np.int64, len(split))
-                place = {w: i for i, w in enumerate(set(chain.from_iterable(split)))}
-                tokens = np.fromiter(
-                    map(place.__getitem__, chain.from_iterable(split)), np.int64, lengths.sum()
-                )
                 chunks.append(pack_lines(split))
-                words.append(_word_hashes(list(place)))
-                word_counts.append(np.bincount(tokens, np.repeat(learns, lengths), len(place)))
-                every, sizes = spell(split)
-                codes, distinct = pd.factorize(every)
-                grams.append(distinct * np.uint64(MIX))
-                gram_counts.append(np.bincount(codes, np.repeat(learns, sizes), len(distinct)))
+                own = read_chunk(split)
+                words.append(own.words)
+                word_counts.append(np.bincount(own.tokens, np.repeat(learns, own.lengths), len(own.words)))
+                grams.append(own.grams)
+                gram_counts.append(np.bincount(own.codes, np.repeat(learns, own.sizes), len(own.grams)))
             listed = [x.tobytes() for pair in ((words, word_counts), (grams, gram_counts)) for x in add_counts(*pair)]
             number += 1
             ids = [None if pd.isna(i) else int(i) for i in rows["doc_id"]]
@@ -129,13 +141,13 @@ def _list_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
-def _deal(blocks: DataFrame, keys: str, counts: str, bits: int) -> DataFrame:
+def _deal(blocks: DataFrame, keys: str, counts: str | None, bits: int) -> DataFrame:
     """(bucket, block, keys, counts): each block's sorted list cut at the first bits of the keys."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                own, n = np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int64)
+                own, n = np.frombuffer(row.keys, np.uint64), np.frombuffer(row.counts, np.int64).astype(np.uint32)
                 bucket = (own >> np.uint64(64 - bits)).astype(np.int64)
                 names, starts = np.unique(bucket, return_index=True)
                 ends = np.append(starts[1:], len(own))
@@ -144,11 +156,13 @@ def _deal(blocks: DataFrame, keys: str, counts: str, bits: int) -> DataFrame:
                         "bucket": names,
                         "block": row.block,
                         "keys": [own[a:b].tobytes() for a, b in zip(starts, ends)],
-                        "counts": [n[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, ends)],
+                        "counts": [n[a:b].tobytes() for a, b in zip(starts, ends)],
                     }
                 )
 
-    listed = blocks.select("block", F.col(keys).alias("keys"), F.col(counts).alias("counts"))
+    listed = blocks.select(
+        "block", F.col(keys).alias("keys"), (F.col(counts) if counts else F.lit(b"")).alias("counts")
+    )
     return listed.mapInPandas(cut, "bucket long, block string, keys binary, counts binary")
 
 
@@ -272,9 +286,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     )
     blocks = store(rows.mapInPandas(_list_blocks, BLOCKS), "score-blocks")
     size = blocks.agg(
-        F.count("*"), F.sum(F.size(F.filter("held_out", lambda h: ~h)))
+        F.sum(F.length("words") + F.length("grams")), F.sum(F.size(F.filter("held_out", lambda h: ~h)))
     ).first()
-    bits = max(3, math.ceil(math.log2(max(1, size[0] / BLOCKS_A_BUCKET))))
+    bits = max(3, math.ceil(math.log2(max(1, (size[0] or 0) / BUCKET))))
     texts = size[1] or 0
 
     words = _deal(blocks, "words", "word_counts", bits)
@@ -286,8 +300,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     grams = _deal(blocks, "grams", "gram_counts", bits)
     counted = store(grams.groupBy("bucket").applyInPandas(_count_grams, "gram long, n long"), "suffix-grams")
     chances = gram_chances(counted, bits)
+    asked = _deal(blocks, "grams", None, bits)
     gram_replies = (
-        grams.groupBy("bucket").cogroup(chances.groupBy("bucket")).applyInPandas(_send_chances, REPLIES)
+        asked.groupBy("bucket").cogroup(chances.groupBy("bucket")).applyInPandas(_send_chances, REPLIES)
     )
 
     def score(block: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
@@ -295,29 +310,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
         replies = replies.sort_values("bucket")
         counts = np.frombuffer(b"".join(replies.loc[replies["kind"] == "words", "answers"]), np.int64)
         logs = np.frombuffer(b"".join(replies.loc[replies["kind"] == "grams", "answers"]), "f4").astype(np.float64)
-        hashes = np.frombuffer(row.words, np.uint64)
-        keys = np.frombuffer(row.grams, np.uint64)
+        chunks = [read_chunk(unpack_lines(c)) for c in row.chunks]
+        # The answers follow the order in which the block listed its words and grams.
+        words = np.unique(np.concatenate([c.words for c in chunks]))
+        grams = np.unique(np.concatenate([c.grams for c in chunks]))
         out = []
-        for chunk in row.chunks:
-            split = unpack_lines(chunk)
-            lengths = np.fromiter(map(len, split), np.int64, len(split))
-            distinct = list(set(chain.from_iterable(split)))
-            found = counts[np.searchsorted(hashes, _word_hashes(distinct))] if distinct else counts[:0]
-            count_of = dict(zip(distinct, found.tolist()))
-            count = np.fromiter(map(count_of.__getitem__, chain.from_iterable(split)), np.float64, lengths.sum())
-            owner = np.repeat(np.arange(len(split)), lengths)
-            every, sizes = spell(split)
-            codes, own = pd.factorize(every)
-            spelled = logs[np.searchsorted(keys, own * np.uint64(MIX))][codes]
+        for c in chunks:
+            count = counts[np.searchsorted(words, c.words)][c.tokens].astype(np.float64)
+            spelled = logs[np.searchsorted(grams, c.grams)][c.codes]
+            owner = np.repeat(np.arange(len(c.lengths)), c.lengths)
             out.append(
                 pd.DataFrame(
                     {
-                        "n_tokens": lengths + 1,
-                        "n_known": np.bincount(owner, count > 0, len(split)).astype(np.int64) + (texts > 0),
+                        "n_tokens": c.lengths + 1,
+                        "n_known": np.bincount(owner, count > 0, len(c.lengths)).astype(np.int64) + (texts > 0),
                         "train_tokens": total,
-                        "base_score": np.bincount(owner, np.log10((count + 0.5) / spread), len(split))
+                        "base_score": np.bincount(owner, np.log10((count + 0.5) / spread), len(c.lengths))
                         + np.log10((texts + 0.5) / spread),
-                        "score": np.add.reduceat(spelled, np.cumsum(sizes) - sizes),
+                        "score": np.add.reduceat(spelled, np.cumsum(c.sizes) - c.sizes),
                     }
                 )
             )
@@ -327,7 +337,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         return scores
 
     replies = word_replies.withColumn("kind", F.lit("words")).union(gram_replies.withColumn("kind", F.lit("grams")))
-    needed = blocks.drop("word_counts", "gram_counts")
+    needed = blocks.select("block", "doc_ids", "held_out", "chunks")
     return needed.groupBy("block").cogroup(replies.groupBy("block")).applyInPandas(score, SCORES)
 
 
