@@ -3,8 +3,9 @@
 Texts are cut into sentences and normalised to lower-case words. Sentences that
 licences are known to use have identifiers, and a licence is an ordered run of
 identifiers. Rules are tried in order, the longer and more specific first; a
-sentence that a rule has used is not available to those after it. Everything
-happens within a row, so the scan needs no shuffle.
+sentence that a rule has used is not available to those after it. Sentences of
+unknown wording count by the licence that they name. SPDX tags are read as they
+stand. Everything happens within a row, so the scan needs no shuffle.
 """
 
 from __future__ import annotations
@@ -182,9 +183,41 @@ RULES = (
     ("CC-BY-4.0", ("cc by notice",)),
 )
 
+# How normalised sentences name licences; the first that fits counts.
+VERSION = " ?(?:licen[cs]e )?(?:version |v ?)?"
+PUBLIC = "general public licen[cs]e"
+OR_LATER = "(?: 0)?(?: licen[cs]e)? (?:or|and) (?:at your option )?(?:any )?(?:later|newer)"
+NAMES = (
+    ("AGPL-3.0-or-later", rf"\b(?:agpl|affero {PUBLIC}){VERSION}3{OR_LATER}"),
+    ("AGPL-3.0-only", rf"\b(?:agpl|affero {PUBLIC}){VERSION}3\b"),
+    ("LGPL-3.0-or-later", rf"\b(?:lgpl|lesser {PUBLIC}){VERSION}3{OR_LATER}"),
+    ("LGPL-3.0-only", rf"\b(?:lgpl|lesser {PUBLIC}){VERSION}3\b"),
+    ("LGPL-2.1-or-later", rf"\b(?:lgpl|lesser {PUBLIC}){VERSION}2 1{OR_LATER}"),
+    ("LGPL-2.1-only", rf"\b(?:lgpl|lesser {PUBLIC}){VERSION}2 1\b"),
+    ("GPL-3.0-or-later", rf"\b(?:gpl|gnu {PUBLIC}){VERSION}3{OR_LATER}"),
+    ("GPL-3.0-only", rf"\b(?:gpl|gnu {PUBLIC}){VERSION}3\b"),
+    ("GPL-2.0-or-later", rf"\b(?:gpl|gnu {PUBLIC}){VERSION}2{OR_LATER}"),
+    ("GPL-2.0-only", rf"\b(?:gpl|gnu {PUBLIC}){VERSION}2\b"),
+    ("Apache-2.0", rf"\bapache(?: software)?{VERSION}2\b"),
+    ("BSD-3-Clause", r"\bbsd 3 clause|\b3 clause bsd|\b(?:new|modified|revised) bsd licen[cs]e"),
+    ("BSD-2-Clause", r"\bbsd 2 clause|\b2 clause bsd|\b(?:simplified bsd|freebsd) licen[cs]e"),
+    ("MIT", r"\b(?:mit|expat) licen[cs]e"),
+    ("ISC", r"\bisc licen[cs]e"),
+    ("BSL-1.0", r"\bboost software licen[cs]e"),
+    ("EPL-2.0", rf"\b(?:epl|eclipse public){VERSION}2\b"),
+    ("EPL-1.0", rf"\b(?:epl|eclipse public){VERSION}1\b"),
+    ("MPL-2.0", rf"\b(?:mpl|mozilla public){VERSION}2\b"),
+    ("Zlib", r"\bzlib licen[cs]e"),
+    ("Unlicense", r"\bthe unlicen[cs]e|\bfree and unencumbered software released into the public domain"),
+    ("CC0-1.0", r"\bcc0\b"),
+)
+# Sentences that say this name a licence that does not apply.
+DENIAL = r"\b(?:not|never|nothing|none|unlike|incompatible|instead|except|formerly|previously|no longer)\b"
+SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() -]+)"
+
 # A sentence ends at a mark before white space (a semicolon or colon too) or at a blank line.
 SENTENCE_END = r"[.;:!?]+(?:\s+|$)|\n\s*\n"
-HINT = r"(?i)licen[cs]e|permission|redistribut|public\s+domain|\bmpl\b|released\s+under"
+HINT = r"(?i)licen[cs]e|permission|redistribut|public\s+domain|\bmpl\b|released\s+under|gpl-?\s?v?[23]|\bcc0\b"
 
 
 def _normalised(sentence: Column) -> Column:
@@ -200,6 +233,19 @@ def _known_wording(words: str) -> str:
     return words
 
 
+def _named(words: Column) -> Column:
+    """The licence that a normalised sentence names, unless it says that it does not apply."""
+    name = F.coalesce(*[F.when(words.rlike(pattern), f"{licence} by name") for licence, pattern in NAMES])
+    return F.when(~words.rlike(DENIAL), name)
+
+
+def _tagged(text: Column) -> Column:
+    """Licences in the SPDX tags of a text; exceptions after WITH are left out."""
+    tags = F.regexp_extract_all(text, F.lit(SPDX_TAG), 1)
+    parts = F.flatten(F.transform(tags, lambda t: F.split(F.regexp_replace(t, r"\s+WITH\s+\S+", " "), r"[()\s]+")))
+    return F.array_distinct(F.filter(parts, lambda x: ~x.isin("", "AND", "OR") & x.rlike("^[A-Za-z]")))
+
+
 def _identifiers(sentences: Column) -> Column:
     """Identifiers of the known sentences, in order."""
     names = {_known_wording(words): name for name, words in SENTENCES}
@@ -208,7 +254,9 @@ def _identifiers(sentences: Column) -> Column:
     named = F.transform(
         # Numbering, comment marks and quotes may add to a sentence's length.
         F.filter(sentences, lambda s: (F.length(s) <= 2 * longest) & s.rlike(HINT)),
-        lambda s: F.try_element_at(known, _normalised(s)),
+        lambda s: F.transform(
+            F.array(_normalised(s)), lambda words: F.coalesce(F.try_element_at(known, words), _named(words))
+        )[0],
     )
     return F.filter(named, lambda x: x.isNotNull())
 
@@ -218,7 +266,7 @@ def _licences(identifiers: Column) -> Column:
     rules = F.array(
         *[
             F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{s}>" for s in parts)).alias("run"))
-            for name, parts in RULES
+            for name, parts in (*RULES, *((n, (f"{n} by name",)) for n, _ in NAMES))
         ]
     )
     run = F.array_join(F.transform(identifiers, lambda x: F.concat(F.lit("<"), x, F.lit(">"))), "")
@@ -242,7 +290,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     A notice counts whether it is wrapped over several lines or stands on a
     line of its own after one without a full stop. Null and empty texts have
-    no licences; every row, repeated or not, is scanned by itself.
+    no licences; every row, repeated or not, is scanned by itself; an empty table
+    gives an empty result.
     """
     text = text_of(docs["text"])
     wrapped = F.split(text, SENTENCE_END)
@@ -252,12 +301,13 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         docs["doc_id"],
         F.when(text.rlike(HINT), _identifiers(wrapped)).otherwise(nothing).alias("wrapped"),
         F.when(text.rlike(HINT), _identifiers(by_line)).otherwise(nothing).alias("by_line"),
+        F.when(F.contains(text, F.lit("SPDX-License-Identifier:")), _tagged(text)).otherwise(nothing).alias("tagged"),
     )
     either = F.array_union("wrapped", "by_line")
     licences = F.array_union(_licences(F.col("wrapped")), _licences(F.col("by_line")))
     return found.select(
         "doc_id",
-        F.when(F.size(either) > 0, licences).otherwise(nothing).alias("licences"),
+        F.array_union(F.when(F.size(either) > 0, licences).otherwise(nothing), "tagged").alias("licences"),
         either.alias("licence_sentences"),
     )
 
