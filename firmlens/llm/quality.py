@@ -1,8 +1,9 @@
 """Quality rules: how far a document's letters and common words stray from its language.
 
 Two histograms describe a document: its characters by class, and its words by
-membership in a short list of function words. The reference of a language is
-the mean histogram of its documents. A document whose Jensen-Shannon distance
+membership in a short list of function words. Four languages have such lists;
+others learn theirs from the corpus, as the words in most of their documents.
+The reference of a language is the mean histogram of its documents. A document whose Jensen-Shannon distance
 to the reference is too large reads like markup, tables or word lists rather
 than like prose, and is rejected. Short documents have unreliable histograms,
 so each test applies from a minimum length. Before that, plain counts reject
@@ -18,7 +19,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlens.llm.corpus import WHITESPACE, documents, slices, store, text_of
@@ -43,6 +44,7 @@ CLASSES = ("lower", "upper", "accented", "other letter", "digit", "sentence mark
 MAX_CHAR_DISTANCE = 0.35
 MIN_CHARS = 200
 MAX_WORD_DISTANCE = 0.33
+LEARNT_WORDS = 20
 MIN_WORDS = 100
 
 FEATURES = (
@@ -77,6 +79,26 @@ def _word_numbers() -> dict[bytes, int]:
     return {v.encode(): i for i, w in enumerate(WORDS) for v in (w, w.capitalize())}
 
 
+@cache
+def _learnt_numbers(words: tuple[str, ...]) -> dict[bytes, int]:
+    return {v.encode(): i for i, w in enumerate(words) for v in (w, w.capitalize())}
+
+
+def learn_common_words(docs: DataFrame) -> DataFrame:
+    """(learnt_for, common): the words in most documents of each language that has no list.
+
+    Every document of such a language counts, and each of its words once.
+    """
+    unlisted = docs.where(F.col("lang").isNotNull() & ~F.col("lang").isin(*COMMON_WORDS))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text_of()), F.lit(r"\p{L}+"), 0))
+    counts = unlisted.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    most = counts.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= LEARNT_WORDS)
+    return most.groupBy(F.col("lang").alias("learnt_for")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("nth", "word"))), lambda s: s["word"]).alias("common")
+    )
+
+
 def _repeated_words(hashes: np.ndarray, owner: np.ndarray, documents_: int) -> np.ndarray:
     """Per document, the words covered by windows of WINDOW words that it holds twice or more."""
     n = len(hashes) - WINDOW + 1
@@ -98,10 +120,11 @@ def _repeated_words(hashes: np.ndarray, owner: np.ndarray, documents_: int) -> n
     return np.bincount(owner[covered], minlength=documents_)
 
 
-def _measure(texts: pd.Series) -> pd.DataFrame:
-    table, numbers = _class_table(), _word_numbers()
+def _measure(texts: pd.Series, learnt: pd.Series) -> pd.DataFrame:
+    table = _class_table()
     rows, hashes, lengths = [], [], []
-    for text in texts:
+    for text, own in zip(texts, learnt):
+        numbers = _word_numbers() if own is None else _learnt_numbers(tuple(own))
         words = text.encode("utf-8", "replace").split()
         lines = [line for line in text.split("\n") if line.strip(WHITESPACE)]
         codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
@@ -130,11 +153,11 @@ def _measure(texts: pd.Series) -> pd.DataFrame:
     return out
 
 
-def text_features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Counts and histograms of each text."""
-    for batch in batches:
-        parts = [_measure(part) for part in slices(batch)]
-        yield pd.concat(parts) if parts else _measure(batch)
+def text_features(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    """Counts and histograms of each text, by the common words learnt for it if there are any."""
+    for batch, learnt in batches:
+        parts = [_measure(part, learnt.loc[part.index]) for part in slices(batch)]
+        yield pd.concat(parts) if parts else _measure(batch, learnt)
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -179,17 +202,19 @@ def rate_documents(
     ``quality`` holds the counts, both distances (null below the minimum
     length), ``base_failed`` and ``kept``. Null texts count as empty and are
     rejected, as is any document under 20 words. A document without a language
-    is held against the nearest reference of any language. Where there is no
+    is held against the nearest reference of the languages with a list. Where there is no
     reference, the distances are null and only the counts decide.
     Repeated rows are rated alike; an empty table gives an empty result.
     """
     columns = docs.columns if keep is None else keep
     language = docs["lang"] if "lang" in docs.columns else F.lit(None)
+    rows = docs.select(
+        F.struct(*[docs[c] for c in columns]).alias("doc"), language.cast("string").alias("lang"), docs["text"]
+    )
+    learnt = store(learn_common_words(rows), "quality-words")
     measured = store(
-        docs.select(
-            F.struct(*[docs[c] for c in columns]).alias("doc"),
-            language.cast("string").alias("lang"),
-            F.pandas_udf(text_features, FEATURES)(text_of(docs["text"])).alias("f"),
+        rows.join(learnt, F.col("lang") == F.col("learnt_for"), "left").select(
+            "doc", "lang", F.pandas_udf(text_features, FEATURES)(text_of(), "common").alias("f")
         ),
         "quality",
     ).select(
@@ -200,7 +225,7 @@ def rate_documents(
     references = store(_references(measured), "quality-references")
     # What a document is held against: its language's reference, or all of them if it has none.
     own = references.select(F.col("lang").alias("known"), F.array("reference").alias("references"))
-    every = references.select(
+    every = references.where(F.col("lang").isin(*COMMON_WORDS)).select(
         F.lit(None).cast("string").alias("known"), F.collect_list("reference").alias("references")
     )
     joined = measured.join(own.union(every), F.col("lang").eqNullSafe(F.col("known")), "left")

@@ -469,3 +469,41 @@ def test_second_scan_reads_the_stored_ledger(spark, monkeypatch):
     second = {r.path: r.found for r in secrets.scan_with_ledger(docs, path).collect()}
     assert second == first and spark.read.parquet(path).count() == stored
     assert len(first[0]) == 2 and first[99] is None
+
+
+def test_licences_by_name_and_tag(spark):
+    # Made-up notices.
+    notices = {
+        "// SPDX-License-Identifier: MIT\ncode": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause */": ["GPL-2.0-only", "BSD-3-Clause"],
+        "Licensed under the Apache License 2.0.": ["Apache-2.0"],
+        "License: GPLv3": ["GPL-3.0-only"],
+        "You may use this under the GPL v2 or any later version.": ["GPL-2.0-or-later"],
+        "BSD 3-Clause License\n\nCopyright (c) Somebody": ["BSD-3-Clause"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "Available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "GNU Lesser General Public License, version 2.1": ["LGPL-2.1-only"],
+        "This code is not under the MIT License.": [],
+        "She took a licence to drive, version 2 of her plan.": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licenses.scan_licences(docs).collect()}
+    assert [got[i] for i in range(len(notices))] == list(notices.values())
+
+
+def test_unlisted_languages_learn_their_common_words(spark):
+    # Made-up prose and word lists of a language that has no list of common words.
+    rng = np.random.default_rng(12)
+    common = "og i at det er en til af den for".split()
+    content = ["".join(rng.choice(list("abdefgiklmnoprstuv"), 7)) for _ in range(4000)]
+
+    def text(prose):
+        return " ".join(
+            str(rng.choice(common)) if prose and rng.random() < 0.45 else str(rng.choice(content)) for _ in range(300)
+        )
+
+    rows = [(i, text(i % 10 > 0), "da") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc.doc_id: r.quality.kept for r in quality.rate_documents(docs).collect()}
+    assert kept == {i: i % 10 > 0 for i in range(200)}
