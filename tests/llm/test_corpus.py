@@ -24,6 +24,7 @@ from firmlens.llm import (
 )
 from firmlens.llm.corpus import LOWER, UPPER
 from firmlens.session import work_dir
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, doc string, key int, size int"
 OPERATORS = {
     "quality": quality.rate_documents,
