@@ -15,17 +15,21 @@ from firmlens.plans import (
     approximate,
     cleaning,
     csv_files,
+    employers,
+    insights,
     keywords,
     leaderboards,
     lines,
     models,
     profiles,
+    review_tables,
 )
 from firmlens.session import build_session
 from firmlens.streaming import runs as streaming
 
 MODULES = (
     leaderboards, profiles, keywords, cleaning, lines, csv_files, approximate, models, streaming,
+    insights, review_tables, employers,
 )
 
 

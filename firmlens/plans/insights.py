@@ -1,4 +1,4 @@
-"""Findings across reviews: campaigns, what sets a firm apart, and how good the weights are."""
+"""Findings across reviews: campaigns, telling words, and how good the weights are."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.dates import review_month
+from firmlens.functions.keywords import LEXICON
 from firmlens.functions.ratings import present, present_value
 from firmlens.functions.scoring import PUBLISHED_MULTIPLIERS, complete, weighted_sum
 from firmlens.operators.keywords import keyword_net_scores, normalize_weights
@@ -51,19 +52,20 @@ def review_surges(reviews: DataFrame, times: int = 3, min_reviews: int = 10) ->
     ).drop("age")
 
 
-def firm_distinctive_terms(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """Per firm and text column, the k words most over-represented there by log-likelihood ratio."""
+def _words(name: str) -> Column:
+    """A text column's name and its distinct words: runs of letters, lower-cased."""
+    found = F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.array_distinct(F.transform(found, F.lower)).alias("words"),
+    )
 
-    def words(name: str) -> Column:
-        found = F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.array_distinct(F.transform(found, F.lower)).alias("words"),
-        )
 
+def firm_distinctive_terms(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Per firm and text column, the k words most over-represented there by log-likelihood ratio."""
     # Rows per firm and word; the totals per word are sums of these.
     counts = cut_lineage(
-        reviews.select("firm", F.inline(F.array(words("pros"), words("cons"))))
+        reviews.select("firm", F.inline(F.array(_words("pros"), _words("cons"))))
         .select("firm", "column_name", F.explode("words").alias("word"))
         .groupBy("firm", "column_name", "word")
         .agg(F.count("*").alias("firm_rows"))
@@ -94,6 +96,51 @@ def firm_distinctive_terms(reviews: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def category_terms_from_ratings(reviews: DataFrame) -> DataFrame:
+    """Per rating category, text column and word: do reviews with the word rate the category above the rest?
+
+    A review's lead is its rating of the category minus its overall rating. The
+    score compares the mean lead with and without the word and grows with the
+    number of reviews behind it. Reviews lacking either rating are left out of
+    that category.
+    """
+    leads = [(present_value(c) - present_value("overall_rating")).alias(c) for c in LEXICON]
+    rated = reviews.select("pros", "cons", *leads)
+
+    def sums(prefix: str) -> list[Column]:
+        return [F.struct(F.count(c).alias("n"), F.sum(c).alias("lead")).alias(prefix + c) for c in LEXICON]
+
+    words = (
+        rated.select(*LEXICON, F.inline(F.array(_words("pros"), _words("cons"))))
+        .select("*", F.explode("words").alias("word"))
+        .groupBy("column_name", "word")
+        .agg(*sums("with_"))
+    )
+
+    def term(c: str) -> Column:
+        having, every = F.col(f"with_{c}"), F.col(f"all_{c}")
+        others = every["n"] - having["n"]
+        return F.struct(
+            F.lit(c).alias("category"),
+            having["n"].alias("rows_with"),
+            others.alias("rows_without"),
+            F.try_divide(having["lead"], having["n"]).alias("lead_with"),
+            F.try_divide(every["lead"] - having["lead"], others).alias("lead_without"),
+        )
+
+    n, m = F.col("rows_with").cast("double"), F.col("rows_without")
+    # The totals are one row.
+    return (
+        words.join(F.broadcast(rated.agg(*sums("all_"))), F.lit(True))
+        .select("column_name", "word", F.inline(F.array(*[term(c) for c in LEXICON])))
+        .where("rows_with > 0")
+        .select(
+            "category", "column_name", "word", "rows_with", "rows_without", "lead_with", "lead_without",
+            ((F.col("lead_with") - F.col("lead_without")) * F.sqrt(n * m / (n + m))).alias("score"),
+        )
+    )
+
+
 def _correlation(x: str, y: str) -> Column:
     """Pearson correlation, null where a side is constant."""
     return F.covar_pop(x, y) / F.nullif(F.stddev_pop(x) * F.stddev_pop(y), F.lit(0.0))
@@ -142,6 +189,11 @@ def run_firm_distinctive_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return firm_distinctive_terms(review_store(spark, data_dir))
 
 
+def run_category_terms_from_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that go with more or fewer stars in a category than overall."""
+    return category_terms_from_ratings(review_store(spark, data_dir))
+
+
 def run_evaluate_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of published, derived, equal and fitted weights with the overall rating."""
     return evaluate_weights(review_store(spark, data_dir))
@@ -191,3 +243,28 @@ SELECT firm, column_name, row_number() OVER (PARTITION BY firm, column_name ORDE
        word, a AS firm_rows, t AS all_rows, score
 FROM s QUALIFY position <= 10
 """
+
+CATEGORY_TERMS_FROM_RATINGS_SQL = """
+WITH r AS (
+  SELECT row_number() OVER () AS id, pros, cons, overall_rating AS overall, work_life_balance, culture_values,
+         diversity_inclusion, career_opp, comp_benefits, senior_mgmt
+  FROM review_store
+), l AS (
+  SELECT id, category, stars - overall AS lead
+  FROM (UNPIVOT r ON work_life_balance, culture_values, diversity_inclusion, career_opp, comp_benefits, senior_mgmt
+        INTO NAME category VALUE stars)
+  WHERE NOT isnan(stars) AND NOT isnan(overall)
+), w AS (
+  SELECT id, 'pros' AS column_name, unnest(list_distinct(list_transform(
+           regexp_extract_all(pros, '\\pL+'), lambda x: lower(x)))) AS word FROM r
+  UNION ALL
+  SELECT id, 'cons', unnest(list_distinct(list_transform(
+           regexp_extract_all(cons, '\\pL+'), lambda x: lower(x)))) FROM r
+), a AS (SELECT category, count(*) AS n, sum(lead) AS total FROM l GROUP BY category
+), s AS (
+  SELECT category, column_name, word, count(*) AS rows_with, any_value(n) - count(*) AS rows_without,
+         avg(lead) AS lead_with, (any_value(total) - sum(lead)) / nullif(any_value(n) - count(*), 0) AS lead_without
+  FROM l JOIN w USING (id) JOIN a USING (category) GROUP BY category, column_name, word
+)
+SELECT *, (lead_with - lead_without) * sqrt(rows_with * rows_without / (rows_with + rows_without)) AS score FROM s
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import ODD, SF, assert_same_rows
-from firmlens.plans import insights, keywords, leaderboards, lines, profiles
+from firmlens.plans import employers, insights, keywords, leaderboards, lines, profiles
 
 CASES = [
     ("top_weighted", leaderboards.run_top_weighted, leaderboards.TOP_WEIGHTED_SQL),
@@ -60,6 +60,10 @@ CASES = [
     ("review_surges", insights.run_review_surges, insights.REVIEW_SURGES_SQL),
     ("firm_distinctive_terms", insights.run_firm_distinctive_terms,
      insights.FIRM_DISTINCTIVE_TERMS_SQL),
+    ("category_terms_from_ratings", insights.run_category_terms_from_ratings,
+     insights.CATEGORY_TERMS_FROM_RATINGS_SQL),
+    ("like_for_like_ranking", employers.run_like_for_like_ranking, employers.LIKE_FOR_LIKE_RANKING_SQL),
+    ("rating_turning_points", employers.run_rating_turning_points, employers.RATING_TURNING_POINTS_SQL),
 ]
 
 
@@ -72,6 +76,7 @@ ODD_CASES = [c for c in CASES if c[0] in {
     "most_reviewed", "most_reviewed_weighted", "firms_sorted_by_reviews", "firm_rating_profile",
     "duplicate_reviews", "rating_column_profile", "firm_opinion_counts", "keyword_scores_by_firm",
     "location_rating_summary", "parse_export_lines", "drop_header_matches",
+    "category_terms_from_ratings", "like_for_like_ranking", "rating_turning_points",
 }]
 
 
@@ -89,6 +94,8 @@ THRESHOLD_CASES = [
      leaderboards.FIRM_WEIGHTED_RANKING_SQL),
     ("top_weighted_by_year", lambda df: leaderboards.top_weighted_by_year(df, min_count=10),
      leaderboards.TOP_WEIGHTED_BY_YEAR_SQL.replace(">= 1000", ">= 10")),
+    ("like_for_like_ranking", lambda df: employers.like_for_like_ranking(df, min_count=60),
+     employers.LIKE_FOR_LIKE_RANKING_SQL),
 ]
 
 
