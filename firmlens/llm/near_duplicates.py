@@ -369,8 +369,9 @@ def group_near_duplicates(
     texts = docs.select(node.alias("node"), docs["text"])
     roots = connected_components(linked_pairs(pairs, texts, shingle, similarity))
     rest = store(remaining_pairs(classes, shared, roots, pairs, similarity), "near-remaining")
-    joined = linked_pairs(rest, texts, shingle, similarity)
-    roots = connected_components(roots.toDF("a", "b").union(joined))
+    if not rest.isEmpty():
+        joined = linked_pairs(rest, texts, shingle, similarity)
+        roots = connected_components(roots.toDF("a", "b").union(joined))
     labels = classes.join(roots, "node", "left").select(
         "digest", F.coalesce("root", "node").alias("component")
     )
