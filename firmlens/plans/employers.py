@@ -118,8 +118,9 @@ def rating_turning_points(reviews: DataFrame) -> DataFrame:
     """Per firm, the day from which its overall rating differs most from the time before.
 
     The difference of the two means counts more the more ratings lie on both sides;
-    of equal days the earliest counts. Firms with ratings on one day only have none. Ratings are summed per firm and day first, so a firm's window
-    holds at most one row per calendar day.
+    of equal days the earliest counts. Firms with ratings on one day only have none.
+    Ratings are summed per firm and day first, so a firm's window holds at most one
+    row per calendar day.
     """
     days = (
         reviews.where(iso_date("date_review").isNotNull() & present("overall_rating"))
