@@ -191,10 +191,11 @@ def firm_review_summaries(reviews: DataFrame, topics: int = 3) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.lower("quote"), F.lit(r"\p{L}+"), 0))
     spread = quotes.withColumn("size", F.size(words)).withColumn("word", F.explode(words))
     # The sums per word are stored before the join, which lets Spark split a firm with very many reviews.
+    # Both sides grow with the reviews, so the joins merge sorted rows and broadcast neither.
     shared = cut_lineage(spread.groupBy(*about, "word").agg(F.sum("copies").alias("weight")))
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"w.{c}")) for c in (*about, "word")]
     typical = (
-        spread.alias("s").join(shared.alias("w"), same)
+        spread.alias("s").join(shared.alias("w").hint("merge"), same)
         .groupBy(*[F.col(f"s.{c}").alias(c) for c in about], "quote")
         .agg((F.sum("weight") / F.sqrt(F.first("size"))).alias("score"))
         .groupBy(*about)
@@ -202,7 +203,7 @@ def firm_review_summaries(reviews: DataFrame, topics: int = 3) -> DataFrame:
     )
     counts = quotes.groupBy(*about).agg(F.sum("openings").alias("reviews"))
     found = counts.alias("c").join(
-        typical.alias("t"), [F.col(f"c.{c}").eqNullSafe(F.col(f"t.{c}")) for c in about]
+        typical.alias("t").hint("merge"), [F.col(f"c.{c}").eqNullSafe(F.col(f"t.{c}")) for c in about]
     ).select(*[f"c.{c}" for c in about], "reviews", "quote")
     return top_k_per_group(found, ["firm", "column_name"], "reviews", "topic", topics).select(
         "firm", "column_name", "position", "topic", "reviews", "quote"
