@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,28 @@ def test_summaries_quote_typical_statements(spark):
     assert rows[0].quote in ("The pay is good.", "the pay is good") and rows[1].quote == "flexible hours"
 
 
+def test_summaries_agree_when_firms_are_divided(spark):
+    reviews = spark.read.parquet(f"{SMALL}/review_store.parquet")
+    whole, divided = (
+        sorted(map(repr, employers.firm_review_summaries(reviews, group_chars=n).collect())) for n in (10**9, 5000)
+    )
+    assert whole and whole == divided
+
+
+def test_summaries_shuffle_a_long_statement_once(spark):
+    # A made-up statement of 3000 different words.
+    words = ["".join(chr(97 + (i * p >> 3) % 26) for p in (1, 8, 209, 5417, 7, 31, 977, 61, 83, 307)) for i in range(3000)]
+    table = spark.createDataFrame([("A", "pay " + " ".join(words), None)], "firm string, pros string, cons string")
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {f: f.stat().st_size for d in folders for f in Path(d.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    assert len(employers.firm_review_summaries(table).collect()) == 1
+    assert sum(size for f, size in shuffled().items() if f not in before) < 10 * len(table.first().pros)
+
+
 @pytest.mark.parametrize("folder", [SMALL, ODD])
 def test_summaries_count_reviews_and_quote_them(spark, folder):
     reviews = spark.read.parquet(f"{folder}/review_store.parquet")
