@@ -41,9 +41,21 @@ def read_stream(
     return reader.parquet(source)
 
 
-def _run_to_end(writer, checkpoint: str) -> None:
-    """Process everything available now, then stop (resumable from the checkpoint)."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run_to_end(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Process everything available now, then stop (resumable from the checkpoint).
+
+    Every micro-batch opens and commits each partition of the state, however few
+    rows arrive. So a new checkpoint gets no more of them than there are cores; a
+    resumed one keeps its number.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    partitions = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        # The query takes a copy of the session's settings when it starts.
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, partitions)
     query.awaitTermination()
 
 
@@ -57,7 +69,7 @@ def _change_log_writer(path: str):
 def run_change_log(aggregated: DataFrame, sink: str, checkpoint: str) -> None:
     """Run a streaming aggregation to the end, logging changed groups per batch."""
     writer = aggregated.writeStream.outputMode("update").foreachBatch(_change_log_writer(sink))
-    _run_to_end(writer, checkpoint)
+    _run_to_end(aggregated.sparkSession, writer, checkpoint)
 
 
 def run_and_read(
@@ -107,7 +119,7 @@ def stream_clean_exports(
     writer = (
         clean_reviews(raw).writeStream.format("parquet").option("path", output).outputMode("append")
     )
-    _run_to_end(writer, checkpoint)
+    _run_to_end(spark, writer, checkpoint)
     return spark.read.schema(REVIEW_SCHEMA).parquet(output)
 
 
@@ -203,7 +215,7 @@ def stream_late_review_window(
         .agg(F.count(F.lit(1)).alias("reviews"))
     )
     writer = months.writeStream.format("parquet").option("path", output).outputMode("append")
-    _run_to_end(writer, checkpoint)
+    _run_to_end(spark, writer, checkpoint)
     return spark.read.parquet(output).select(
         "firm", F.date_format("month_start", "yyyy-MM").alias("month"), "reviews"
     )

@@ -1,5 +1,7 @@
 """Streaming jobs across restarts: results equal the batch queries, nothing counted twice."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from conftest import SF, assert_same_rows
@@ -85,6 +87,21 @@ def test_late_window_drops_only_late_rows(spark):
     assert ("F0", "2020-03", 2) in got
 
 
+def test_state_has_no_more_partitions_than_cores(spark):
+    base = work_dir(spark, "stream-state-test")
+    setting = "spark.sql.shuffle.partitions"
+    usual, many = spark.conf.get(setting), 5 * spark.sparkContext.defaultParallelism
+    spark.conf.set(setting, many)
+    try:
+        out = jobs.stream_late_review_window(spark, f"{SF}/review_store.parque[t]", f"{base}/out", f"{base}/ck")
+        assert out.count() > 0
+        assert int(spark.conf.get(setting)) == many
+    finally:
+        spark.conf.set(setting, usual)
+    parts = [p for p in Path(f"{base}/ck/state/0".removeprefix("file:")).iterdir() if p.name.isdigit()]
+    assert 0 < len(parts) <= spark.sparkContext.defaultParallelism
+
+
 def test_append_new_files_once_per_file(spark):
     table = work_dir(spark, "append-test")
     ls = spark.read.parquet(f"{SF}/export_lines.parquet")
